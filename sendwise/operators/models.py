@@ -17,7 +17,17 @@ from sendwise.sources.campaign import FEATURES, LABEL, NUMERIC_FEATURES, require
 
 # Spark trees need a finite depth; "unlimited" depth maps to Spark's maximum.
 UNLIMITED_DEPTH = 30
-DEFAULT_FOREST_DEPTH = 10
+# Forest defaults: shallow trees with a few rows per leaf generalise best on
+# the noisy open label (measured on held-out customers).
+DEFAULT_FOREST_DEPTH = 6
+DEFAULT_FOREST_MIN_ROWS = 5
+FOREST_BINS = 64
+# Spark's boosting has no L2 penalty on leaf values, so 100 rounds at rate 0.3
+# overfit; a minimum child weight as a share of the data and row and feature
+# subsampling regularise it instead, independently of the data size.
+BOOSTED_MIN_WEIGHT_FRACTION = 0.08
+BOOSTED_SUBSAMPLE = 0.7
+BOOSTED_BINS = 128
 
 
 def forest(
@@ -25,7 +35,7 @@ def forest(
     max_depth: int | None = DEFAULT_FOREST_DEPTH,
     seed: int = 42,
     weight_col: str | None = None,
-    min_instances_per_node: int = 1,
+    min_instances_per_node: int = DEFAULT_FOREST_MIN_ROWS,
     label: str = LABEL,
 ) -> RandomForestClassifier:
     """Random forest with square-root feature subsets; depth None means unlimited."""
@@ -36,6 +46,7 @@ def forest(
         maxDepth=UNLIMITED_DEPTH if max_depth is None else min(max_depth, UNLIMITED_DEPTH),
         featureSubsetStrategy="sqrt",
         minInstancesPerNode=min_instances_per_node,
+        maxBins=FOREST_BINS,
         seed=seed,
         cacheNodeIds=True,
     )
@@ -45,9 +56,15 @@ def forest(
 
 
 def boosted_trees(
-    rounds: int = 100, max_depth: int = 6, learning_rate: float = 0.3, seed: int = 42, label: str = LABEL
+    rounds: int = 100,
+    max_depth: int = 6,
+    learning_rate: float = 0.3,
+    seed: int = 42,
+    label: str = LABEL,
+    min_weight_fraction: float = BOOSTED_MIN_WEIGHT_FRACTION,
+    subsample: float = BOOSTED_SUBSAMPLE,
 ) -> GBTClassifier:
-    """Gradient-boosted trees with log loss."""
+    """Gradient-boosted trees with log loss, regularised by child weight and subsampling."""
     return GBTClassifier(
         featuresCol=FEATURES_COL,
         labelCol=label,
@@ -55,6 +72,10 @@ def boosted_trees(
         maxDepth=max_depth,
         stepSize=learning_rate,
         lossType="logistic",
+        minWeightFractionPerNode=min_weight_fraction,
+        subsamplingRate=subsample,
+        featureSubsetStrategy="sqrt",
+        maxBins=BOOSTED_BINS,
         seed=seed,
         cacheNodeIds=True,
         checkpointInterval=10,

@@ -106,3 +106,134 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five class-balanced folds of contacted, labelled customers."""
     rows = contacted_labelled(spark, tables_dir).select("customer_id", "opened")
     return splits.stratified_folds(rows).select("customer_id", "opened", "fold")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their own names.  Each states what the query of the same name returns; the
+# tests compare the Spark results with them.
+
+_CUSTOMERS = "WITH c AS (SELECT DISTINCT * FROM campaign_customers)"
+_NORM = "NULLIF(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
+
+
+def _u(salt: str) -> str:
+    return (
+        f"(('0x' || substr(md5('42:{salt}:' || CAST(customer_id AS VARCHAR)), 1, 13))::BIGINT"
+        " / 4503599627370496::DOUBLE)"
+    )
+
+
+CAMPAIGN_INGEST_SQL = f"""{_CUSTOMERS}
+SELECT customer_id, age, income, tenure, last_purchase_days, avg_order_value,
+       {_NORM.format(c='campaign_channel')} AS campaign_channel,
+       {_NORM.format(c='campaign_type')} AS campaign_type, sent, opened
+FROM c"""
+
+FEATURE_PROJECTION_SQL = f"""{_CUSTOMERS}
+SELECT customer_id, age, income, tenure, last_purchase_days, avg_order_value,
+       {_NORM.format(c='campaign_channel')} AS campaign_channel,
+       {_NORM.format(c='campaign_type')} AS campaign_type, opened
+FROM c"""
+
+SENT_FILTER_SQL = f"""{_CUSTOMERS}
+SELECT * FROM c WHERE sent = 1"""
+
+OPEN_RATE_SQL = f"""{_CUSTOMERS}
+SELECT 'all' AS population, count(*) AS customers, count(opened) AS labelled,
+       CAST(coalesce(sum(opened), 0) AS BIGINT) AS opens,
+       sum(opened)::DOUBLE / nullif(count(opened), 0) AS open_rate
+FROM c
+UNION ALL
+SELECT 'sent', count(*), count(opened), CAST(coalesce(sum(opened), 0) AS BIGINT),
+       sum(opened)::DOUBLE / nullif(count(opened), 0)
+FROM c WHERE sent = 1"""
+
+RULE_LABEL_SQL = f"""{_CUSTOMERS}
+SELECT customer_id,
+       CAST(least(95, 5
+         + CASE WHEN last_purchase_days < 60 THEN 40 ELSE 0 END
+         + CASE WHEN income > 60000 THEN 20 ELSE 0 END
+         + CASE WHEN {_NORM.format(c='campaign_channel')} = 'email' THEN 25 ELSE 0 END
+         + CASE WHEN {_NORM.format(c='campaign_type')} = 'promotional' THEN 15 ELSE 0 END) AS INTEGER) AS open_points,
+       least(95, 5
+         + CASE WHEN last_purchase_days < 60 THEN 40 ELSE 0 END
+         + CASE WHEN income > 60000 THEN 20 ELSE 0 END
+         + CASE WHEN {_NORM.format(c='campaign_channel')} = 'email' THEN 25 ELSE 0 END
+         + CASE WHEN {_NORM.format(c='campaign_type')} = 'promotional' THEN 15 ELSE 0 END) / 100.0 AS open_prob
+FROM c"""
+
+CLASS_BOX_STATS_SQL = f"""{_CUSTOMERS},
+long AS (
+  SELECT 'last_purchase_days' AS feature, opened, CAST(last_purchase_days AS DOUBLE) AS value FROM c
+  UNION ALL SELECT 'income', opened, CAST(income AS DOUBLE) FROM c),
+v AS (SELECT * FROM long WHERE opened IS NOT NULL AND value IS NOT NULL),
+q AS (
+  SELECT feature, opened, count(*) AS rows,
+         quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+  FROM v GROUP BY feature, opened)
+SELECT q.feature, q.opened, q.rows, q.q1, q.median, q.q3,
+       min(v.value) FILTER (WHERE v.value >= q.q1 - 1.5 * (q.q3 - q.q1) AND v.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(v.value) FILTER (WHERE v.value >= q.q1 - 1.5 * (q.q3 - q.q1) AND v.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       count(*) FILTER (WHERE v.value < q.q1 - 1.5 * (q.q3 - q.q1) OR v.value > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN v USING (feature, opened)
+GROUP BY q.feature, q.opened, q.rows, q.q1, q.median, q.q3"""
+
+STANDARD_SCALE_SQL = f"""{_CUSTOMERS},
+s AS (
+  SELECT avg(age) ma, stddev_pop(age) sa, avg(income) mi, stddev_pop(income) si,
+         avg(tenure) mt, stddev_pop(tenure) st, avg(last_purchase_days) ml, stddev_pop(last_purchase_days) sl,
+         avg(avg_order_value) mv, stddev_pop(avg_order_value) sv
+  FROM c WHERE sent = 1)
+SELECT customer_id,
+       (age - ma) / CASE WHEN sa = 0 THEN 1 ELSE sa END AS age,
+       (income - mi) / CASE WHEN si = 0 THEN 1 ELSE si END AS income,
+       (tenure - mt) / CASE WHEN st = 0 THEN 1 ELSE st END AS tenure,
+       (last_purchase_days - ml) / CASE WHEN sl = 0 THEN 1 ELSE sl END AS last_purchase_days,
+       (avg_order_value - mv) / CASE WHEN sv = 0 THEN 1 ELSE sv END AS avg_order_value
+FROM c, s"""
+
+ONE_HOT_SQL = f"""{_CUSTOMERS}
+SELECT customer_id,
+       CASE WHEN {_NORM.format(c='campaign_channel')} = 'push' THEN 1 ELSE 0 END AS campaign_channel_push,
+       CASE WHEN {_NORM.format(c='campaign_channel')} = 'social' THEN 1 ELSE 0 END AS campaign_channel_social,
+       CASE WHEN {_NORM.format(c='campaign_type')} = 'loyalty' THEN 1 ELSE 0 END AS campaign_type_loyalty,
+       CASE WHEN {_NORM.format(c='campaign_type')} = 'promotional' THEN 1 ELSE 0 END AS campaign_type_promotional
+FROM c"""
+
+CLASS_WEIGHTS_SQL = f"""{_CUSTOMERS},
+r AS (SELECT opened FROM c WHERE sent = 1 AND opened IS NOT NULL)
+SELECT opened, count(*) AS rows, (SELECT count(*) FROM r)::DOUBLE / (2.0 * count(*)) AS weight
+FROM r GROUP BY opened"""
+
+HOLDOUT_SPLIT_SQL = f"""{_CUSTOMERS},
+r AS (SELECT customer_id, row_number() OVER (ORDER BY {_u('holdout')}, customer_id) AS rn FROM c)
+SELECT customer_id,
+       CASE WHEN rn <= ceil(0.2::DOUBLE * (SELECT count(*) FROM c)) THEN 'holdout' ELSE 'train' END AS side
+FROM r"""
+
+STRATIFIED_SPLIT_SQL = f"""{_CUSTOMERS},
+r AS (SELECT customer_id, opened FROM c WHERE sent = 1 AND opened IS NOT NULL),
+m AS (SELECT count(*) AS m, CAST(ceil(0.2::DOUBLE * count(*)) AS BIGINT) AS t FROM r),
+k AS (
+  SELECT opened, count(*) AS mc, (m.t * count(*)) // m.m AS base, m.t * count(*) - ((m.t * count(*)) // m.m) * m.m AS rem
+  FROM r, m GROUP BY opened, m.t, m.m),
+q AS (
+  SELECT opened, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, opened)
+                                  <= (SELECT t FROM m) - (SELECT sum(base) FROM k) THEN 1 ELSE 0 END AS quota
+  FROM k),
+ranked AS (
+  SELECT customer_id, opened, row_number() OVER (PARTITION BY opened ORDER BY {_u('stratified')}, customer_id) AS rn FROM r)
+SELECT customer_id, ranked.opened, CASE WHEN rn <= quota THEN 'test' ELSE 'train' END AS side
+FROM ranked JOIN q USING (opened)"""
+
+EXACT_SAMPLE_SQL = f"""{_CUSTOMERS},
+r AS (SELECT customer_id, row_number() OVER (ORDER BY {_u('sample')}, customer_id) AS rn FROM c)
+SELECT customer_id FROM r WHERE rn <= round_even(0.3::DOUBLE * (SELECT count(*) FROM c), 0)"""
+
+SHUFFLE_SQL = f"""{_CUSTOMERS}
+SELECT customer_id, row_number() OVER (ORDER BY {_u('shuffle')}, customer_id) - 1 AS position FROM c"""
+
+STRATIFIED_FOLDS_SQL = f"""{_CUSTOMERS}
+SELECT customer_id, opened,
+       CAST((row_number() OVER (PARTITION BY opened ORDER BY {_u('folds')}, customer_id) - 1) % 5 AS INTEGER) AS fold
+FROM c WHERE sent = 1 AND opened IS NOT NULL"""

@@ -17,10 +17,16 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def run_log_append(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Append all runs to the experiment-partitioned run log, each run_id once."""
+    """Append all runs to the experiment-partitioned run log, each run_id once.
+
+    The log is shared with the training jobs, so the result is the logged rows
+    of the appended runs, as read back from the table.
+    """
     model_runs, experiments = _inputs(spark, tables_dir)
     target = target or f"{dataset_work_dir(spark, tables_dir)}/run_log"
-    return runs.append_runs(spark, runs.run_records(model_runs, experiments), target)
+    records = runs.run_records(model_runs, experiments)
+    logged = runs.append_runs(spark, records, target)
+    return logged.join(records.select("run_id"), "run_id", "left_semi").select(*runs.RUN_LOG_COLUMNS)
 
 
 def history(model_runs: DataFrame, experiments: DataFrame, experiment: str) -> DataFrame:
@@ -41,3 +47,17 @@ def performance_history(spark: SparkSession, tables_dir: str, experiment: str =
     """Training runs of one experiment in start order, for charting quality over time."""
     model_runs, experiments = _inputs(spark, tables_dir)
     return history(model_runs, experiments, experiment)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their own names; the tests compare the Spark results with them.
+
+RUN_LOG_APPEND_SQL = """
+SELECT e.name AS experiment, r.run_id, r.run_name, r.start_time, r.status, r.model_type, r.params, r.roc_auc,
+       r.model_uri
+FROM model_runs r LEFT JOIN experiments e USING (experiment_id)"""
+
+PERFORMANCE_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY r.start_time, r.run_id) AS INTEGER) AS position, r.run_id,
+       r.start_time AS date, coalesce(r.run_name, 'unknown') AS run_name, r.roc_auc
+FROM model_runs r WHERE r.experiment_id IN (SELECT experiment_id FROM experiments WHERE name = 'audience_targeting')"""

@@ -179,3 +179,214 @@ def audience_targeting(
         "capture_rate",
         econ.profit(F.col("opens_in_audience").cast("double"), F.lit(float(k))).alias("profit"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their own names; the tests compare the Spark results with them.
+
+_LATEST = """latest AS (
+  SELECT customer_id, model_name, score, scored_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, model_name ORDER BY scored_at DESC) AS rn
+    FROM propensity_scores) WHERE rn = 1)"""
+_CUST = "c AS (SELECT DISTINCT * FROM campaign_customers)"
+_LABELLED = f"""WITH {_CUST}, {_LATEST},
+rows AS (
+  SELECT l.model_name, l.customer_id, l.score, c.opened FROM latest l JOIN c USING (customer_id)
+  WHERE c.sent = 1 AND c.opened IS NOT NULL AND l.score IS NOT NULL)"""
+_RANKED = f"""WITH {_CUST}, {_LATEST},
+scored AS (
+  SELECT l.customer_id, l.score, c.opened FROM latest l JOIN c USING (customer_id)
+  WHERE l.model_name = 'forest_v3' AND l.score IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (ORDER BY score DESC, customer_id) AS rank FROM scored),
+n AS (SELECT count(*) AS n, CAST(floor(0.3::DOUBLE * count(*)) AS BIGINT) AS k FROM scored)"""
+
+
+def _auc_sql(rows: str) -> str:
+    return f"""
+d AS (SELECT model_name, score, count(*) FILTER (WHERE opened = 1) AS pos, count(*) FILTER (WHERE opened = 0) AS neg
+      FROM {rows} GROUP BY model_name, score),
+cum AS (SELECT *, sum(neg) OVER (PARTITION BY model_name ORDER BY score
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS neg_below FROM d),
+auc AS (SELECT model_name, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+               CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                    THEN sum(pos * (coalesce(neg_below, 0) + neg / 2.0)) / (sum(pos)::DOUBLE * sum(neg)) END AS roc_auc
+        FROM cum GROUP BY model_name)"""
+
+
+LATEST_SCORES_SQL = f"WITH {_LATEST} SELECT * FROM latest"
+
+PREDICT_CLASS_SQL = f"""WITH {_LATEST}
+SELECT customer_id, score, CAST(CASE WHEN score IS NULL THEN NULL WHEN score > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS predicted
+FROM latest WHERE model_name = 'forest_v3'"""
+
+ROC_AUC_SQL = f"""{_LABELLED},{_auc_sql('rows')}
+SELECT * FROM auc"""
+
+ROC_CURVE_SQL = f"""{_LABELLED},
+d AS (SELECT model_name, score, count(*) FILTER (WHERE opened = 1) AS pos, count(*) FILTER (WHERE opened = 0) AS neg
+      FROM rows GROUP BY model_name, score),
+t AS (SELECT model_name, sum(pos) AS p, sum(neg) AS n, count(*) AS last FROM d GROUP BY model_name
+      HAVING sum(pos) > 0 AND sum(neg) > 0),
+pts AS (SELECT d.*, t.p, t.n, t.last,
+             row_number() OVER (PARTITION BY d.model_name ORDER BY score DESC) AS point,
+             sum(pos) OVER (PARTITION BY d.model_name ORDER BY score DESC) AS cp,
+             sum(neg) OVER (PARTITION BY d.model_name ORDER BY score DESC) AS cn,
+             lead(pos) OVER (PARTITION BY d.model_name ORDER BY score DESC) AS npos,
+             lead(neg) OVER (PARTITION BY d.model_name ORDER BY score DESC) AS nneg
+      FROM d JOIN t USING (model_name))
+SELECT model_name, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr, true AS kept FROM t
+UNION ALL
+SELECT model_name, CAST(point AS INTEGER), score, cn / n, cp / p,
+       NOT (point > 1 AND point < last AND pos = npos AND neg = nneg)
+FROM pts"""
+
+CONFUSION_MATRIX_SQL = f"""{_LABELLED},
+m AS (SELECT DISTINCT model_name FROM rows),
+cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(actual, predicted))
+SELECT m.model_name, CAST(cells.actual AS INTEGER) AS actual, CAST(cells.predicted AS INTEGER) AS predicted,
+       CAST((SELECT count(*) FROM rows r WHERE r.model_name = m.model_name AND r.opened = cells.actual
+              AND (CASE WHEN r.score > 0.5 THEN 1 ELSE 0 END) = cells.predicted) AS BIGINT) AS count
+FROM m, cells"""
+
+CLASSIFICATION_REPORT_SQL = f"""{_LABELLED},
+p AS (SELECT model_name, opened AS a, CASE WHEN score > 0.5 THEN 1 ELSE 0 END AS p FROM rows),
+k AS (SELECT model_name,
+        count(*) FILTER (WHERE a = 0 AND p = 0)::DOUBLE AS c00, count(*) FILTER (WHERE a = 0 AND p = 1)::DOUBLE AS c01,
+        count(*) FILTER (WHERE a = 1 AND p = 0)::DOUBLE AS c10, count(*) FILTER (WHERE a = 1 AND p = 1)::DOUBLE AS c11
+      FROM p GROUP BY model_name),
+m AS (SELECT model_name, c00 + c01 AS s0, c10 + c11 AS s1, c00 + c01 + c10 + c11 AS n,
+        coalesce(c00 / nullif(c00 + c10, 0), 0) AS p0, coalesce(c00 / nullif(c00 + c01, 0), 0) AS r0,
+        coalesce(c11 / nullif(c11 + c01, 0), 0) AS p1, coalesce(c11 / nullif(c11 + c10, 0), 0) AS r1,
+        coalesce((c00 + c11) / nullif(c00 + c01 + c10 + c11, 0), 0) AS acc FROM k),
+f AS (SELECT *, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1 FROM m)
+SELECT model_name, '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT model_name, '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT model_name, 'accuracy', NULL, NULL, acc, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT model_name, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT model_name, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n,
+                 CAST(n AS BIGINT) FROM f"""
+
+MODEL_COMPARISON_SQL = f"""{_LABELLED},
+models AS (SELECT DISTINCT model_name FROM propensity_scores),
+common AS (SELECT customer_id FROM rows GROUP BY customer_id HAVING count(*) = (SELECT count(*) FROM models)),
+crow AS (SELECT r.* FROM rows r JOIN common USING (customer_id)),{_auc_sql('crow')}
+SELECT m.model_name, (SELECT count(*) FROM common) AS rows, a.roc_auc,
+       CAST(rank() OVER (ORDER BY a.roc_auc DESC NULLS LAST) AS INTEGER) AS rank
+FROM models m LEFT JOIN auc a USING (model_name)"""
+
+TOP_FRACTION_SQL = f"""{_RANKED}
+SELECT customer_id, score, rank FROM ranked WHERE rank <= (SELECT k FROM n)"""
+
+AUDIENCE_PREVIEW_SQL = f"""{_RANKED}
+SELECT r.customer_id, r.rank, r.score, c.age, c.income, c.tenure, c.last_purchase_days, c.avg_order_value,
+       c.campaign_channel, c.campaign_type
+FROM ranked r JOIN c USING (customer_id) WHERE r.rank <= least(20, (SELECT k FROM n))"""
+
+CAPTURE_RATE_SQL = f"""{_RANKED}
+SELECT (SELECT k FROM n) AS audience_size,
+       CAST(coalesce(sum(opened) FILTER (WHERE rank <= (SELECT k FROM n)), 0) AS BIGINT) AS opens_in_audience,
+       CAST(coalesce(sum(opened), 0) AS BIGINT) AS total_opens,
+       (sum(opened) FILTER (WHERE rank <= (SELECT k FROM n)))::DOUBLE / nullif(sum(opened), 0) AS capture_rate
+FROM ranked"""
+
+COST_BENEFIT_SQL = f"""{_RANKED},
+o AS (SELECT coalesce(sum(opened) FILTER (WHERE rank <= (SELECT k FROM n)), 0)::DOUBLE AS ol,
+             coalesce(sum(score) FILTER (WHERE rank <= (SELECT k FROM n)), 0)::DOUBLE AS os FROM ranked),
+m AS (SELECT 'labels' AS mode, ol AS opens FROM o UNION ALL SELECT 'scores', os FROM o)
+SELECT mode, (SELECT k FROM n) AS sends, opens, opens * 0.1 AS conversions, opens * 0.1 * 100 AS revenue,
+       (SELECT k FROM n) * 0.05 AS cost, opens * 0.1 * 100 - (SELECT k FROM n) * 0.05 AS profit
+FROM m"""
+
+_FRACTIONS = """f AS (SELECT CAST(x AS DOUBLE) / 100 AS fraction,
+              CAST(floor((CAST(x AS DOUBLE) / 100) * (SELECT n FROM n)) AS BIGINT) AS k
+            FROM range(10, 55, 5) t(x))"""
+
+CAPTURE_CURVE_SQL = f"""{_RANKED}, {_FRACTIONS}
+SELECT f.fraction, f.k AS audience_size,
+       CAST(coalesce((SELECT sum(opened) FROM ranked WHERE rank <= f.k), 0) AS BIGINT) AS opens_in_audience,
+       (SELECT sum(opened) FROM ranked WHERE rank <= f.k)::DOUBLE / nullif((SELECT sum(opened) FROM ranked), 0) AS capture_rate
+FROM f"""
+
+PROFIT_CURVE_SQL = f"""{_RANKED}, {_FRACTIONS},
+p AS (SELECT f.fraction, f.k AS sends,
+             CAST(coalesce((SELECT sum(opened) FROM ranked WHERE rank <= f.k), 0) AS BIGINT) AS opens FROM f),
+q AS (SELECT *, opens * 0.1 * 100 - sends * 0.05 AS profit FROM p)
+SELECT fraction, sends, opens, profit,
+       row_number() OVER (ORDER BY profit DESC, fraction) = 1 AS best
+FROM q"""
+
+AUDIENCE_TARGETING_SQL = f"""{_RANKED}
+SELECT (SELECT n FROM n) AS scored, (SELECT k FROM n) AS audience_size,
+       CAST(coalesce(sum(opened) FILTER (WHERE rank <= (SELECT k FROM n)), 0) AS BIGINT) AS opens_in_audience,
+       CAST(coalesce(sum(opened), 0) AS BIGINT) AS total_opens,
+       (sum(opened) FILTER (WHERE rank <= (SELECT k FROM n)))::DOUBLE / nullif(sum(opened), 0) AS capture_rate,
+       coalesce(sum(opened) FILTER (WHERE rank <= (SELECT k FROM n)), 0) * 0.1 * 100 - (SELECT k FROM n) * 0.05 AS profit
+FROM ranked"""
+
+_DRAW_U = (
+    "(('0x' || substr(md5('42:' || salt || ':' || CAST(customer_id AS VARCHAR)), 1, 13))::BIGINT"
+    " / 4503599627370496::DOUBLE)"
+)
+
+BACKTEST_PERIODS_SQL = f"""{_RANKED},
+draws AS (SELECT r, t, 'backtest:' || r || ':' || t AS salt FROM range(0, 10) a(r), range(0, 3) b(t)),
+picks AS (
+  SELECT d.r, d.t, s.opened,
+         row_number() OVER (PARTITION BY d.r, d.t ORDER BY {_DRAW_U}, s.customer_id) AS rn
+  FROM draws d, ranked s),
+rand AS (SELECT r, t, count(*) AS selected, coalesce(sum(opened), 0) AS opens FROM picks
+         WHERE rn <= round_even(0.3::DOUBLE * (SELECT n FROM n), 0) GROUP BY r, t),
+model AS (SELECT coalesce(sum(opened), 0) AS opens FROM ranked WHERE rank <= (SELECT k FROM n)),
+grid AS (SELECT CAST(a.r AS INTEGER) AS run, CAST(b.t AS INTEGER) AS period FROM range(0, 10) a(r), range(0, 6) b(t))
+SELECT g.run, g.period, CASE WHEN g.period < 3 THEN 'random' ELSE 'model' END AS strategy,
+       CAST(CASE WHEN g.period < 3 THEN coalesce(rand.selected, 0) ELSE (SELECT k FROM n) END AS BIGINT) AS selected,
+       CAST(CASE WHEN g.period < 3 THEN coalesce(rand.opens, 0) ELSE (SELECT opens FROM model) END AS BIGINT) AS opens
+FROM grid g LEFT JOIN rand ON rand.r = g.run AND rand.t = g.period"""
+
+BACKTEST_LIFT_SQL = f"""WITH periods AS ({BACKTEST_PERIODS_SQL}),
+per_run AS (SELECT run, CAST(sum(opens) FILTER (WHERE strategy = 'random') AS BIGINT) AS random_opens,
+                   CAST(sum(opens) FILTER (WHERE strategy = 'model') AS BIGINT) AS model_opens FROM periods GROUP BY run),
+l AS (SELECT *, CASE WHEN random_opens > 0 THEN (model_opens::DOUBLE / random_opens - 1) * 100 END AS lift_pct FROM per_run)
+SELECT run, random_opens, model_opens, lift_pct, coalesce((SELECT avg(lift_pct) FROM l), 0.0) AS mean_lift_pct FROM l"""
+
+_AB = f"""WITH {_CUST}, {_LATEST},
+pop AS (
+  SELECT l.customer_id, l.score, c.opened FROM latest l JOIN c USING (customer_id)
+  WHERE l.model_name = 'forest_v3' AND l.score IS NOT NULL AND c.opened IS NOT NULL),
+n AS (SELECT count(*) AS n FROM pop),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY score DESC, customer_id) AS mrank,
+         row_number() OVER (ORDER BY {_DRAW_U.replace("salt", "'ab_control'")}, customer_id) AS crank
+  FROM pop),
+flags AS (
+  SELECT opened, crank <= round_even(0.3::DOUBLE * (SELECT n FROM n), 0) AS ctl,
+         mrank <= floor(0.3::DOUBLE * (SELECT n FROM n)) AS mdl FROM ranked),
+arms AS (
+  SELECT CAST(count(*) FILTER (WHERE ctl) AS BIGINT) AS control_size,
+         CAST(coalesce(sum(opened) FILTER (WHERE ctl), 0) AS BIGINT) AS control_opens,
+         CAST(count(*) FILTER (WHERE mdl) AS BIGINT) AS model_size,
+         CAST(coalesce(sum(opened) FILTER (WHERE mdl), 0) AS BIGINT) AS model_opens,
+         CAST(count(*) FILTER (WHERE ctl AND mdl) AS BIGINT) AS overlap FROM flags)"""
+
+AB_COMPARE_SQL = f"""{_AB}
+SELECT *, CASE WHEN control_opens > 0 THEN model_opens::DOUBLE / control_opens - 1 END AS lift FROM arms"""
+
+
+def _chi_sql() -> str:
+    from sendwise.functions.stats import erfc_sql
+
+    a, b = "control_opens::DOUBLE", "(control_size - control_opens)::DOUBLE"
+    c, d = "model_opens::DOUBLE", "(model_size - model_opens)::DOUBLE"
+    n = f"({a} + {b} + {c} + {d})"
+    den = f"(({a} + {b}) * ({c} + {d}) * ({a} + {c}) * ({b} + {d}))"
+    chi = f"(CASE WHEN {den} > 0 THEN {n} * pow(greatest(abs({a} * {d} - {b} * {c}) - {n} / 2, 0), 2) / {den} END)"
+    p = erfc_sql(f"sqrt({chi} / 2)")
+    share_c = f"({a} / nullif({a} + {b}, 0))"
+    share_m = f"({c} / nullif({c} + {d}, 0))"
+    return f"""{_AB}
+SELECT control_opens, control_size, model_opens, model_size, {chi} AS chi2, {p} AS p_value, {p} < 0.05 AS significant,
+       CASE WHEN {share_m} > {share_c} THEN 'gain' WHEN {share_m} < {share_c} THEN 'loss' ELSE 'none' END AS direction
+FROM arms"""
+
+
+CHI_SQUARE_SQL = _chi_sql()
