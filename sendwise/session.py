@@ -52,13 +52,27 @@ def work_root(spark: SparkSession) -> str:
     return shared_root(spark) + "/sendwise-work"
 
 
+def _code_version() -> str:
+    """Hash of this package's source, so artefacts made by older code are not reused."""
+    h = hashlib.sha1()
+    root = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
 def _fingerprint(tables_dir: str) -> str:
-    """A short, stable tag for a directory of input tables.
+    """A short, stable tag for a directory of input tables and the code reading them.
 
-    It changes when any table file is replaced, so artefacts derived from an
-    older copy of the data are not reused.
+    It changes when any table file is replaced or the library changes, so
+    artefacts derived from an older copy of the data or code are not reused.
     """
     h = hashlib.sha1(os.path.abspath(tables_dir).encode())
+    h.update(_code_version().encode())
     if os.path.isdir(tables_dir):
         for name in sorted(os.listdir(tables_dir)):
             path = os.path.join(tables_dir, name)
