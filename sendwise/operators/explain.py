@@ -155,6 +155,106 @@ def shap_batch(X: np.ndarray, trees: list[dict], n_features: int) -> np.ndarray:
     return phi
 
 
+MAX_TABLE_DEPTH = 8
+
+
+def stack_trees(trees: list[dict]) -> dict:
+    """All trees' leaves in one padded set of arrays (leaves of every tree side by side)."""
+    depth = max(t["d"] for t in trees)
+
+    def pad(a, fill, width=depth):
+        out = np.full((a.shape[0], width), fill, dtype=a.dtype)
+        out[:, : a.shape[1]] = a
+        return out
+
+    return {
+        "F": np.concatenate([pad(t["F"], 0) for t in trees]),
+        "T": np.concatenate([pad(t["T"], np.inf) for t in trees]),
+        "D": np.concatenate([pad(t["D"], 1) for t in trees]),
+        "M": np.concatenate([pad(t["M"], 0) for t in trees]),
+        "valid": np.concatenate([pad(t["valid"], False) for t in trees]),
+        "U": np.concatenate([pad(t["U"], -1) for t in trees]),
+        "Z": np.concatenate([pad(t["Z"], 1.0) for t in trees]),
+        "V": np.concatenate([t["V"] for t in trees]),
+        "d": depth,
+    }
+
+
+def pattern_tables(stacked: dict) -> np.ndarray:
+    """Contribution of every (leaf, hot/cold pattern, slot), times the leaf value.
+
+    With H the hot slots of a pattern (the row follows the path on them), C the
+    cold ones, and G(H) = sum_s w(s) e_{|H|-s}(z_H): a cold slot gets
+    -v * prod(z_C) * G(H) and a hot slot i gets v * (1 - z_i) * prod(z_C) * G(H - i).
+    Padding slots (z = 1, always hot, no feature) are null players and get 0.
+    """
+    Z, U, V, d = stacked["Z"], stacked["U"], stacked["V"], stacked["d"]
+    L = V.shape[0]
+    n_pat = 1 << d
+    bits = ((np.arange(n_pat)[:, None] >> np.arange(d)[None, :]) & 1).astype(float)  # P x d
+    real = (U >= 0).astype(float)  # L x d
+    n_real = real.sum(axis=1).astype(int)  # players per leaf
+    hot = bits[None, :, :] * real[:, None, :] + (1 - real[:, None, :])  # pads always hot
+    z = Z[:, None, :]
+    a_cold = np.prod(np.where(hot > 0, 1.0, z), axis=2)  # L x P
+    poly = np.zeros((L, n_pat, d + 1))
+    poly[:, :, 0] = 1.0
+    for j in range(d):
+        shifted = np.zeros_like(poly)
+        shifted[:, :, 1:] = poly[:, :, :-1]
+        on = (hot[:, :, j] * real[:, None, j])[:, :, None]
+        poly = on * (poly * z[:, :, j : j + 1] + shifted) + (1 - on) * poly
+    # weights w(s) = s! (m - 1 - s)! / m! for a leaf with m players
+    w = np.zeros((L, d + 1))
+    for m in range(1, d + 1):
+        ws = np.array([math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m) for k in range(m)])
+        w[n_real == m, :m] = ws
+    g_all = np.einsum("lpk,lk->lp", poly, w)
+    table = np.zeros((L, n_pat, d))
+    for i in range(d):
+        zi = z[:, :, i]
+        rem = np.zeros((L, n_pat, d + 1))
+        rem[:, :, d - 1] = poly[:, :, d]
+        for k in range(d - 1, 0, -1):
+            rem[:, :, k - 1] = poly[:, :, k] - zi * rem[:, :, k]
+        g_minus = np.einsum("lpk,lk->lp", rem[:, :, :d], w[:, :d])
+        is_hot = hot[:, :, i] > 0
+        hot_val = (1 - zi) * a_cold * g_minus
+        cold_val = -a_cold * g_all
+        table[:, :, i] = np.where(is_hot, hot_val, cold_val) * V[:, None] * real[:, None, i]
+    return table
+
+
+def slot_features(stacked: dict, n_features: int) -> np.ndarray:
+    """(leaf x slot) -> feature indicator matrix used to add contributions up per feature."""
+    U, d = stacked["U"], stacked["d"]
+    L = U.shape[0]
+    onehot = np.zeros((L * d, n_features))
+    flat_u = U.reshape(-1)
+    keep = flat_u >= 0
+    onehot[np.arange(L * d)[keep], flat_u[keep]] = 1.0
+    return onehot
+
+
+def shap_tabled(
+    X: np.ndarray, stacked: dict, table: np.ndarray, n_features: int, onehot: np.ndarray | None = None
+) -> np.ndarray:
+    """Contributions (rows x features) by pattern lookup, for all trees at once."""
+    F, Tt, D, M, valid, d = (stacked[k] for k in ("F", "T", "D", "M", "valid", "d"))
+    R, L = X.shape[0], F.shape[0]
+    xs = X[:, F]
+    go = np.where(D[None] == 1, xs <= Tt[None], xs > Tt[None]) | ~valid[None]
+    slot_hot = np.ones((R, L, d), dtype=bool)
+    ar = np.arange(L)
+    for k in range(d):
+        slot_hot[:, ar, M[:, k]] &= go[:, :, k]
+    pattern = (slot_hot.astype(np.int64) << np.arange(d)[None, None, :]).sum(axis=2)  # R x L
+    contrib = table[ar[None, :], pattern]  # R x L x d
+    if onehot is None:
+        onehot = slot_features(stacked, n_features)
+    return contrib.reshape(R, L * d) @ onehot
+
+
 SHAP_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
@@ -167,15 +267,26 @@ SHAP_SCHEMA = T.StructType(
 
 
 def shapley_contributions(
-    encoded: DataFrame, names: list[str], trees: list[dict], base: float, key: str = "customer_id", batch: int = 256
+    encoded: DataFrame, names: list[str], trees: list[dict], base: float, key: str = "customer_id", batch: int = 512
 ) -> DataFrame:
     """Long table (key, feature, value, contribution, base_value) for every row of ``encoded``.
 
     ``encoded`` holds the key and the encoded features named in ``names``.
-    The tree arrays travel inside the function's closure, once per task.
+    For forests up to ``MAX_TABLE_DEPTH`` deep, per-leaf pattern tables are
+    precomputed once on the driver (their size follows the model, not the
+    data); deeper forests use the polynomial form row batch by row batch.
+    The arrays travel inside the function's closure, once per task.
     """
     names = list(names)
     n_features = len(names)
+    stacked = stack_trees(trees)
+    table = pattern_tables(stacked) if stacked["d"] <= MAX_TABLE_DEPTH else None
+    onehot = slot_features(stacked, n_features) if table is not None else None
+
+    def contributions(xb):
+        if table is not None:
+            return shap_tabled(xb, stacked, table, n_features, onehot)
+        return shap_batch(xb, trees, n_features)
 
     def explain(batches):
         for pdf in batches:
@@ -184,7 +295,7 @@ def shapley_contributions(
             X = pdf[names].to_numpy(dtype=float)
             for start in range(0, len(pdf), batch):
                 xb = X[start : start + batch]
-                phi = shap_batch(xb, trees, n_features)
+                phi = contributions(xb)
                 ids = pdf[key].to_numpy()[start : start + batch]
                 yield pd.DataFrame(
                     {

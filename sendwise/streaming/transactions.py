@@ -25,9 +25,9 @@ def new_transactions(spark: SparkSession, batch: DataFrame, target: str) -> Data
         seen = (
             spark.read.parquet(target)
             .filter(partition_filter(tx.PARTITION_COLUMN, days))
-            .select(tx.TX_KEY, tx.PARTITION_COLUMN)
+            .select(tx.TX_KEY)
         )
-        cur = cur.join(seen, [tx.TX_KEY, tx.PARTITION_COLUMN], "left_anti")
+        cur = cur.join(seen, tx.TX_KEY, "left_anti")
     return cur
 
 
@@ -37,6 +37,7 @@ def append_new(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     fresh.select(*tx.CURATED_COLUMNS, tx.PARTITION_COLUMN).write.mode("append").partitionBy(
         tx.PARTITION_COLUMN
     ).parquet(target)
+    fresh.unpersist()
     return fresh
 
 
