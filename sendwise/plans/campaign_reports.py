@@ -108,6 +108,21 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splits.stratified_folds(rows).select("customer_id", "opened", "fold")
 
 
+
+def segment_open_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts, labelled contacts, opens and open rate per channel and campaign type.
+
+    Categories are normalised first, so case and spacing variants fall in one
+    segment; unknown values keep their own segment and null is a segment too.
+    """
+    cust = cs.normalise_categories(cs.sent_only(tables.campaign(spark, tables_dir)))
+    return cust.groupBy("campaign_channel", "campaign_type").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count("opened").alias("labelled"),
+        F.coalesce(F.sum("opened"), F.lit(0)).cast("bigint").alias("opens"),
+    ).withColumn("open_rate", F.try_divide(F.col("opens").cast("double"), F.col("labelled").cast("double")))
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
 # their own names.  Each states what the query of the same name returns; the
 # tests compare the Spark results with them.
@@ -237,3 +252,10 @@ STRATIFIED_FOLDS_SQL = f"""{_CUSTOMERS}
 SELECT customer_id, opened,
        CAST((row_number() OVER (PARTITION BY opened ORDER BY {_u('folds')}, customer_id) - 1) % 5 AS INTEGER) AS fold
 FROM c WHERE sent = 1 AND opened IS NOT NULL"""
+
+SEGMENT_OPEN_RATES_SQL = f"""{_CUSTOMERS},
+s AS (SELECT {_NORM.format(c='campaign_channel')} AS campaign_channel, {_NORM.format(c='campaign_type')} AS campaign_type,
+             opened FROM c WHERE sent = 1)
+SELECT campaign_channel, campaign_type, count(*) AS contacts, count(opened) AS labelled,
+       CAST(coalesce(sum(opened), 0) AS BIGINT) AS opens, sum(opened)::DOUBLE / nullif(count(opened), 0) AS open_rate
+FROM s GROUP BY campaign_channel, campaign_type"""

@@ -181,6 +181,53 @@ def audience_targeting(
     )
 
 
+
+def gains_table(spark: SparkSession, tables_dir: str, model: str = FOREST, groups: int = 10) -> DataFrame:
+    """Per score decile (1 = best): customers, opens, open rate, cumulative capture and lift.
+
+    Deciles follow the audience ranking (score descending, key ascending):
+    rank r of n falls in group ceil(groups * r / n), so group sizes differ by
+    at most one.  Lift is the group's open rate over the overall open rate.
+    """
+    ranked, n = _ranked_population(spark, tables_dir, model)
+    group = F.ceil(F.lit(groups) * F.col("rank") / F.lit(max(n, 1))).cast("int")
+    per = ranked.groupBy(group.alias("decile")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum("opened"), F.lit(0)).cast("bigint").alias("opens"),
+        F.count("opened").alias("_labelled"),
+    ).collect()
+    total_opens = sum(r.opens for r in per)
+    total_labelled = sum(r._labelled for r in per)
+    overall = total_opens / total_labelled if total_labelled else None
+    rows, cum = [], 0
+    for r in sorted(per, key=lambda r: r.decile):
+        cum += r.opens
+        rate = r.opens / r._labelled if r._labelled else None
+        rows.append(
+            (
+                r.decile,
+                r.customers,
+                r.opens,
+                rate,
+                cum / total_opens if total_opens else None,
+                rate / overall if (rate is not None and overall) else None,
+            )
+        )
+    schema = "decile int, customers bigint, opens bigint, open_rate double, cumulative_capture double, lift double"
+    return spark.createDataFrame(rows, schema)
+
+
+def score_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Per model and score bin: rows, mean predicted probability and observed open rate."""
+    rows = tables.labelled_contacted_scores(spark, tables_dir)
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    return rows.groupBy("model_name", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("opened").cast("double")).alias("open_rate"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
 # their own names; the tests compare the Spark results with them.
 
@@ -390,3 +437,18 @@ FROM arms"""
 
 
 CHI_SQUARE_SQL = _chi_sql()
+
+GAINS_TABLE_SQL = f"""{_RANKED},
+g AS (SELECT CAST(ceil(10 * rank / (SELECT n FROM n)::DOUBLE) AS INTEGER) AS decile, opened FROM ranked),
+d AS (SELECT decile, count(*) AS customers, CAST(coalesce(sum(opened), 0) AS BIGINT) AS opens,
+             count(opened) AS labelled FROM g GROUP BY decile),
+t AS (SELECT sum(opens) AS o, sum(labelled) AS l FROM d)
+SELECT decile, customers, opens, opens::DOUBLE / nullif(labelled, 0) AS open_rate,
+       sum(opens) OVER (ORDER BY decile)::DOUBLE / nullif((SELECT o FROM t), 0) AS cumulative_capture,
+       (opens::DOUBLE / nullif(labelled, 0)) / nullif((SELECT o FROM t)::DOUBLE / nullif((SELECT l FROM t), 0), 0) AS lift
+FROM d"""
+
+SCORE_CALIBRATION_SQL = f"""{_LABELLED}
+SELECT model_name, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin, count(*) AS rows, avg(score) AS mean_score,
+       avg(opened::DOUBLE) AS open_rate
+FROM rows GROUP BY model_name, CAST(least(floor(score * 10), 9) AS INTEGER)"""

@@ -36,6 +36,12 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def current_model_scores(scores: DataFrame, model: str) -> DataFrame:
-    """Current (customer_id, score) of one model; the model filter reaches the scan."""
+    """Current (customer_id, score) of one model; the model filter reaches the scan.
+
+    Grouping by customer alone leaves the result hash-partitioned on the key
+    that the join with the campaign table uses, so that join needs no
+    further exchange of the score side.
+    """
     one = scores.filter(F.col("model_name") == model)
-    return latest_scores(one).select("customer_id", "score")
+    latest = F.max_by(F.col("score"), F.col("scored_at"))
+    return one.groupBy("customer_id").agg(latest.alias("score"))
