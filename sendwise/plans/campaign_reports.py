@@ -33,7 +33,7 @@ def sent_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, labelled customers, opens and open rate, overall and for sent = 1."""
-    return metrics.open_rate(tables.campaign(spark, tables_dir))
+    return metrics.open_rate(tables.campaign(spark, tables_dir, ("customer_id", "sent", "opened")))
 
 
 def rule_label(spark: SparkSession, tables_dir: str, preset: str = "main") -> DataFrame:
@@ -45,12 +45,14 @@ def rule_label(spark: SparkSession, tables_dir: str, preset: str = "main") -> Da
 
 def class_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact box-plot statistics of recency and income by open label."""
-    return metrics.class_box_stats(tables.campaign(spark, tables_dir))
+    cols = ("customer_id", "opened", "last_purchase_days", "income")
+    return metrics.class_box_stats(tables.campaign(spark, tables_dir, cols))
 
 
 def class_box_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of recency and income by open label."""
-    return metrics.class_box_stats_approx(tables.campaign(spark, tables_dir))
+    cols = ("customer_id", "opened", "last_purchase_days", "income")
+    return metrics.class_box_stats_approx(tables.campaign(spark, tables_dir, cols))
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced class weights n / (2 n_c) over contacted, labelled customers."""
-    rows = tables.campaign(spark, tables_dir).filter((F.col("sent") == 1) & F.col("opened").isNotNull())
+    rows = contacted_labelled(spark, tables_dir)
     counts = rows.groupBy("opened").agg(F.count(F.lit(1)).alias("rows"))
     n = counts.agg(F.sum("rows").alias("n")).collect()[0]["n"] or 0
     return counts.select(
@@ -77,11 +79,12 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact seeded 20% holdout of all customers."""
-    return splits.holdout_split(tables.campaign(spark, tables_dir).select("customer_id")).select("customer_id", "side")
+    return splits.holdout_split(tables.campaign(spark, tables_dir, ("customer_id",))).select("customer_id", "side")
 
 
 def contacted_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.campaign(spark, tables_dir).filter((F.col("sent") == 1) & F.col("opened").isNotNull())
+    cust = tables.campaign(spark, tables_dir, ("customer_id", "sent", "opened"))
+    return cust.filter((F.col("sent") == 1) & F.col("opened").isNotNull())
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,12 +95,12 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded sample of exactly round-half-even(0.3 n) customers."""
-    return splits.exact_sample(tables.campaign(spark, tables_dir).select("customer_id")).select("customer_id")
+    return splits.exact_sample(tables.campaign(spark, tables_dir, ("customer_id",))).select("customer_id")
 
 
 def shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded random permutation of all customers."""
-    return splits.shuffle_positions(tables.campaign(spark, tables_dir).select("customer_id")).select(
+    return splits.shuffle_positions(tables.campaign(spark, tables_dir, ("customer_id",))).select(
         "customer_id", "position"
     )
 

@@ -89,9 +89,11 @@ def audience_preview(spark: SparkSession, tables_dir: str, model: str = FOREST,
     ranked, n = _ranked_population(spark, tables_dir, model)
     k = min(20, targeting.floor_size(p, n))
     head = ranked.filter(F.col("rank") <= k).select("customer_id", "rank", "score")
-    cust = tables.campaign(spark, tables_dir).select(
-        "customer_id", "age", "income", "tenure", "last_purchase_days", "avg_order_value", "campaign_channel",
-        "campaign_type",
+    cust = tables.campaign(
+        spark,
+        tables_dir,
+        ("customer_id", "age", "income", "tenure", "last_purchase_days", "avg_order_value", "campaign_channel",
+         "campaign_type"),
     )
     return F.broadcast(head).join(cust, "customer_id").select(
         "customer_id", "rank", "score", "age", "income", "tenure", "last_purchase_days", "avg_order_value",

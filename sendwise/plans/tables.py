@@ -16,9 +16,15 @@ def campaign_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(CAMPAIGN_SCHEMA).parquet(table_path(tables_dir, "campaign_customers"))
 
 
-def campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct customers, categories as stored."""
-    return distinct_customers(campaign_raw(spark, tables_dir))
+def campaign(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct customers, categories as stored.
+
+    Copies of a customer are exact, so projecting to ``columns`` before
+    collapsing them gives the same rows and lets the scan read only those
+    columns.
+    """
+    raw = campaign_raw(spark, tables_dir)
+    return distinct_customers(raw.select(*columns) if columns else raw)
 
 
 def campaign_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def requests_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_contacted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(model_name, customer_id, score, opened) for contacted, labelled customers with a current score."""
     cust = (
-        campaign(spark, tables_dir)
+        campaign(spark, tables_dir, ("customer_id", "sent", "opened"))
         .filter((F.col("sent") == 1) & F.col("opened").isNotNull())
         .select("customer_id", "opened")
     )
@@ -62,7 +68,7 @@ def scored_population(
     spark: SparkSession, tables_dir: str, model: str = "forest_v3", labelled_only: bool = False
 ) -> DataFrame:
     """(customer_id, score, opened): customers with a non-null current score of ``model``."""
-    cust = campaign(spark, tables_dir).select("customer_id", "opened")
+    cust = campaign(spark, tables_dir, ("customer_id", "opened"))
     if labelled_only:
         cust = cust.filter(F.col("opened").isNotNull())
     cur = current_model_scores(scores_raw(spark, tables_dir), model).filter(F.col("score").isNotNull())

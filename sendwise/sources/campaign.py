@@ -76,8 +76,14 @@ def read_campaign(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 
 def distinct_customers(df: DataFrame) -> DataFrame:
-    """Collapse re-delivered rows: a repeated customer_id is an exact copy."""
-    return df.dropDuplicates([KEY])
+    """Collapse re-delivered rows: a repeated customer_id is an exact copy.
+
+    Because copies are exact, grouping on every column gives one row per
+    customer; unlike ``dropDuplicates`` on the key (which keeps ``first`` of
+    each string column and falls back to a sort-based aggregate), this is a
+    hash aggregate that combines map-side.
+    """
+    return df.distinct()
 
 
 def normalise_categories(df: DataFrame) -> DataFrame:

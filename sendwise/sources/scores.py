@@ -23,15 +23,12 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Current score per (customer_id, model_name): the latest scored_at row.
 
-    The latest row wins even when its score is null.  ``max_by`` is a
-    map-side-combining aggregate, so a customer scored many times sends one
-    partial row per partition through the shuffle.
+    The latest row wins even when its score is null.  Both aggregates have
+    fixed-width buffers, so this is a map-side-combining hash aggregate: a
+    customer scored many times sends one partial row per partition.
     """
-    latest = F.max_by(F.struct("score", "scored_at"), F.col("scored_at"))
-    return (
-        scores.groupBy("customer_id", "model_name")
-        .agg(latest.alias("_l"))
-        .select("customer_id", "model_name", F.col("_l.score").alias("score"), F.col("_l.scored_at").alias("scored_at"))
+    return scores.groupBy("customer_id", "model_name").agg(
+        F.max_by("score", "scored_at").alias("score"), F.max("scored_at").alias("scored_at")
     )
 
 
