@@ -21,6 +21,7 @@ from sendwise.operators.preprocess import PreprocessorState, fit_preprocessor
 from sendwise.plans import tables
 from sendwise.session import dataset_work_dir, path_exists, table_path
 from sendwise.sources import campaign as cs
+from sendwise.sources.files import read_csv, write_csv
 from sendwise.sources import runs as run_log
 
 EXPERIMENT = "audience_targeting"
@@ -80,7 +81,7 @@ def _holdout_and_rest(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
 
 def write_holdout_csv(holdout: DataFrame, path: str) -> None:
     """Headed CSV, no index column, overwriting; empty text and null stay distinct."""
-    holdout.write.mode("overwrite").option("header", True).option("emptyValue", '""').csv(path)
+    write_csv(holdout, path)
 
 
 def read_holdout_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -89,7 +90,7 @@ def read_holdout_csv(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no holdout at {path}; run the training job first")
     header = spark.read.option("header", True).csv(path).columns
     cs.require_columns(header)
-    return spark.read.schema(cs.CAMPAIGN_SCHEMA).option("header", True).option("emptyValue", "").csv(path)
+    return read_csv(spark, path, cs.CAMPAIGN_SCHEMA)
 
 
 def holdout_write(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
