@@ -142,7 +142,7 @@ def grid_candidates(trees=(50, 100, 150), depths=(10, 20, None), min_splits=(5,
 
 
 def grid_search(
-    train: DataFrame, fold_col: str = "fold", candidates=None, seed: int = 42, parallelism: int = 8
+    train: DataFrame, fold_col: str = "fold", candidates=None, seed: int = 42, parallelism: int = 8, folds: int = 5
 ) -> tuple[list[dict], PipelineModel]:
     """Cross-validated AUC of every candidate; the best is refitted on all rows.
 
@@ -161,8 +161,8 @@ def grid_search(
         for c in candidates
     ]
     cv = CrossValidator(
-        estimator=est, estimatorParamMaps=maps, evaluator=auc_evaluator(), foldCol=fold_col, parallelism=parallelism,
-        seed=seed,
+        estimator=est, estimatorParamMaps=maps, evaluator=auc_evaluator(), foldCol=fold_col, numFolds=folds,
+        parallelism=parallelism, seed=seed,
     )
     fitted = cv.fit(train)
     results = [dict(c, mean_cv_auc=float(m)) for c, m in zip(candidates, fitted.avgMetrics)]

@@ -327,10 +327,19 @@ def _grid(spark: SparkSession, tables_dir: str, save: bool = True):
     return results, best, sided
 
 
+def _grid_done(spark: SparkSession, out: str) -> bool:
+    return path_exists(spark, f"{out}/grid_results/_SUCCESS") and path_exists(spark, f"{out}/models/tuned_forest")
+
+
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-validated AUC of 27 forest settings; the best is refitted and saved."""
-    _grid(spark, tables_dir)
+    """Cross-validated AUC of 27 forest settings; the best is refitted and saved.
+
+    The search (135 fits and a refit) runs once per input and library
+    version; later calls, and the model benchmark, read its saved results.
+    """
     out = _out(spark, tables_dir)
+    if not _grid_done(spark, out):
+        _grid(spark, tables_dir)
     return spark.read.parquet(f"{out}/grid_results").select(
         "num_trees", "max_depth", "min_samples_split", "mean_cv_auc", "is_best"
     )
@@ -342,7 +351,7 @@ def model_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     sided = _complete_split(spark, tables_dir).persist()
     train = sided.filter(F.col("side") == "train").drop("side")
     test = sided.filter(F.col("side") == "test").drop("side")
-    if path_exists(spark, f"{out}/grid_results/_SUCCESS") and path_exists(spark, f"{out}/models/tuned_forest"):
+    if _grid_done(spark, out):
         tuned = load_pipeline(spark, f"{out}/models/tuned_forest")
     else:
         _, tuned, _ = _grid(spark, tables_dir)
