@@ -1,0 +1,116 @@
+"""Scoring nested sub-forests of one fitted forest, for cheap hyper-parameter search.
+
+The trees of a random forest are independently randomised, so a forest's
+first k trees are a k-tree forest; and level-wise growth that stops at depth
+d produces the tree's top d levels, with the node statistics at the cut as
+leaf values.  One fit of the largest forest at the largest depth therefore
+yields a forest for every (tree count, depth) candidate, and a grid over
+trees x depth x minimum split needs one fit per minimum split and fold
+instead of one per candidate.  The sub-forests are distributed like
+separately fitted forests; they are not the same random draws, since Spark
+seeds its bootstrap and feature subsets from the forest's own settings.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+
+def node_arrays(nodes: pd.DataFrame) -> list[tuple]:
+    """Per tree: left, right, split feature, threshold and class-1 share of every node."""
+    trees = []
+    for _, t in nodes.groupby("tree"):
+        n = int(t["id"].max()) + 1
+        left = np.full(n, -1, dtype=np.int64)
+        right = np.full(n, -1, dtype=np.int64)
+        feat = np.zeros(n, dtype=np.int64)
+        thr = np.zeros(n)
+        p1 = np.zeros(n)
+        for r in t.itertuples(index=False):
+            i = int(r.id)
+            left[i], right[i] = int(r.left), int(r.right)
+            if r.left >= 0:
+                feat[i], thr[i] = int(r.feature), float(r.thr[0])
+            stats = np.asarray(r.stats, dtype=float)
+            total = stats.sum()
+            p1[i] = stats[1] / total if total > 0 and len(stats) > 1 else 0.0
+        trees.append((left, right, feat, thr, p1))
+    return trees
+
+
+def nested_scores(X: np.ndarray, trees: list[tuple], counts: list[int], depths: list[int]) -> dict:
+    """Probability of class 1 for every (tree count, depth), rows of ``X``."""
+    R = X.shape[0]
+    rows = np.arange(R)
+    depths = sorted(depths)
+    per_tree = np.zeros((len(trees), len(depths), R))
+    for ti, (left, right, feat, thr, p1) in enumerate(trees):
+        node = np.zeros(R, dtype=np.int64)
+        di = 0
+        for level in range(1, depths[-1] + 1):
+            leaf = left[node] < 0
+            go_left = X[rows, feat[node]] <= thr[node]
+            node = np.where(leaf, node, np.where(go_left, left[node], right[node]))
+            if level == depths[di]:
+                per_tree[ti, di] = p1[node]
+                di += 1
+    cum = np.cumsum(per_tree, axis=0)
+    return {(k, d): cum[k - 1, depths.index(d)] / k for k in counts for d in depths}
+
+
+NESTED_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("opened", T.IntegerType()),
+        T.StructField("num_trees", T.IntegerType()),
+        T.StructField("max_depth", T.IntegerType()),
+        T.StructField("score", T.DoubleType()),
+    ]
+)
+
+
+def nested_forest_scores(encoded: DataFrame, features: list[str], trees: list[tuple], counts, depths) -> DataFrame:
+    """Long table of every sub-forest's score for every row of ``encoded``.
+
+    ``encoded`` has customer_id, opened and the encoded ``features``.  The
+    node arrays (bounded by the model's size) travel in the closure.
+    """
+    counts, depths, features = sorted(counts), sorted(depths), list(features)
+    if max(counts) > len(trees):
+        raise ValueError("the fitted forest has fewer trees than the largest candidate")
+
+    def score(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            probs = nested_scores(pdf[features].to_numpy(dtype=float), trees, counts, depths)
+            yield pd.concat(
+                [
+                    pd.DataFrame(
+                        {
+                            "customer_id": pdf["customer_id"].to_numpy(),
+                            "opened": pdf["opened"].to_numpy(),
+                            "num_trees": k,
+                            "max_depth": d,
+                            "score": p,
+                        }
+                    )
+                    for (k, d), p in probs.items()
+                ],
+                ignore_index=True,
+            )
+
+    _ship_by_value()
+    return encoded.select("customer_id", "opened", *features).mapInPandas(score, NESTED_SCHEMA)
+
+
+def _ship_by_value() -> None:
+    """Serialise this module's functions by value, so executors need not install the package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])

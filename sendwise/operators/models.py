@@ -144,10 +144,12 @@ def grid_candidates(trees=(50, 100, 150), depths=(10, 20, None), min_splits=(5,
 def grid_search(
     train: DataFrame, fold_col: str = "fold", candidates=None, seed: int = 42, parallelism: int = 8, folds: int = 5
 ) -> tuple[list[dict], PipelineModel]:
-    """Cross-validated AUC of every candidate; the best is refitted on all rows.
+    """Cross-validated AUC of every candidate with ``CrossValidator``; the best is refitted.
 
-    The preprocessor sits inside the estimator, so each fold refits it on its
-    own training rows.  Ties go to the first candidate in listed order.
+    One fit per candidate and fold.  The preprocessor sits inside the
+    estimator, so each fold refits it on its own training rows.  Ties go to
+    the first candidate in listed order.  ``nested_grid_search`` gives the same
+    table from one fit per fold and minimum split.
     """
     candidates = candidates or grid_candidates()
     rf = forest(seed=seed)
@@ -170,3 +172,70 @@ def grid_search(
     for i, r in enumerate(results):
         r["is_best"] = i == best
     return results, fitted.bestModel
+
+
+def nested_grid_search(
+    train: DataFrame,
+    work_dir: str,
+    fold_col: str = "fold",
+    candidates=None,
+    seed: int = 42,
+    folds: int = 5,
+    parallelism: int = 8,
+    categories=None,
+) -> list[dict]:
+    """Mean cross-validated AUC of every candidate, one forest fit per (fold, minimum split).
+
+    Inside each fold the preprocessor is refitted on the fold's training rows,
+    the largest forest at the largest depth is fitted, and every (tree count,
+    depth) candidate is scored from its nested sub-forests (see
+    ``operators.forests``).  Fits run concurrently, ``parallelism`` at a time.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from sendwise.operators import explain, forests, metrics
+    from sendwise.operators.preprocess import fit_preprocessor
+
+    candidates = candidates or grid_candidates()
+    counts = sorted({c["num_trees"] for c in candidates})
+    depths = sorted({c["max_depth"] for c in candidates})
+    splits = sorted({c["min_samples_split"] for c in candidates})
+    spark = train.sparkSession
+
+    def one(task):
+        fold, m = task
+        fit_rows = train.filter(F.col(fold_col) != fold)
+        held = train.filter(F.col(fold_col) == fold)
+        state = fit_preprocessor(fit_rows, categories=categories)
+        prep = state.transformer()
+        names = state.output_names()
+        model = forest(
+            num_trees=max(counts), max_depth=max(depths), seed=seed,
+            min_instances_per_node=min_split_to_min_instances(m),
+        ).fit(prep.transform(fit_rows))
+        path = f"{work_dir}/fold{fold}_split{m}"
+        model.write().overwrite().save(path)
+        trees = forests.node_arrays(explain.read_forest_nodes(spark, path))
+        encoded = prep.transform(held).select(
+            "customer_id", LABEL, *[F.col(f"_f_{n}").cast("double").alias(n) for n in names]
+        )
+        scored = forests.nested_forest_scores(encoded, names, trees, counts, depths)
+        grouped = scored.withColumn("model_name", F.concat_ws(":", "num_trees", "max_depth"))
+        return {(fold, m, r["model_name"]): r["roc_auc"] for r in metrics.roc_auc(grouped).collect()}
+
+    tasks = [(f, m) for f in range(folds) for m in splits]
+    aucs: dict = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for part in pool.map(one, tasks):
+            aucs.update(part)
+    results = []
+    for c in candidates:
+        tag = f"{c['num_trees']}:{c['max_depth']}"
+        vals = [aucs.get((f, c["min_samples_split"], tag)) for f in range(folds)]
+        vals = [v for v in vals if v is not None]
+        results.append(dict(c, mean_cv_auc=float(sum(vals) / len(vals)) if vals else None))
+    scored = [i for i, r in enumerate(results) if r["mean_cv_auc"] is not None]
+    best = max(scored, key=lambda i: (results[i]["mean_cv_auc"], -i)) if scored else None
+    for i, r in enumerate(results):
+        r["is_best"] = i == best
+    return results

@@ -316,8 +316,18 @@ def _grid(spark: SparkSession, tables_dir: str, save: bool = True):
     train = sided.filter(F.col("side") == "train").drop("side")
     folds = splits.stratified_folds(train.select("customer_id", cs.LABEL)).select("customer_id", "fold")
     with_folds = train.join(folds, "customer_id").persist()
-    results, best = models.grid_search(with_folds)
     out = _out(spark, tables_dir)
+    results = models.nested_grid_search(with_folds, f"{out}/grid_folds")
+    top = next(r for r in results if r["is_best"])
+    best = fit_pair(
+        train,
+        models.forest(
+            num_trees=top["num_trees"],
+            max_depth=top["max_depth"],
+            seed=42,
+            min_instances_per_node=models.min_split_to_min_instances(top["min_samples_split"]),
+        ),
+    )
     if save:
         save_pipeline(best, f"{out}/models/tuned_forest")
         schema = "num_trees int, max_depth int, min_samples_split int, mean_cv_auc double, is_best boolean"
@@ -334,8 +344,10 @@ def _grid_done(spark: SparkSession, out: str) -> bool:
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated AUC of 27 forest settings; the best is refitted and saved.
 
-    The search (135 fits and a refit) runs once per input and library
-    version; later calls, and the model benchmark, read its saved results.
+    Each candidate is scored as a nested sub-forest of one forest fitted per
+    fold and minimum split (15 fits instead of 135; see ``operators.forests``),
+    then the best is refitted on its own.  The search runs once per input and
+    library version; later calls, and the model benchmark, read its results.
     """
     out = _out(spark, tables_dir)
     if not _grid_done(spark, out):

@@ -152,3 +152,21 @@ def test_shap_equals_brute_force_on_small_tree(spark, small_dir, scratch_dir):
                     want += w * (with_j - without)
             assert phi[i, j] == pytest.approx(want, abs=1e-9)
     assert base == pytest.approx(_expected(by_id, X[0], set()), abs=1e-12)
+
+
+def test_nested_scores_reproduce_full_forest(spark, small_dir, scratch_dir):
+    from pyspark.ml.functions import vector_to_array
+
+    from sendwise.operators import forests
+
+    rows = cs.complete_rows(cs.sent_only(tables.campaign_curated(spark, small_dir)))
+    state = fit_preprocessor(rows)
+    enc = state.transformer().transform(rows)
+    model = models.forest(num_trees=6, max_depth=5, seed=3).fit(enc)
+    model.write().overwrite().save(f"{scratch_dir}/f")
+    trees = forests.node_arrays(explain.read_forest_nodes(spark, f"{scratch_dir}/f"))
+    names = state.output_names()
+    pdf = enc.select(*[f"_f_{n}" for n in names], vector_to_array("probability")[1].alias("p")).toPandas()
+    got = forests.nested_scores(pdf[[f"_f_{n}" for n in names]].to_numpy(dtype=float), trees, [3, 6], [2, 5])
+    assert np.abs(got[(6, 5)] - pdf["p"].to_numpy()).max() < 1e-12
+    assert got[(3, 2)].shape == (len(pdf),) and ((got[(3, 2)] >= 0) & (got[(3, 2)] <= 1)).all()
