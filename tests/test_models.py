@@ -166,7 +166,7 @@ def test_nested_scores_reproduce_full_forest(spark, small_dir, scratch_dir):
     model.write().overwrite().save(f"{scratch_dir}/f")
     trees = forests.node_arrays(explain.read_forest_nodes(spark, f"{scratch_dir}/f"))
     names = state.output_names()
-    pdf = enc.select(*[f"_f_{n}" for n in names], vector_to_array("probability")[1].alias("p")).toPandas()
+    pdf = model.transform(enc).select(*[f"_f_{n}" for n in names], vector_to_array("probability")[1].alias("p")).toPandas()
     got = forests.nested_scores(pdf[[f"_f_{n}" for n in names]].to_numpy(dtype=float), trees, [3, 6], [2, 5])
     assert np.abs(got[(6, 5)] - pdf["p"].to_numpy()).max() < 1e-12
     assert got[(3, 2)].shape == (len(pdf),) and ((got[(3, 2)] >= 0) & (got[(3, 2)] <= 1)).all()
