@@ -152,31 +152,25 @@ def classification_report(
         p1.alias("p1"), r1.alias("r1"), f1(p1, r1).alias("f1"), s1.alias("s1"),
         ratio(c00 + c11, total).alias("acc"), total.alias("n"),
     )
+
     def wavg(a, b):
         weighted = F.col(a) * F.col("s0") + F.col(b) * F.col("s1")
         return F.coalesce(F.try_divide(weighted, F.col("n").cast("double")), F.lit(0.0))
 
-    rows = [
-        ("'0'", "p0", "r0", "f0", "s0"),
-        ("'1'", "p1", "r1", "f1", "s1"),
-    ]
-    parts = [
-        metrics.select(group, F.lit(lbl.strip("'")).alias("label"), F.col(p).alias("precision"), F.col(r).alias("recall"), F.col(f).alias("f1"), F.col(s).cast("bigint").alias("support"))
-        for lbl, p, r, f, s in rows
-    ]
-    parts.append(
-        metrics.select(group, F.lit("accuracy").alias("label"), F.lit(None).cast("double").alias("precision"), F.lit(None).cast("double").alias("recall"), F.col("acc").alias("f1"), F.col("n").cast("bigint").alias("support"))
-    )
-    parts.append(
-        metrics.select(group, F.lit("macro avg").alias("label"), ((F.col("p0") + F.col("p1")) / 2).alias("precision"), ((F.col("r0") + F.col("r1")) / 2).alias("recall"), ((F.col("f0") + F.col("f1")) / 2).alias("f1"), F.col("n").cast("bigint").alias("support"))
-    )
-    parts.append(
-        metrics.select(group, F.lit("weighted avg").alias("label"), wavg("p0", "p1").alias("precision"), wavg("r0", "r1").alias("recall"), wavg("f0", "f1").alias("f1"), F.col("n").cast("bigint").alias("support"))
+    metrics = metrics.select("*", wavg("p0", "p1").alias("wp"), wavg("r0", "r1").alias("wr"), wavg("f0", "f1").alias("wf"))
+    rows = metrics.select(
+        group,
+        F.expr(
+            "stack(5,"
+            " '0', p0, r0, f0, s0,"
+            " '1', p1, r1, f1, s1,"
+            " 'accuracy', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), acc, n,"
+            " 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n,"
+            " 'weighted avg', wp, wr, wf, n)"
+            " AS (label, precision, recall, f1, support)"
+        ),
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return rows.select(group, "label", "precision", "recall", "f1", F.col("support").cast("bigint"))
 
 
 def rank_by_auc(aucs: DataFrame, group: str = "model_name") -> DataFrame:

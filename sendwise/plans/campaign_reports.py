@@ -126,6 +126,34 @@ def segment_open_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("open_rate", F.try_divide(F.col("opens").cast("double"), F.col("labelled").cast("double")))
 
 
+
+def channel_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open rate of contacted against not-contacted customers per channel, and the difference.
+
+    Every customer carries a label whether or not the campaign was sent, so
+    the gap between the two groups' open rates is a first estimate of what
+    sending adds in each channel (channels normalised; null is a channel too).
+    """
+    cols = ("customer_id", "campaign_channel", "sent", "opened")
+    cust = cs.normalise_categories(tables.campaign(spark, tables_dir, cols)).filter(
+        F.col("sent").isNotNull() & F.col("opened").isNotNull()
+    )
+    sent = F.col("sent") == 1
+    agg = cust.groupBy("campaign_channel").agg(
+        F.sum(F.when(sent, 1).otherwise(0)).cast("bigint").alias("contacted"),
+        F.sum(F.when(~sent, 1).otherwise(0)).cast("bigint").alias("not_contacted"),
+        F.sum(F.when(sent, F.col("opened")).otherwise(0)).alias("_os"),
+        F.sum(F.when(~sent, F.col("opened")).otherwise(0)).alias("_on"),
+    )
+    rate_s = F.try_divide(F.col("_os").cast("double"), F.col("contacted").cast("double"))
+    rate_n = F.try_divide(F.col("_on").cast("double"), F.col("not_contacted").cast("double"))
+    return agg.select(
+        "campaign_channel", "contacted", "not_contacted",
+        rate_s.alias("contacted_open_rate"), rate_n.alias("not_contacted_open_rate"),
+        (rate_s - rate_n).alias("uplift"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
 # their own names.  Each states what the query of the same name returns; the
 # tests compare the Spark results with them.
@@ -262,3 +290,15 @@ s AS (SELECT {_NORM.format(c='campaign_channel')} AS campaign_channel, {_NORM.fo
 SELECT campaign_channel, campaign_type, count(*) AS contacts, count(opened) AS labelled,
        CAST(coalesce(sum(opened), 0) AS BIGINT) AS opens, sum(opened)::DOUBLE / nullif(count(opened), 0) AS open_rate
 FROM s GROUP BY campaign_channel, campaign_type"""
+
+CHANNEL_UPLIFT_SQL = f"""{_CUSTOMERS},
+s AS (SELECT {_NORM.format(c='campaign_channel')} AS campaign_channel, sent, opened FROM c
+      WHERE sent IS NOT NULL AND opened IS NOT NULL),
+a AS (SELECT campaign_channel, CAST(count(*) FILTER (WHERE sent = 1) AS BIGINT) AS contacted,
+             CAST(count(*) FILTER (WHERE sent <> 1) AS BIGINT) AS not_contacted,
+             sum(opened) FILTER (WHERE sent = 1) AS os, sum(opened) FILTER (WHERE sent <> 1) AS onn
+      FROM s GROUP BY campaign_channel)
+SELECT campaign_channel, contacted, not_contacted, coalesce(os, 0)::DOUBLE / nullif(contacted, 0) AS contacted_open_rate,
+       coalesce(onn, 0)::DOUBLE / nullif(not_contacted, 0) AS not_contacted_open_rate,
+       coalesce(os, 0)::DOUBLE / nullif(contacted, 0) - coalesce(onn, 0)::DOUBLE / nullif(not_contacted, 0) AS uplift
+FROM a"""
