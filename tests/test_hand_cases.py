@@ -194,3 +194,17 @@ def test_exact_sizes_with_tiny_tables(spark):
         hold = splits.holdout_split(df, fraction=0.5).filter("side = 'holdout'").count()
         samp = splits.exact_sample(df, fraction=0.5).count()
         assert (hold, samp) == expect
+
+
+def test_engineer_features_switches(spark):
+    df = spark.createDataFrame(
+        [(1, 1, 10.0, "2024-01-01"), (2, 1, 30.0, "bad"), (3, 2, 5.0, None)],
+        "tx_id bigint, user_id bigint, amount double, card_issue_date string",
+    )
+    out = features.engineer_features(df, ref="2024-01-11 00:00:00")
+    assert out.columns == ["tx_id", "user_id", "amount_z_score", "card_age_days"]
+    got = {r.tx_id: (r.amount_z_score, r.card_age_days) for r in out.collect()}
+    assert got[1][1] == 10 and got[2][1] is None and got[3] == (None, None)
+    assert got[1][0] == pytest.approx(-0.707107, abs=1e-6)
+    only_z = features.engineer_features(df, card_age_on=False)
+    assert only_z.columns == ["tx_id", "user_id", "amount_z_score"]
