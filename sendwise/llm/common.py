@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,19 @@ def by_batch(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) ->
     return run
 
 
+def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """The smallest index that links a-b reach from each of n indices."""
+    root = np.arange(n)
+    while True:
+        low = root.copy()
+        np.minimum.at(low, a, root[b])
+        np.minimum.at(low, b, root[a])
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low
+
+
 def components(links: DataFrame) -> DataFrame:
     """The connected component of every id that occurs in ``links(a, b)``.
 

@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm.common import by_batch, components, documents, saved
+from sendwise.llm.common import by_batch, components, documents, saved, smallest_linked
 
 BANDS, ROWS = 32, 6
+CELL_ROWS = 512
 SHINGLE_WORDS = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 16
@@ -148,6 +149,34 @@ def _alike(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFram
     )
 
 
+def _compare(similarity: float):
+    """Compare the shingle sets of a group, and link each document to the smallest one that new links reach."""
+
+    def links(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id").combine_chunks()
+        ids, parts, sets = table.column("id").to_numpy(), table.column("part").to_numpy(), table.column("shingles").combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        _, place, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = counts > 1
+        owner, place = owner[common[place]], (np.cumsum(common) - 1)[place[common[place]]]
+        order = np.argsort(place)
+        owner, place = owner[order], place[order]
+        both = np.zeros((len(ids), len(ids)))
+        for at in range(0, int(common.sum()), 4096):
+            part = slice(*np.searchsorted(place, [at, at + 4096]))
+            member = np.zeros((len(ids), 4096), np.float32)
+            member[owner[part], place[part] - at] = 1
+            both += member @ member.T
+        alike = both >= similarity * (sizes[:, None] + sizes[None, :] - both)
+        a, b = np.nonzero(np.triu(alike & (parts[:, None] != parts[None, :]), 1))
+        root = smallest_linked(a, b, len(ids))
+        moved = root != np.arange(len(ids))
+        return pa.table({"a": ids[moved], "b": ids[root[moved]]})
+
+    return links
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -163,11 +192,10 @@ def near_duplicates(
     weigh each shingle by how often it occurs when candidates are sought.
 
     Texts with equal shingles are handled as one.  Every member of a band's
-    bucket is first compared with the bucket's smallest id.  Only where a
-    bucket then still holds several components are the members outside the
-    smallest id's component compared with all members of other components, so
-    a large group of copies costs a comparison per document and band, and no
-    candidate pair is skipped.
+    bucket is first compared with the bucket's smallest id.  Where a bucket
+    then still holds several components, its members are compared in cells of
+    about ``CELL_ROWS``, which return a row per document and not per pair.  A
+    pair just at 0.8 meets in a bucket with a chance of 0.9999.
 
     Null and empty texts have no shingles and are classes of their own.  Ids
     must be unique and not null; other columns are ignored.
@@ -186,7 +214,7 @@ def near_duplicates(
         banded.groupBy("band")
         .agg(F.min(F.struct("id", "size")).alias("c"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("band", F.col("c.id").alias("centre"), F.col("c.size").alias("centre_size"))
+        .select("band", F.col("c.id").alias("centre"), F.col("c.size").alias("centre_size"), "n")
     )
     members = saved(banded.join(saved(centres, "centres"), "band"), "members")
     close = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
@@ -197,20 +225,24 @@ def near_duplicates(
     )
     reached = saved(components(links), "reached")
 
-    part = F.coalesce("component", "id")
-    labelled = members.join(reached, "id", "left").select("band", "id", "size", "centre", part.alias("part"))
     main = reached.select(F.col("id").alias("centre"), F.col("component").alias("main"))
-    labelled = labelled.join(main, "centre", "left").withColumn("main", F.coalesce("main", "centre"))
-    labelled = saved(labelled, "labelled")
-    outside = labelled.where("part <> main").select("band", F.col("id").alias("a"), F.col("size").alias("s"), F.col("part").alias("p"))
-    rest = (
-        outside.join(labelled, "band")
-        .where("p <> part and id <> centre")
-        .where(close(F.col("s"), F.col("size")))
-        .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        .distinct()
+    labelled = saved(
+        members.where("n > 2")
+        .join(reached, "id", "left")
+        .join(main, "centre", "left")
+        .select("band", "id", "n", F.coalesce("component", "id").alias("part"), F.coalesce("main", "centre").alias("main")),
+        "labelled",
+    )
+    split = saved(labelled.where("part <> main").select("band").distinct(), "split")
+    cells = F.ceil(F.col("n") / CELL_ROWS).cast("int")
+    celled = (
+        labelled.join(split, "band", "left_semi")
+        .withColumn("cell", F.pmod(F.xxhash64("id"), cells).cast("int"))
+        .select("band", "id", "part", "cell", F.explode(F.sequence(F.lit(0), cells - 1)).alias("other"))
+        .join(sketches.select("id", "shingles"), "id")
+        .select("band", F.least("cell", "other").alias("first"), F.greatest("cell", "other").alias("second"), "id", "part", "shingles")
     )
-    more = saved(_alike(rest, sketches, similarity), "more")
+    more = saved(celled.groupBy("band", "first", "second").applyInArrow(_compare(similarity), "a bigint, b bigint"), "more")
     if not more.isEmpty():
         reached = saved(components(links.union(more)), "reached")
 

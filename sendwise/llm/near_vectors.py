@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sendwise.llm.common import components, saved
+from sendwise.llm.common import components, saved, smallest_linked
 from sendwise.session import table_path
 
 BLOCKS = 4
@@ -47,19 +47,6 @@ def fit_rotation(vectors: DataFrame, blocks: int = BLOCKS) -> tuple[np.ndarray,
     return axes, starts, shares / shares.sum()
 
 
-def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """The smallest index that links a-b reach from each of n indices."""
-    root = np.arange(n)
-    while True:
-        low = root.copy()
-        np.minimum.at(low, a, root[b])
-        np.minimum.at(low, b, root[a])
-        low = low[low]
-        if (low == root).all():
-            return root
-        root = low
-
-
 def _compare(cosine: float, axes: np.ndarray, starts: np.ndarray, budgets: np.ndarray):
     """Compare the two cells of a group: links counted for each vector, and the smallest vector that links reach."""
 
@@ -89,7 +76,7 @@ def _compare(cosine: float, axes: np.ndarray, starts: np.ndarray, budgets: np.nd
         n = np.zeros(len(ids), np.int64)
         np.add.at(n, a, copies[b])
         np.add.at(n, b, copies[a])
-        root = _roots(a, b, len(ids))
+        root = smallest_linked(a, b, len(ids))
         some = n > 0
         return pa.table({"id": ids[some], "n": n[some], "root": ids[root[some]]})
 
