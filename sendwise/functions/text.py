@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Card issue dates arrive as text in exactly one of these two shapes.
-ISSUE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+ISSUE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,12 +39,12 @@ def epoch_micros(c: Column | str) -> Column:
     Computed without any session time zone, so a wall-clock time maps to the
     same number on every cluster.
     """
-    ts = _col(c).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    since = _col(c).cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
 def floor_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, floored, counted to the microsecond."""
-    diff = F.timestamp_diff("MICROSECOND", start, end)
+    diff = epoch_micros(end) - epoch_micros(start)
     day = F.lit(86_400_000_000)
     return ((diff - F.pmod(diff, day)) / day).cast("bigint")

@@ -38,12 +38,14 @@ def forest(
     min_instances_per_node: int = DEFAULT_FOREST_MIN_ROWS,
     label: str = LABEL,
 ) -> RandomForestClassifier:
-    """Random forest with square-root feature subsets; depth None means unlimited."""
+    """Random forest with square-root feature subsets; depth None means the deepest that Spark grows."""
+    if max_depth is not None and max_depth > UNLIMITED_DEPTH:
+        raise ValueError(f"max_depth is {max_depth}; Spark grows trees to {UNLIMITED_DEPTH} levels at most")
     rf = RandomForestClassifier(
         featuresCol=FEATURES_COL,
         labelCol=label,
         numTrees=num_trees,
-        maxDepth=UNLIMITED_DEPTH if max_depth is None else min(max_depth, UNLIMITED_DEPTH),
+        maxDepth=UNLIMITED_DEPTH if max_depth is None else max_depth,
         featureSubsetStrategy="sqrt",
         minInstancesPerNode=min_instances_per_node,
         maxBins=FOREST_BINS,

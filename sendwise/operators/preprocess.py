@@ -98,13 +98,11 @@ def fit_preprocessor(
     numeric=NUMERIC_FEATURES,
     categorical=CATEGORICAL_FEATURES,
     categories: dict[str, tuple[str, ...]] | None = None,
-    max_levels: int = 1000,
 ) -> PreprocessorState:
     """Learn means and population deviations (0 -> 1) on ``df``; fix category lists.
 
     With ``categories=None`` the known lists are used; pass ``"learn"`` to take
-    the sorted distinct normalised values of ``df`` instead (refused beyond
-    ``max_levels`` values, since the list is collected to the driver).
+    the sorted distinct normalised values of ``df`` instead.
     """
     aggs = []
     for c in numeric:
@@ -117,10 +115,7 @@ def fit_preprocessor(
         for c in categorical:
             norm = F.expr(_TRIM_SQL.format(c=f"`{c}`"))
             values = df.select(norm.alias("v")).filter(F.col("v").isNotNull() & (F.col("v") != "")).distinct()
-            levels = [r["v"] for r in values.limit(max_levels + 1).collect()]
-            if len(levels) > max_levels:
-                raise ValueError(f"{c} has more than {max_levels} distinct values")
-            learned[c] = tuple(sorted(levels))
+            learned[c] = tuple(sorted(r["v"] for r in values.collect()))
         cats = learned
     else:
         cats = dict(categories or KNOWN_CATEGORIES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sendwise.operators import explain, metrics, models, splits, targeting
 from sendwise.operators.preprocess import PreprocessorState, fit_preprocessor
 from sendwise.plans import tables
-from sendwise.session import dataset_work_dir, path_exists, table_path
+from sendwise.session import dataset_work_dir, lasting_work_dir, path_exists, table_path
 from sendwise.sources import campaign as cs
 from sendwise.sources.files import read_csv, write_csv
 from sendwise.sources import runs as run_log
@@ -136,7 +136,7 @@ def train_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
             spark, EXPERIMENT, uuid.uuid4().hex, f"{name}_train", name, json.dumps(params, sort_keys=True), auc, path
         )
         records = rec if records is None else records.unionByName(rec)
-    run_log.append_runs(spark, records, f"{out}/run_log")
+    run_log.append_runs(spark, records, f"{lasting_work_dir(spark, tables_dir)}/run_log")
     sided.unpersist()
     schema = "model string, train_rows bigint, test_rows bigint, roc_auc double, model_path string"
     summary = spark.createDataFrame(results, schema)
@@ -204,6 +204,8 @@ def shapley_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of opening for every customer, from the trained forest."""
+    raw = spark.read.parquet(table_path(tables_dir, "campaign_customers"))
+    cs.require_all_columns(raw.columns, cs.FEATURES)
     out = trained_models(spark, tables_dir)
     model = load_pipeline(spark, f"{out}/models/random_forest")
     cust = tables.campaign_curated(spark, tables_dir)
@@ -231,8 +233,9 @@ def evaluate_job(spark: SparkSession, tables_dir: str, model_dir: str | None = N
     out = model_dir or trained_models(spark, tables_dir)
     holdout = cs.normalise_categories(read_holdout_csv(spark, f"{out}/holdout.csv"))
     model = load_pipeline(spark, f"{out}/models/random_forest")
-    scored_all = models.score(model, holdout, keep=("customer_id", cs.LABEL, cs.SENT)).persist()
-    measured = scored_all.filter((F.col(cs.SENT) == 1) & F.col(cs.LABEL).isNotNull() & F.col("score").isNotNull())
+    holdout = holdout.withColumn("complete", F.forall(F.array(*[F.col(c).isNotNull() for c in (*cs.FEATURES, cs.LABEL)]), lambda c: c))
+    scored_all = models.score(model, holdout, keep=("customer_id", cs.LABEL, cs.SENT, "complete")).persist()
+    measured = scored_all.filter((F.col(cs.SENT) == 1) & F.col("complete") & F.col("score").isNotNull())
     mm = measured.select(F.lit("random_forest").alias("model_name"), "score", cs.LABEL)
     auc = metrics.roc_auc(mm).collect()[0]["roc_auc"]
     report = {
@@ -380,7 +383,7 @@ def model_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((name, n_test, auc))
         rec = run_log.make_run_record(spark, EXPERIMENT, uuid.uuid4().hex, f"{name}_benchmark", name, "{}", auc, None)
         records = rec if records is None else records.unionByName(rec)
-    run_log.append_runs(spark, records, f"{out}/run_log")
+    run_log.append_runs(spark, records, f"{lasting_work_dir(spark, tables_dir)}/run_log")
     sided.unpersist()
     return spark.createDataFrame(rows, "model string, test_rows bigint, roc_auc double")
 

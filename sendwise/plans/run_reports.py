@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendwise.operators.ranking import global_rank
-from sendwise.session import dataset_work_dir, table_path
+from sendwise.session import lasting_work_dir, table_path
 from sendwise.sources import runs
 
 
@@ -23,7 +23,7 @@ def run_log_append(spark: SparkSession, tables_dir: str, target: str | None = No
     of the appended runs, as read back from the table.
     """
     model_runs, experiments = _inputs(spark, tables_dir)
-    target = target or f"{dataset_work_dir(spark, tables_dir)}/run_log"
+    target = target or f"{lasting_work_dir(spark, tables_dir)}/run_log"
     records = runs.run_records(model_runs, experiments)
     logged = runs.append_runs(spark, records, target)
     return logged.join(records.select("run_id"), "run_id", "left_semi").select(*runs.RUN_LOG_COLUMNS)

@@ -15,6 +15,8 @@ import os
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.sendwise.work.dir"
+# Raise this when a stream's or log's stored layout changes, so that it starts anew.
+LAYOUT_VERSION = "2"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -89,6 +91,12 @@ def dataset_work_dir(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_root(spark)}/{_fingerprint(tables_dir)}"
 
 
+def lasting_work_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Output folder of streams and logs: the same for a folder of tables whatever arrives in it."""
+    place = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    return f"{work_root(spark)}/lasting-{hashlib.sha1(f'{LAYOUT_VERSION}:{place}'.encode()).hexdigest()[:16]}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a directory of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
