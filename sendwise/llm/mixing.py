@@ -22,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 16_384
 MAX_REPEATS = 3
-_GROUP_ROWS = 20_000
+_GROUP_ROWS = 2_000
 
 
 def targets(sizes: dict[str | None, int], weights: list[float], most: float = MAX_REPEATS) -> dict[str | None, float]:
