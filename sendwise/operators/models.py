@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendwise.operators.preprocess import FEATURES_COL, ScaleEncode
+from sendwise.operators.preprocess import FEATURES_COL, ScaleEncode, fit_preprocessor
 from sendwise.sources.campaign import FEATURES, LABEL, NUMERIC_FEATURES, require_all_columns
 
 # Spark trees need a finite depth; "unlimited" depth maps to Spark's maximum.
@@ -22,6 +22,8 @@ UNLIMITED_DEPTH = 30
 DEFAULT_FOREST_DEPTH = 6
 DEFAULT_FOREST_MIN_ROWS = 5
 FOREST_BINS = 64
+# Every partition keeps its own statistics of all tree nodes, so deep forests fit fastest in few partitions.
+FIT_PARTITION_ROWS = 50_000
 # Spark's boosting has no L2 penalty on leaf values, so 100 rounds at rate 0.3
 # overfit; a minimum child weight as a share of the data and row and feature
 # subsampling regularise it instead, independently of the data size.
@@ -144,100 +146,48 @@ def grid_candidates(trees=(50, 100, 150), depths=(10, 20, None), min_splits=(5,
 
 
 def grid_search(
-    train: DataFrame, fold_col: str = "fold", candidates=None, seed: int = 42, parallelism: int = 8, folds: int = 5
-) -> tuple[list[dict], PipelineModel]:
-    """Cross-validated AUC of every candidate with ``CrossValidator``; the best is refitted.
-
-    One fit per candidate and fold.  The preprocessor sits inside the
-    estimator, so each fold refits it on its own training rows.  Ties go to
-    the first candidate in listed order.  ``nested_grid_search`` gives the same
-    table from one fit per fold and minimum split.
-    """
-    candidates = candidates or grid_candidates()
-    rf = forest(seed=seed)
-    est = pipeline(rf)
-    maps = [
-        {
-            rf.numTrees: c["num_trees"],
-            rf.maxDepth: c["max_depth"],
-            rf.minInstancesPerNode: min_split_to_min_instances(c["min_samples_split"]),
-        }
-        for c in candidates
-    ]
-    cv = CrossValidator(
-        estimator=est, estimatorParamMaps=maps, evaluator=auc_evaluator(), foldCol=fold_col, numFolds=folds,
-        parallelism=parallelism, seed=seed,
-    )
-    fitted = cv.fit(train)
-    results = [dict(c, mean_cv_auc=float(m)) for c, m in zip(candidates, fitted.avgMetrics)]
-    best = max(range(len(results)), key=lambda i: (results[i]["mean_cv_auc"], -i))
-    for i, r in enumerate(results):
-        r["is_best"] = i == best
-    return results, fitted.bestModel
-
-
-def nested_grid_search(
     train: DataFrame,
-    work_dir: str,
     fold_col: str = "fold",
-    candidates=None,
+    candidates: list[dict] | None = None,
     seed: int = 42,
     folds: int = 5,
     parallelism: int = 8,
-    categories=None,
 ) -> list[dict]:
-    """Mean cross-validated AUC of every candidate, one forest fit per (fold, minimum split).
+    """Mean cross-validated AUC of every candidate, from one fit per candidate and fold.
 
-    Inside each fold the preprocessor is refitted on the fold's training rows,
-    the largest forest at the largest depth is fitted, and every (tree count,
-    depth) candidate is scored from its nested sub-forests (see
-    ``operators.forests``).  Fits run concurrently, ``parallelism`` at a time.
+    Each fold fits the preprocessor on its own training rows.  ``parallelism``
+    forests are fitted at a time.  The best candidate has ``is_best``; ties go
+    to the first one listed.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    candidates = candidates or grid_candidates()
+    aucs = [
+        _fold_aucs(train.where(F.col(fold_col) != k), train.where(F.col(fold_col) == k), candidates, seed, parallelism)
+        for k in range(folds)
+    ]
+    means = [sum(own) / folds for own in zip(*aucs, strict=True)]
+    best = means.index(max(means))
+    return [dict(c, mean_cv_auc=m, is_best=i == best) for i, (c, m) in enumerate(zip(candidates, means, strict=True))]
 
-    from sendwise.operators import explain, forests, metrics
-    from sendwise.operators.preprocess import fit_preprocessor
 
-    candidates = candidates or grid_candidates()
-    counts = sorted({c["num_trees"] for c in candidates})
-    depths = sorted({c["max_depth"] for c in candidates})
-    splits = sorted({c["min_samples_split"] for c in candidates})
-    spark = train.sparkSession
-
-    def one(task):
-        fold, m = task
-        fit_rows = train.filter(F.col(fold_col) != fold)
-        held = train.filter(F.col(fold_col) == fold)
-        state = fit_preprocessor(fit_rows, categories=categories)
-        prep = state.transformer()
-        names = state.output_names()
-        model = forest(
-            num_trees=max(counts), max_depth=max(depths), seed=seed,
-            min_instances_per_node=min_split_to_min_instances(m),
-        ).fit(prep.transform(fit_rows))
-        path = f"{work_dir}/fold{fold}_split{m}"
-        model.write().overwrite().save(path)
-        trees = forests.node_arrays(explain.read_forest_nodes(spark, path))
-        encoded = prep.transform(held).select(
-            "customer_id", LABEL, *[F.col(f"_f_{n}").cast("double").alias(n) for n in names]
-        )
-        scored = forests.nested_forest_scores(encoded, names, trees, counts, depths)
-        grouped = scored.withColumn("model_name", F.concat_ws(":", "num_trees", "max_depth"))
-        return {(fold, m, r["model_name"]): r["roc_auc"] for r in metrics.roc_auc(grouped).collect()}
-
-    tasks = [(f, m) for f in range(folds) for m in splits]
-    aucs: dict = {}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for part in pool.map(one, tasks):
-            aucs.update(part)
-    results = []
-    for c in candidates:
-        tag = f"{c['num_trees']}:{c['max_depth']}"
-        vals = [aucs.get((f, c["min_samples_split"], tag)) for f in range(folds)]
-        vals = [v for v in vals if v is not None]
-        results.append(dict(c, mean_cv_auc=float(sum(vals) / len(vals)) if vals else None))
-    scored = [i for i, r in enumerate(results) if r["mean_cv_auc"] is not None]
-    best = max(scored, key=lambda i: (results[i]["mean_cv_auc"], -i)) if scored else None
-    for i, r in enumerate(results):
-        r["is_best"] = i == best
-    return results
+def candidate_forest(candidate: dict, seed: int = 42) -> RandomForestClassifier:
+    """The forest that a candidate of the grid describes."""
+    return forest(
+        num_trees=candidate["num_trees"],
+        max_depth=candidate["max_depth"],
+        seed=seed,
+        min_instances_per_node=min_split_to_min_instances(candidate["min_samples_split"]),
+    )
+
+
+def _fold_aucs(fit_rows: DataFrame, held: DataFrame, candidates: list[dict], seed: int, parallelism: int) -> list[float]:
+    """AUC on ``held`` of every candidate fitted on ``fit_rows``, which are encoded once."""
+    encode = fit_preprocessor(fit_rows).transformer()
+    parts = math.ceil(fit_rows.count() / FIT_PARTITION_ROWS) or 1
+    fit_rows, held = (encode.transform(d).select(FEATURES_COL, LABEL).repartition(parts).persist() for d in (fit_rows, held))
+    evaluator = auc_evaluator()
+    try:
+        with ThreadPoolExecutor(parallelism) as pool:
+            return list(pool.map(lambda c: evaluator.evaluate(candidate_forest(c, seed).fit(fit_rows).transform(held)), candidates))
+    finally:
+        fit_rows.unpersist()
+        held.unpersist()

@@ -314,65 +314,33 @@ def end_to_end_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score(fitted, test, keep=("customer_id", cs.LABEL)).select("customer_id", "opened", "score")
 
 
-def _grid(spark: SparkSession, tables_dir: str, save: bool = True):
-    sided = _complete_split(spark, tables_dir).persist()
-    train = sided.filter(F.col("side") == "train").drop("side")
+def _tuned(train: DataFrame) -> tuple[list[dict], PipelineModel]:
+    """The results of the grid search on ``train``, and its best forest refitted on all of it."""
     folds = splits.stratified_folds(train.select("customer_id", cs.LABEL)).select("customer_id", "fold")
     with_folds = train.join(folds, "customer_id").persist()
-    out = _out(spark, tables_dir)
-    results = models.nested_grid_search(with_folds, f"{out}/grid_folds")
-    top = next(r for r in results if r["is_best"])
-    best = fit_pair(
-        train,
-        models.forest(
-            num_trees=top["num_trees"],
-            max_depth=top["max_depth"],
-            seed=42,
-            min_instances_per_node=models.min_split_to_min_instances(top["min_samples_split"]),
-        ),
-    )
-    if save:
-        save_pipeline(best, f"{out}/models/tuned_forest")
-        schema = "num_trees int, max_depth int, min_samples_split int, mean_cv_auc double, is_best boolean"
-        rows = [(r["num_trees"], r["max_depth"], r["min_samples_split"], r["mean_cv_auc"], r["is_best"]) for r in results]
-        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{out}/grid_results")
+    results = models.grid_search(with_folds)
     with_folds.unpersist()
-    return results, best, sided
-
-
-def _grid_done(spark: SparkSession, out: str) -> bool:
-    return path_exists(spark, f"{out}/grid_results/_SUCCESS") and path_exists(spark, f"{out}/models/tuned_forest")
+    return results, fit_pair(train, models.candidate_forest(next(r for r in results if r["is_best"])))
 
 
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-validated AUC of 27 forest settings; the best is refitted and saved.
-
-    Each candidate is scored as a nested sub-forest of one forest fitted per
-    fold and minimum split (15 fits instead of 135; see ``operators.forests``),
-    then the best is refitted on its own.  The search runs once per input and
-    library version; later calls, and the model benchmark, read its results.
-    """
-    out = _out(spark, tables_dir)
-    if not _grid_done(spark, out):
-        _grid(spark, tables_dir)
-    return spark.read.parquet(f"{out}/grid_results").select(
-        "num_trees", "max_depth", "min_samples_split", "mean_cv_auc", "is_best"
-    )
+    """Cross-validated AUC of 27 forest settings; the best is refitted on all training rows and saved."""
+    sided = _complete_split(spark, tables_dir).persist()
+    results, best = _tuned(sided.filter(F.col("side") == "train").drop("side"))
+    sided.unpersist()
+    save_pipeline(best, f"{_out(spark, tables_dir)}/models/tuned_forest")
+    schema = "num_trees int, max_depth int, min_samples_split int, mean_cv_auc double, is_best boolean"
+    return spark.createDataFrame(results, schema)
 
 
 def model_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline forest, tuned forest and boosted trees on one split; test AUC of each."""
-    out = _out(spark, tables_dir)
     sided = _complete_split(spark, tables_dir).persist()
     train = sided.filter(F.col("side") == "train").drop("side")
     test = sided.filter(F.col("side") == "test").drop("side")
-    if _grid_done(spark, out):
-        tuned = load_pipeline(spark, f"{out}/models/tuned_forest")
-    else:
-        _, tuned, _ = _grid(spark, tables_dir)
     fitted = {
         "baseline_forest": fit_pair(train, models.forest(**FOREST_PARAMS)),
-        "tuned_forest": tuned,
+        "tuned_forest": _tuned(train)[1],
         "boosted_trees": fit_pair(train, models.boosted_trees(**BOOSTED_PARAMS)),
     }
     n_test = test.count()

@@ -154,19 +154,18 @@ def test_shap_equals_brute_force_on_small_tree(spark, small_dir, scratch_dir):
     assert base == pytest.approx(_expected(by_id, X[0], set()), abs=1e-12)
 
 
-def test_nested_scores_reproduce_full_forest(spark, small_dir, scratch_dir):
-    from pyspark.ml.functions import vector_to_array
-
-    from sendwise.operators import forests
-
+def test_grid_search_fits_every_setting_on_every_fold(spark, small_dir):
     rows = cs.complete_rows(cs.sent_only(tables.campaign_curated(spark, small_dir)))
-    state = fit_preprocessor(rows)
-    enc = state.transformer().transform(rows)
-    model = models.forest(num_trees=6, max_depth=5, seed=3).fit(enc)
-    model.write().overwrite().save(f"{scratch_dir}/f")
-    trees = forests.node_arrays(explain.read_forest_nodes(spark, f"{scratch_dir}/f"))
-    names = state.output_names()
-    pdf = model.transform(enc).select(*[f"_f_{n}" for n in names], vector_to_array("probability")[1].alias("p")).toPandas()
-    got = forests.nested_scores(pdf[[f"_f_{n}" for n in names]].to_numpy(dtype=float), trees, [3, 6], [2, 5])
-    assert np.abs(got[(6, 5)] - pdf["p"].to_numpy()).max() < 1e-12
-    assert got[(3, 2)].shape == (len(pdf),) and ((got[(3, 2)] >= 0) & (got[(3, 2)] <= 1)).all()
+    train = rows.withColumn("fold", F.pmod("customer_id", F.lit(2))).persist()
+    grid = models.grid_candidates(trees=(3, 6), depths=(2, 5), min_splits=(5,))
+    results = models.grid_search(train, candidates=grid, folds=2)
+    assert [{k: r[k] for k in grid[0]} for r in results] == grid
+    top = max(r["mean_cv_auc"] for r in results)
+    assert [r["is_best"] for r in results].index(True) == [r["mean_cv_auc"] for r in results].index(top)
+    assert sum(r["is_best"] for r in results) == 1
+    for setting in (0, 3):
+        aucs = []
+        for fold in (0, 1):
+            model = modeling.fit_pair(train.where(F.col("fold") != fold).repartition(1), models.candidate_forest(grid[setting]))
+            aucs.append(_auc(models.score(model, train.where(F.col("fold") == fold), keep=("customer_id", "opened"))))
+        assert results[setting]["mean_cv_auc"] == pytest.approx(sum(aucs) / 2, abs=0.03)
