@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from sendwise.llm.common import documents
 # Usual short notices, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "MIT": "Released under the MIT License.",
 }
@@ -19,25 +24,58 @@ MIN_DICE = 0.8
 
 
 def bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case and without punctuation."""
+    """All pairs of neighbouring words in order, in lower case and without punctuation."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    return F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0)))
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """Each line of a text that matches a template: ``doc_id, line, license, dice``.
+    """The licences that each text mentions: ``doc_id, license, dice, word, n_words``.
+
+    A notice may stand anywhere: in a long line, or wrapped over several.  Every
+    passage that starts with a bigram of a template is compared with it, at all
+    lengths whose size allows the coefficient.  Where several templates fit, the
+    closest one counts, then the later name.  ``word`` (from 0) and ``n_words``
+    tell where the best match of a licence lies; ties go to the first.
 
-    A template is compared only where the sizes of both bigram sets allow the
-    coefficient.  Null and empty texts have no lines that match.
+    Null and empty texts and texts without a notice have no row.  Rows that
+    share an id count as one document; other columns are ignored.
     """
-    known = F.array(*[F.struct(F.lit(k).alias("license"), bigrams(F.lit(t)).alias("of")) for k, t in templates.items()])
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said")).withColumn("own", bigrams(F.col("said")))
-    near = lines.where(F.size("own") > 0).select("doc_id", "line", "own", F.inline(known))
-    low, high = F.least(F.size("own"), F.size("of")), F.greatest(F.size("own"), F.size("of"))
-    near = near.where(2 * low >= min_dice * (low + high))
-    dice = 2 * F.size(F.array_intersect("own", "of")) / (F.size("own") + F.size("of"))
-    return near.withColumn("dice", dice).where(F.col("dice") >= min_dice).select("doc_id", "line", "license", "dice")
+    sets = docs.sparkSession.range(1).select(F.array(*[F.array_distinct(bigrams(F.lit(t))) for t in templates.values()]).alias("of")).first()
+    known = zip(templates, sets["of"], strict=True)
+    known = [(name, of) for name, of in known if of]
+    longest = max((_sizes(len(of), min_dice)[1] for _, of in known), default=0)
+    starts = sorted({pair for _, of in known for pair in of})
+
+    hits = (
+        docs.select("doc_id", bigrams(F.col("text")).alias("pairs"))
+        .select("doc_id", "pairs", F.posexplode("pairs").alias("word", "pair"))
+        .where(F.col("pair").isin(starts))
+        .select("doc_id", "word", "pair", F.slice("pairs", F.col("word") + 1, longest).alias("next"))
+    )
+    rows = [F.struct(F.lit(name).alias("license"), F.lit(of).alias("of"), *_bounds(len(of), min_dice)) for name, of in known]
+    none = F.from_json(F.lit("[]"), "array<struct<license: string, of: array<string>, low: int, high: int>>")
+    near = hits.select("doc_id", "word", "pair", "next", F.inline(F.array(*rows) if rows else none))
+    near = near.where(
+        F.array_contains("of", F.col("pair")) & (F.size("next") >= F.col("low")) & (F.size(F.array_intersect("next", "of")) >= F.col("low"))
+    )
+    near = near.withColumn("length", F.explode(F.sequence("low", F.least("high", F.size("next")))))
+    own = F.slice("next", 1, F.col("length"))
+    dice = 2 * F.size(F.array_intersect(own, "of")) / (F.size(F.array_distinct(own)) + F.size("of"))
+    near = near.select("doc_id", "word", "license", "length", dice.alias("dice")).where(F.col("dice") >= min_dice)
+    closest = near.groupBy("doc_id", "word").agg(F.max(F.struct("dice", "license", "length")).alias("m"))
+    best = closest.groupBy("doc_id", "m.license").agg(F.min(F.struct(-F.col("m.dice"), "word", "m.length")).alias("b"))
+    return best.select("doc_id", "license", (-F.col("b.col1")).alias("dice"), "b.word", (F.col("b.length") + 1).alias("n_words"))
+
+
+def _sizes(size: int, min_dice: float) -> tuple[int, int]:
+    """Fewest and most bigrams of a passage that can reach ``min_dice`` with a template of ``size`` bigrams."""
+    return math.ceil(size * min_dice / (2 - min_dice) - 1e-9), math.floor(size * (2 - min_dice) / min_dice + 1e-9)
+
+
+def _bounds(size: int, min_dice: float) -> list[Column]:
+    return [F.lit(n).alias(name) for name, n in zip(("low", "high"), _sizes(size, min_dice), strict=True)]
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
