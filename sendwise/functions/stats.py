@@ -28,6 +28,15 @@ def erfc(x: Column) -> Column:
     return F.when(x >= 0, tail).otherwise(F.lit(2.0) - tail)
 
 
+def yates_chi2(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """Yates-corrected chi-square statistic of a two-by-two table; null when a margin is zero."""
+    a, b, c, d = (x.cast("double") for x in (a, b, c, d))
+    n = a + b + c + d
+    margins = (a + b) * (c + d) * (a + c) * (b + d)
+    core = F.greatest(F.abs(a * d - b * c) - n / 2, F.lit(0.0))
+    return F.when(margins > 0, n * core * core / margins)
+
+
 def erfc_py(x: float) -> float:
     """The same approximation in plain Python, for checks against ``math.erfc``."""
     ax = abs(x)

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendwise.functions.keys import keyed_uniform
-from sendwise.functions.stats import erfc
+from sendwise.functions.stats import erfc, yates_chi2
 from sendwise.operators.ranking import global_rank, selected, smallest_k_thresholds
-from sendwise.operators.splits import floor_size, round_half_even_size
+from sendwise.operators.splits import first_k_flag, floor_size, round_half_even_size
 
 FRACTIONS = tuple(round(0.10 + 0.05 * i, 2) for i in range(9))  # 0.10, 0.15, ..., 0.50
 
@@ -240,10 +240,7 @@ def yates_chi_square(arms: DataFrame) -> DataFrame:
     b = (F.col("control_size") - F.col("control_opens")).cast("double")
     c = F.col("model_opens").cast("double")
     d = (F.col("model_size") - F.col("model_opens")).cast("double")
-    n = a + b + c + d
-    denom = (a + b) * (c + d) * (a + c) * (b + d)
-    core = F.greatest(F.abs(a * d - b * c) - n / 2, F.lit(0.0))
-    chi2 = F.when(denom > 0, n * core * core / denom)
+    chi2 = yates_chi2(a, b, c, d)
     p_value = erfc(F.sqrt(chi2 / 2))
     control_share = F.try_divide(a, a + b)
     model_share = F.try_divide(c, c + d)
@@ -262,11 +259,18 @@ def yates_chi_square(arms: DataFrame) -> DataFrame:
     )
 
 
-def chi_square_py(a: int, b: int, c: int, d: int) -> tuple[float, float] | None:
-    """The same test in plain Python, for checking the column version."""
-    n = a + b + c + d
-    denom = (a + b) * (c + d) * (a + c) * (b + d)
-    if denom == 0:
-        return None
-    chi2 = n * max(abs(a * d - b * c) - n / 2, 0) ** 2 / denom
-    return chi2, math.erfc(math.sqrt(chi2 / 2))
+def assign_test_arms(scored: DataFrame, p: float = 0.3, seed: int = 42, key: str = "customer_id") -> DataFrame:
+    """Arms of a live test: ``key, arm, score, send``.
+
+    Exactly floor(n / 2) rows, drawn at random, form the arm 'model', which
+    sends to its top share ``p`` by score.  The others form the arm 'control',
+    which sends to a random share ``p``.  Draws depend only on seed and key.
+    """
+    halves, counts = first_k_flag(scored.select(key, "score"), key, "test-arm", seed, lambda n: {s: k // 2 for s, k in n.items()}, flag="in_model")
+    n = sum(counts.values())
+    ranked = rank_audience(halves.where("in_model"), key)
+    model = ranked.select(key, F.lit("model").alias("arm"), "score", (F.col("rank") <= floor_size(p, n // 2)).alias("send"))
+    control, _ = first_k_flag(
+        halves.where("not in_model"), key, "test-send", seed, lambda n: {s: floor_size(p, k) for s, k in n.items()}, flag="send"
+    )
+    return model.unionByName(control.select(key, F.lit("control").alias("arm"), "score", "send"))

@@ -6,9 +6,12 @@ tables (``campaign_customers.parquet`` and friends) and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sendwise.functions.stats import erfc, erfc_sql, yates_chi2
 from sendwise.operators import metrics, preprocess, splits
 from sendwise.plans import tables
 from sendwise.session import dataset_work_dir, table_path
@@ -127,6 +130,43 @@ def segment_open_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def uplift_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where sending adds most: open rates of contacted and other customers per channel and type, tested for equality."""
+    cols = ("customer_id", *cs.CATEGORICAL_FEATURES, "sent", "opened")
+    cust = cs.normalise_categories(tables.campaign(spark, tables_dir, cols)).where("sent is not null and opened is not null")
+    cust = cust.fillna("unknown", list(cs.CATEGORICAL_FEATURES))
+    sums = cust.groupBy(*cs.CATEGORICAL_FEATURES).agg(
+        F.count_if(F.col("sent") == 1).alias("contacted"),
+        F.count_if((F.col("sent") == 1) & (F.col("opened") == 1)).alias("contacted_opens"),
+        F.count_if(F.col("sent") == 0).alias("not_contacted"),
+        F.count_if((F.col("sent") == 0) & (F.col("opened") == 1)).alias("not_contacted_opens"),
+    )
+    a, c = F.col("contacted_opens"), F.col("not_contacted_opens")
+    return (
+        sums.withColumn("uplift", F.try_divide(a, "contacted") - F.try_divide(c, "not_contacted"))
+        .withColumn("chi2", yates_chi2(a, F.col("contacted") - a, c, F.col("not_contacted") - c))
+        .withColumn("p_value", F.when(F.col("chi2").isNotNull(), erfc(F.sqrt(F.col("chi2") / 2))))
+        .withColumn("significant", F.col("p_value") < 0.05)
+    )
+
+
+def campaign_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every missing or impossible value of the campaign table, one row per customer and column.
+
+    Writes three tables below ``out_dir`` (by default a new folder): ``clean``
+    customers, ``quarantined`` ones with their problems, and ``problem_counts``.
+    """
+    path = table_path(tables_dir, "campaign_customers")
+    cs.require_schema(spark.read.parquet(path).schema)
+    out = out_dir or f"{dataset_work_dir(spark, tables_dir)}/validation/{uuid.uuid4().hex}"
+    checked = cs.with_problems(tables.campaign(spark, tables_dir))
+    checked.where(F.size("problems") == 0).drop("problems").write.parquet(f"{out}/clean")
+    checked.where(F.size("problems") > 0).write.parquet(f"{out}/quarantined")
+    problems = spark.read.parquet(f"{out}/quarantined").select("customer_id", F.inline("problems"))
+    problems.groupBy("column_name", "problem").count().write.parquet(f"{out}/problem_counts")
+    return problems
+
+
 def channel_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open rate of contacted against not-contacted customers per channel, and the difference.
 
@@ -302,3 +342,36 @@ SELECT campaign_channel, contacted, not_contacted, coalesce(os, 0)::DOUBLE / nul
        coalesce(onn, 0)::DOUBLE / nullif(not_contacted, 0) AS not_contacted_open_rate,
        coalesce(os, 0)::DOUBLE / nullif(contacted, 0) - coalesce(onn, 0)::DOUBLE / nullif(not_contacted, 0) AS uplift
 FROM a"""
+
+_SEGMENT_CHI2 = """CASE WHEN n1 > 0 AND n0 > 0 AND o1 + o0 > 0 AND n1 + n0 > o1 + o0 THEN
+  (n1 + n0) * greatest(abs(o1 * (n0 - o0) - (n1 - o1) * o0) - (n1 + n0) / 2, 0) ** 2
+  / (n1 * n0 * (o1 + o0) * (n1 + n0 - o1 - o0)) END"""
+
+UPLIFT_BY_SEGMENT_SQL = f"""{_CUSTOMERS},
+s AS (SELECT coalesce({_NORM.format(c='campaign_channel')}, 'unknown') AS campaign_channel,
+             coalesce({_NORM.format(c='campaign_type')}, 'unknown') AS campaign_type, sent, opened
+      FROM c WHERE sent IS NOT NULL AND opened IS NOT NULL),
+a AS (SELECT campaign_channel, campaign_type,
+             count(*) FILTER (WHERE sent = 1)::DOUBLE AS n1, count(*) FILTER (WHERE sent = 1 AND opened = 1)::DOUBLE AS o1,
+             count(*) FILTER (WHERE sent = 0)::DOUBLE AS n0, count(*) FILTER (WHERE sent = 0 AND opened = 1)::DOUBLE AS o0
+      FROM s GROUP BY ALL),
+t AS (SELECT *, {_SEGMENT_CHI2} AS chi2 FROM a),
+p AS (SELECT *, {erfc_sql('sqrt(chi2 / 2)')} AS p FROM t)
+SELECT campaign_channel, campaign_type, n1::BIGINT AS contacted, o1::BIGINT AS contacted_opens, n0::BIGINT AS not_contacted,
+       o0::BIGINT AS not_contacted_opens, o1 / nullif(n1, 0) - o0 / nullif(n0, 0) AS uplift, chi2,
+       CASE WHEN chi2 IS NOT NULL THEN p END AS p_value, CASE WHEN chi2 IS NOT NULL THEN p < 0.05 END AS significant
+FROM p"""
+
+
+def _problem_sql(column: str) -> str:
+    allowed, value = cs.ALLOWED_VALUES[column], column
+    if isinstance(allowed, list):
+        value = _NORM.format(c=column)
+        fine = f"{value} IN ({', '.join(map(repr, allowed))})"
+    else:
+        fine = f"{column} BETWEEN {allowed[0]} AND {allowed[1]}" if allowed else "true"
+    return f"""SELECT customer_id, '{column}' AS column_name, CASE WHEN {value} IS NULL THEN 'missing' ELSE 'invalid' END AS problem,
+       CAST({column} AS VARCHAR) AS value FROM c WHERE {value} IS NULL OR NOT ({fine})"""
+
+
+CAMPAIGN_VALIDATION_SQL = f"{_CUSTOMERS}\n" + "\nUNION ALL ".join(map(_problem_sql, cs.ALLOWED_VALUES))

@@ -8,6 +8,8 @@ once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,6 +186,13 @@ def audience_targeting(
 
 
 
+def live_test_assignment(spark: SparkSession, tables_dir: str, path: str | None = None, model: str = FOREST) -> DataFrame:
+    """Assign scored customers to the arms of a live test, and write the assignment to ``path`` (by default a new folder)."""
+    path = path or f"{dataset_work_dir(spark, tables_dir)}/live_tests/{uuid.uuid4().hex}"
+    targeting.assign_test_arms(tables.scored_population(spark, tables_dir, model)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def gains_table(spark: SparkSession, tables_dir: str, model: str = FOREST, groups: int = 10) -> DataFrame:
     """Per score decile (1 = best): customers, opens, open rate, cumulative capture and lift.
 
@@ -454,3 +463,11 @@ SCORE_CALIBRATION_SQL = f"""{_LABELLED}
 SELECT model_name, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin, count(*) AS rows, avg(score) AS mean_score,
        avg(opened::DOUBLE) AS open_rate
 FROM rows GROUP BY model_name, CAST(least(floor(score * 10), 9) AS INTEGER)"""
+
+LIVE_TEST_ASSIGNMENT_SQL = f"""{_RANKED},
+u AS (SELECT customer_id, score, row_number() OVER (ORDER BY {_DRAW_U.replace('salt', "'test-arm'")}, customer_id) AS r FROM scored),
+a AS (SELECT customer_id, score, CASE WHEN r <= (SELECT n FROM n) // 2 THEN 'model' ELSE 'control' END AS arm FROM u),
+o AS (SELECT *, count(*) OVER (PARTITION BY arm) AS m,
+             row_number() OVER (PARTITION BY arm ORDER BY CASE WHEN arm = 'model' THEN -score
+                                ELSE {_DRAW_U.replace('salt', "'test-send'")} END, customer_id) AS place FROM a)
+SELECT customer_id, arm, score, place <= floor(0.3::DOUBLE * m) AS send FROM o"""

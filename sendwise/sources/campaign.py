@@ -44,6 +44,19 @@ CAMPAIGN_SCHEMA = T.StructType(
 )
 CAMPAIGN_COLUMNS = tuple(f.name for f in CAMPAIGN_SCHEMA.fields)
 
+# What a usable row may hold: an inclusive range (None: any number) or a list of words.
+ALLOWED_VALUES = {
+    "age": (18, 69),
+    "income": None,
+    "tenure": (1, 119),
+    "last_purchase_days": (1, 364),
+    "avg_order_value": (20, 300),
+    "campaign_channel": ["email", "social", "push"],
+    "campaign_type": ["promotional", "informational", "loyalty"],
+    "sent": (0, 1),
+    "opened": (0, 1),
+}
+
 
 def require_columns(columns, required=REQUIRED_COLUMNS) -> None:
     """Raise ``ValueError`` naming the first required column that is absent."""
@@ -96,16 +109,6 @@ def curate_campaign(df: DataFrame) -> DataFrame:
     return normalise_categories(distinct_customers(df)).select(*CAMPAIGN_COLUMNS)
 
 
-def customers(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct customers as stored (categories untouched)."""
-    return distinct_customers(spark.read.schema(CAMPAIGN_SCHEMA).parquet(path))
-
-
-def curated_customers(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct customers with normalised categories."""
-    return curate_campaign(spark.read.schema(CAMPAIGN_SCHEMA).parquet(path))
-
-
 def ingest_campaign(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Read, validate and curate the raw campaign table; overwrite ``target``.
 
@@ -133,3 +136,22 @@ def complete_rows(df: DataFrame, columns=FEATURES + (LABEL,)) -> DataFrame:
         term = F.col(c).isNotNull()
         cond = term if cond is None else cond & term
     return df.filter(cond)
+
+
+def require_schema(schema: T.StructType) -> None:
+    """Raise ``ValueError`` naming every campaign column that is absent or of another type."""
+    types = {f.name: f.dataType for f in schema.fields}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in CAMPAIGN_SCHEMA.fields if types.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"columns absent or of another type: {', '.join(wrong)}")
+
+
+def with_problems(df: DataFrame) -> DataFrame:
+    """Add ``problems``: column name, 'missing' or 'invalid', and stored value of each value that is not allowed."""
+    found = []
+    for name, allowed in ALLOWED_VALUES.items():
+        value = normalise_category(name) if name in CATEGORICAL_FEATURES else F.col(name)
+        fine = value.isin(allowed) if isinstance(allowed, list) else value.between(*allowed) if allowed else F.lit(True)
+        problem = F.when(value.isNull(), "missing").when(~fine, "invalid")
+        found.append(F.struct(F.lit(name).alias("column_name"), problem.alias("problem"), F.col(name).cast("string").alias("value")))
+    return df.withColumn("problems", F.filter(F.array(*found), lambda p: p["problem"].isNotNull()))
