@@ -8,6 +8,9 @@ step is proportional to the number of distinct scores, not rows.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,17 +91,21 @@ def roc_curve(df: DataFrame, group: str = "model_name", score: str = "score", la
 
 
 def roc_auc_binned(
-    df: DataFrame, group: str = "model_name", score: str = "score", label: str = "opened", bins: int = 20000
+    df: DataFrame, group: str = "model_name", score: str = "score", label: str = "opened", bins: int = 2000
 ) -> DataFrame:
-    """Approximate AUC from a fixed number of equal-width score bins on [0, 1].
+    """Approximate AUC per group from bins that hold about equally many rows.
 
-    A single aggregate reduces any number of rows to at most ``bins`` rows per
-    group; pairs falling in the same bin count one half, so the error is at
-    most the share of positive-negative pairs sharing a bin.
+    The edges are approximate quantiles of each group's scores, wherever these
+    lie.  An edge has a bin of its own, so frequent scores are exact.  Pairs in
+    one bin count one half; the error is at most the largest share of rows
+    between two edges, 1.2 / ``bins``.
     """
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    binned = df.select(group, b.alias("_bin"), label).withColumnRenamed("_bin", "bin")
-    return roc_auc(binned, group, "bin", label)
+    steps = [i / bins for i in range(bins + 1)]
+    found = df.groupBy(group).agg(F.percentile_approx(score, steps, 10 * bins).alias("edges"))
+    edges = {r["edge"] for r in found.select(F.explode("edges").alias("edge")).distinct().collect() if math.isfinite(r["edge"])} or {0.0}
+    splits = {-math.inf, math.inf} | edges | {math.nextafter(e, math.inf) for e in edges}
+    bucket = Bucketizer(splits=sorted(splits), inputCol=score, outputCol="_bin", handleInvalid="keep")
+    return roc_auc(bucket.transform(df.select(group, score, label)), group, "_bin", label)
 
 
 def confusion_matrix(

@@ -208,3 +208,13 @@ def test_engineer_features_switches(spark):
     assert got[1][0] == pytest.approx(-0.707107, abs=1e-6)
     only_z = features.engineer_features(df, card_age_on=False)
     assert only_z.columns == ["tx_id", "user_id", "amount_z_score"]
+
+
+def test_binned_auc_of_close_and_frequent_scores(spark):
+    rows = [("close", 0.5 + i * 1e-9, int(i >= 3000)) for i in range(6000)]
+    rows += [("ties", 0.25 if i % 3 else 7.0 + i, i % 2) for i in range(3000)]
+    scores = spark.createDataFrame(rows, "model_name string, score double, opened int")
+    exact = {r.model_name: r.roc_auc for r in metrics.roc_auc(scores).collect()}
+    binned = {r.model_name: r.roc_auc for r in metrics.roc_auc_binned(scores).collect()}
+    assert exact["close"] == 1 and binned == pytest.approx(exact, abs=0.001)
+    assert metrics.roc_auc_binned(scores.limit(0)).count() == 0
