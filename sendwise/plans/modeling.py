@@ -72,8 +72,7 @@ def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
 def _holdout_and_rest(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     raw = cs.read_campaign(spark, table_path(tables_dir, "campaign_customers"), fmt)
     stored = cs.distinct_customers(raw)
-    split = splits.holdout_split(stored.select("customer_id"))
-    labelled = stored.join(split, "customer_id")
+    labelled = splits.holdout_split(stored)
     holdout = labelled.filter(F.col("side") == "holdout").select(*cs.CAMPAIGN_COLUMNS)
     rest = labelled.filter(F.col("side") == "train").select(*cs.CAMPAIGN_COLUMNS)
     return holdout, rest
