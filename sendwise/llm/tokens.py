@@ -2,7 +2,8 @@
 
 A token file is an Arrow file whose batches hold the columns ``tokens`` and
 ``mask`` as fixed-size lists, so that a memory-mapped reader gets any sequence
-and its mask without a copy.  The column ``documents`` says which part of a
+and its mask without a copy.  Ids take 16 bits where the vocabulary allows it,
+otherwise 32.  The column ``documents`` says which part of a
 sequence belongs to which document.
 """
 
@@ -111,31 +112,37 @@ def word_encoder(path: str) -> Encoder:
     return encode
 
 
-def _file_schema(size: int) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(pa.uint32(), size)), ("mask", pa.list_(pa.uint8(), size)), ("documents", _PIECES)])
+def _id_type(tokenizer: str, end_id: int) -> np.dtype:
+    """The narrowest type that holds every id of a tokenizer and the end id."""
+    return np.min_scalar_type(max(_load(tokenizer)[0].get_vocab_size() - 1, end_id, 256))
+
+
+def _file_schema(size: int, id_type: np.dtype) -> pa.Schema:
+    return pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(id_type), size)), ("mask", pa.list_(pa.uint8(), size)), ("documents", _PIECES)])
 
 
 class _SequenceFile:
     """Writes the ids of one document after the other as sequences of ``size`` ids."""
 
-    def __init__(self, folder: str, size: int):
+    def __init__(self, folder: str, size: int, id_type: np.dtype):
         files, path = fs.FileSystem.from_uri(folder)
         files.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.arrow"
         self.path, self.size, self.total = f"{folder}/{name}", size, 0
         self._sink = files.open_output_stream(f"{path}/{name}", compression=None)
-        self._writer = pa.ipc.new_file(self._sink, _file_schema(size))
+        self._id_type, self._schema = id_type, _file_schema(size, id_type)
+        self._writer = pa.ipc.new_file(self._sink, self._schema)
         self._clear()
 
     def _clear(self) -> None:
-        self._tokens, self._used = np.zeros(_BATCH_ROWS * self.size, np.uint32), 0
+        self._tokens, self._used = np.zeros(_BATCH_ROWS * self.size, self._id_type), 0
         self._pieces = [[] for _ in range(_BATCH_ROWS)]
 
     def _flush(self) -> None:
         rows = -(-self._used // self.size)
         mask = (np.arange(rows * self.size) < self._used).astype(np.uint8)
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.size) for x in (self._tokens[: rows * self.size], mask)]
-        self._writer.write_batch(pa.RecordBatch.from_arrays([*lists, pa.array(self._pieces[:rows], _PIECES)], schema=_file_schema(self.size)))
+        self._writer.write_batch(pa.RecordBatch.from_arrays([*lists, pa.array(self._pieces[:rows], _PIECES)], schema=self._schema))
         self._clear()
 
     def add(self, doc_id: int, ids: np.ndarray) -> None:
@@ -182,7 +189,7 @@ def write_token_files(
             for at in range(0, len(keys), 200):
                 for key, ids in zip(keys[at : at + 200], encode(texts[at : at + 200]), strict=True):
                     if out is None:
-                        out, first = _SequenceFile(folder, size), key
+                        out, first = _SequenceFile(folder, size, _id_type(tokenizer, end_id)), key
                     out.add(key, np.frombuffer(ids + end, "<u4"))
         if out is not None:
             out.close()
