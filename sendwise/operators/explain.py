@@ -1,30 +1,32 @@
 """Explanations of a fitted forest: impurity importances and exact TreeSHAP values.
 
-TreeSHAP here is path-dependent (no background data): for a leaf reached by a
-path with unique split features P, the tree's expected output when only the
-features in S are known is v * prod(o_j for j in S) * prod(z_j for j not in S),
-where o_j is 1 when the row follows the path at every split on feature j and
-z_j is the product of the path's cover ratios at those splits.  The Shapley
-value of a product game has a closed form through the polynomial
-Q(t) = prod_j (z_j + o_j t): feature i gets v * (o_i - z_i) * sum_s w(s) r_s,
-where r = Q / (z_i + o_i t) and w(s) = s! (d - 1 - s)! / d!.
-
-The work is vectorised with NumPy over a batch of rows and all leaves of a
-tree at once, inside ``mapInPandas``; only the tree arrays (bounded by the
-model's size, not the data's) are shipped to the executors.
+TreeSHAP here is path-dependent (no background data).  A leaf is reached when
+every feature on its path lies in one interval.  When only the features in S
+are known, the leaf's expected output is v * prod(o_j for j in S) * prod(z_j
+for j not in S), where o_j is 1 when the row's value lies in the interval and
+z_j is the share of training rows that follow the path at the splits on j.  The
+coefficients of prod_j (z_j + o_j t) sum these products by the size of S, which
+gives each feature's Shapley value without listing the sets.
+
+Rows meet one tree at a time inside ``mapInPandas``.  Rows that satisfy the same
+intervals of a leaf share its values, so these are worked out once.  Only the
+trees (bounded by the model's size, not the data's) go to the executors.
 """
 
 from __future__ import annotations
 
-import glob
 import math
-import os
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Pairs of a row and a leaf that are worked on at a time.
+BLOCK_CELLS = 1 << 18
+
 
 def importances(rf_model, names: list[str], source_of: dict[str, str]) -> list[tuple[str, str, float, int]]:
     """(feature, source_column, importance, rank) sorted largest first, ties by name."""
@@ -33,10 +35,6 @@ def importances(rf_model, names: list[str], source_of: dict[str, str]) -> list[t
     return [(f, source_of[f], imp, i + 1) for i, (f, imp) in enumerate(rows)]
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def read_forest_nodes(spark: SparkSession, forest_path: str) -> pd.DataFrame:
     """Node table of a saved forest (one row per node, with its tree id)."""
     data = f"{forest_path.rstrip('/')}/data"
@@ -52,207 +50,88 @@ def read_forest_nodes(spark: SparkSession, forest_path: str) -> pd.DataFrame:
     return df.toPandas()
 
 
-def forest_stage_path(pipeline_path: str, kind: str = "RandomForest") -> str:
-    """Location of the forest stage inside a saved pipeline directory."""
-    base = _local_path(pipeline_path.rstrip("/"))
-    hits = sorted(glob.glob(os.path.join(base, "stages", f"*{kind}*")))
-    if not hits:
-        raise FileNotFoundError(f"no {kind} stage under {pipeline_path}")
-    return hits[-1]
+def forest_path(model: PipelineModel, pipeline_path: str) -> str:
+    """Where the last stage of a pipeline lies that was saved at ``pipeline_path``."""
+    last = len(model.stages) - 1
+    folder = f"{pipeline_path.rstrip('/')}/stages"
+    return PipelineSharedReadWrite.getStagePath(model.stages[last].uid, last, last + 1, folder)
 
 
 def tree_arrays(nodes: pd.DataFrame, n_trees: int) -> tuple[list[dict], float]:
-    """Per tree, padded leaf-path arrays; and the forest's base value.
+    """Per tree, its leaves as padded arrays; and the forest's base value.
 
-    For leaf l and path position k: feature F, threshold T, direction D
-    (1 = left, value <= threshold) and unique-feature slot M.  Per unique slot m:
-    feature U and cover ratio product Z.  V is the leaf's class-1 share divided
-    by the number of trees, so sums over trees give the forest probability.
+    For each leaf and each feature on its path: the ``feature``, its interval
+    ``low < value <= high`` and the ``share`` of training rows that follow the
+    path at its splits.  ``value`` is the leaf's class-1 share divided by the
+    number of trees, so sums over trees give the forest's probability.  Padding
+    has feature -1, an endless interval and share 1, and so no effect.
     """
-    trees = []
-    base = 0.0
-    for _, t in nodes.groupby("tree"):
-        by_id = {int(r.id): r for r in t.itertuples(index=False)}
+    trees, base = [], 0.0
+    for _, tree in nodes.groupby("tree"):
+        by_id = {int(r.id): r for r in tree.itertuples(index=False)}
         cover = {i: float(np.sum(r.stats)) for i, r in by_id.items()}
-        leaves = []
-        stack = [(0, [])]
+        leaves, stack = [], [(0, {})]
         while stack:
-            nid, path = stack.pop()
-            r = by_id[nid]
-            if r.left < 0:
-                stats = np.asarray(r.stats, dtype=float)
-                total = stats.sum()
-                share = stats[1] / total if total > 0 and len(stats) > 1 else 0.0
-                leaves.append((share / n_trees, path))
+            at, path = stack.pop()
+            node = by_id[at]
+            if node.left < 0:
+                leaves.append((node.stats[1] / cover[at] / n_trees if cover[at] > 0 and len(node.stats) > 1 else 0.0, path))
                 continue
-            thr = float(r.thr[0])
-            for child, go_left in ((int(r.left), 1), (int(r.right), 0)):
-                ratio = cover[child] / cover[nid] if cover[nid] > 0 else 0.0
-                stack.append((child, path + [(int(r.feature), thr, go_left, ratio)]))
-        depth = max(1, max(len(p) for _, p in leaves))
-        n_leaf = len(leaves)
-        F = np.zeros((n_leaf, depth), dtype=np.int64)
-        Tt = np.full((n_leaf, depth), np.inf)
-        D = np.ones((n_leaf, depth), dtype=np.int8)
-        M = np.zeros((n_leaf, depth), dtype=np.int64)
-        valid = np.zeros((n_leaf, depth), dtype=bool)
-        U = np.full((n_leaf, depth), -1, dtype=np.int64)
-        Z = np.ones((n_leaf, depth))
-        V = np.zeros(n_leaf)
-        for li, (v, path) in enumerate(leaves):
-            V[li] = v
-            slots: dict[int, int] = {}
-            for k, (f, thr, go_left, ratio) in enumerate(path):
-                m = slots.setdefault(f, len(slots))
-                F[li, k], Tt[li, k], D[li, k], M[li, k], valid[li, k] = f, thr, go_left, m, True
-                U[li, m] = f
-                Z[li, m] *= ratio
-            base += v * float(np.prod(Z[li, : len(slots)]))
-        trees.append({"F": F, "T": Tt, "D": D, "M": M, "valid": valid, "U": U, "Z": Z, "V": V, "d": depth})
+            feature, split = int(node.feature), float(node.thr[0])
+            low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+            for child, interval in ((int(node.left), (low, min(high, split))), (int(node.right), (max(low, split), high))):
+                followed = cover[child] / cover[at] if cover[at] > 0 else 0.0
+                stack.append((child, path | {feature: (*interval, share * followed)}))
+        shape = len(leaves), max(1, *(len(path) for _, path in leaves))
+        arrays = {
+            "feature": np.full(shape, -1), "low": np.full(shape, -np.inf), "high": np.full(shape, np.inf),
+            "share": np.ones(shape), "value": np.array([value for value, _ in leaves]),
+        }
+        for i, (_, path) in enumerate(leaves):
+            for k, (feature, (low, high, share)) in enumerate(path.items()):
+                arrays["feature"][i, k], arrays["low"][i, k], arrays["high"][i, k], arrays["share"][i, k] = feature, low, high, share
+        base += float(arrays["value"] @ arrays["share"].prod(axis=1))
+        trees.append(arrays)
     return trees, base
 
 
-def shap_batch(X: np.ndarray, trees: list[dict], n_features: int) -> np.ndarray:
-    """Contributions (rows x features) of a batch of rows; pure NumPy."""
-    R = X.shape[0]
-    phi = np.zeros((R, n_features))
-    for tr in trees:
-        F, Tt, D, M, valid, U, Z, V, d = (tr[k] for k in ("F", "T", "D", "M", "valid", "U", "Z", "V", "d"))
-        L = V.shape[0]
-        xs = X[:, F]  # R x L x d
-        go = np.where(D[None, :, :] == 1, xs <= Tt[None, :, :], xs > Tt[None, :, :])
-        go = np.where(valid[None, :, :], go, True).astype(float)
-        O = np.ones((R, L, d))
-        ar = np.arange(L)
-        for k in range(d):
-            O[:, ar, M[:, k]] *= go[:, :, k]
-        Q = np.zeros((R, L, d + 1))
-        Q[:, :, 0] = 1.0
-        for m in range(d):
-            z = Z[None, :, m]
-            o = O[:, :, m]
-            shifted = np.zeros_like(Q)
-            shifted[:, :, 1:] = Q[:, :, :-1]
-            Q = Q * z[:, :, None] + shifted * o[:, :, None]
-        w = np.array([math.factorial(s) * math.factorial(d - 1 - s) / math.factorial(d) for s in range(d)])
-        for m in range(d):
-            real = U[:, m] >= 0
-            if not real.any():
-                continue
-            z = np.broadcast_to(Z[None, :, m], (R, L))
-            o = O[:, :, m]
-            r_hot = np.zeros((R, L, d))
-            r_hot[:, :, d - 1] = Q[:, :, d]
-            for s in range(d - 1, 0, -1):
-                r_hot[:, :, s - 1] = Q[:, :, s] - z * r_hot[:, :, s]
-            r_cold = Q[:, :, :d] / np.where(z > 0, z, 1.0)[:, :, None]
-            r = np.where((o > 0.5)[:, :, None], r_hot, r_cold)
-            contrib = V[None, :] * (o - z) * (r @ w)
-            contrib = np.where(real[None, :], contrib, 0.0)
-            onehot = np.zeros((L, n_features))
-            onehot[ar[real], U[real, m]] = 1.0
-            phi += contrib @ onehot
-    return phi
-
-
-MAX_TABLE_DEPTH = 8
-
-
-def stack_trees(trees: list[dict]) -> dict:
-    """All trees' leaves in one padded set of arrays (leaves of every tree side by side)."""
-    depth = max(t["d"] for t in trees)
-
-    def pad(a, fill, width=depth):
-        out = np.full((a.shape[0], width), fill, dtype=a.dtype)
-        out[:, : a.shape[1]] = a
-        return out
-
-    return {
-        "F": np.concatenate([pad(t["F"], 0) for t in trees]),
-        "T": np.concatenate([pad(t["T"], np.inf) for t in trees]),
-        "D": np.concatenate([pad(t["D"], 1) for t in trees]),
-        "M": np.concatenate([pad(t["M"], 0) for t in trees]),
-        "valid": np.concatenate([pad(t["valid"], False) for t in trees]),
-        "U": np.concatenate([pad(t["U"], -1) for t in trees]),
-        "Z": np.concatenate([pad(t["Z"], 1.0) for t in trees]),
-        "V": np.concatenate([t["V"] for t in trees]),
-        "d": depth,
-    }
-
-
-def pattern_tables(stacked: dict) -> np.ndarray:
-    """Contribution of every (leaf, hot/cold pattern, slot), times the leaf value.
-
-    With H the hot slots of a pattern (the row follows the path on them), C the
-    cold ones, and G(H) = sum_s w(s) e_{|H|-s}(z_H): a cold slot gets
-    -v * prod(z_C) * G(H) and a hot slot i gets v * (1 - z_i) * prod(z_C) * G(H - i).
-    Padding slots (z = 1, always hot, no feature) are null players and get 0.
-    """
-    Z, U, V, d = stacked["Z"], stacked["U"], stacked["V"], stacked["d"]
-    L = V.shape[0]
-    n_pat = 1 << d
-    bits = ((np.arange(n_pat)[:, None] >> np.arange(d)[None, :]) & 1).astype(float)  # P x d
-    real = (U >= 0).astype(float)  # L x d
-    n_real = real.sum(axis=1).astype(int)  # players per leaf
-    hot = bits[None, :, :] * real[:, None, :] + (1 - real[:, None, :])  # pads always hot
-    z = Z[:, None, :]
-    a_cold = np.prod(np.where(hot > 0, 1.0, z), axis=2)  # L x P
-    poly = np.zeros((L, n_pat, d + 1))
-    poly[:, :, 0] = 1.0
-    for j in range(d):
-        shifted = np.zeros_like(poly)
-        shifted[:, :, 1:] = poly[:, :, :-1]
-        on = (hot[:, :, j] * real[:, None, j])[:, :, None]
-        poly = on * (poly * z[:, :, j : j + 1] + shifted) + (1 - on) * poly
-    # weights w(s) = s! (m - 1 - s)! / m! for a leaf with m players
-    w = np.zeros((L, d + 1))
-    for m in range(1, d + 1):
-        ws = np.array([math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m) for k in range(m)])
-        w[n_real == m, :m] = ws
-    g_all = np.einsum("lpk,lk->lp", poly, w)
-    table = np.zeros((L, n_pat, d))
-    for i in range(d):
-        zi = z[:, :, i]
-        rem = np.zeros((L, n_pat, d + 1))
-        rem[:, :, d - 1] = poly[:, :, d]
-        for k in range(d - 1, 0, -1):
-            rem[:, :, k - 1] = poly[:, :, k] - zi * rem[:, :, k]
-        g_minus = np.einsum("lpk,lk->lp", rem[:, :, :d], w[:, :d])
-        is_hot = hot[:, :, i] > 0
-        hot_val = (1 - zi) * a_cold * g_minus
-        cold_val = -a_cold * g_all
-        table[:, :, i] = np.where(is_hot, hot_val, cold_val) * V[:, None] * real[:, None, i]
-    return table
-
-
-def slot_features(stacked: dict, n_features: int) -> np.ndarray:
-    """(leaf x slot) -> feature indicator matrix used to add contributions up per feature."""
-    U, d = stacked["U"], stacked["d"]
-    L = U.shape[0]
-    onehot = np.zeros((L * d, n_features))
-    flat_u = U.reshape(-1)
-    keep = flat_u >= 0
-    onehot[np.arange(L * d)[keep], flat_u[keep]] = 1.0
-    return onehot
-
-
-def shap_tabled(
-    X: np.ndarray, stacked: dict, table: np.ndarray, n_features: int, onehot: np.ndarray | None = None
-) -> np.ndarray:
-    """Contributions (rows x features) by pattern lookup, for all trees at once."""
-    F, Tt, D, M, valid, d = (stacked[k] for k in ("F", "T", "D", "M", "valid", "d"))
-    R, L = X.shape[0], F.shape[0]
-    xs = X[:, F]
-    go = np.where(D[None] == 1, xs <= Tt[None], xs > Tt[None]) | ~valid[None]
-    slot_hot = np.ones((R, L, d), dtype=bool)
-    ar = np.arange(L)
-    for k in range(d):
-        slot_hot[:, ar, M[:, k]] &= go[:, :, k]
-    pattern = (slot_hot.astype(np.int64) << np.arange(d)[None, None, :]).sum(axis=2)  # R x L
-    contrib = table[ar[None, :], pattern]  # R x L x d
-    if onehot is None:
-        onehot = slot_features(stacked, n_features)
-    return contrib.reshape(R, L * d) @ onehot
+def leaf_contributions(inside: np.ndarray, share: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Shapley value of every feature on a leaf's path, for pairs of a leaf and the intervals that a row satisfies."""
+    n, k = share.shape
+    weights = np.array([math.factorial(s) * math.factorial(k - 1 - s) / math.factorial(k) for s in range(k)])
+    out = np.empty((n, k))
+    for i in range(k):
+        sums = np.zeros((n, k))
+        sums[:, 0] = 1.0
+        for j in range(k):
+            if j != i:
+                larger = sums[:, :-1] * inside[:, j, None]
+                sums *= share[:, j, None]
+                sums[:, 1:] += larger
+        out[:, i] = value * (inside[:, i] - share[:, i]) * (sums @ weights)
+    return out
+
+
+def shap_values(rows: np.ndarray, trees: list[dict], n_features: int) -> np.ndarray:
+    """Contributions (rows x features), tree by tree and in blocks of bounded size."""
+    out = np.zeros((len(rows), n_features))
+    for tree in trees:
+        n_leaves, k = tree["feature"].shape
+        leaves, bits = np.arange(n_leaves), np.arange(k)
+        step = max(1, BLOCK_CELLS // n_leaves)
+        for start in range(0, len(rows), step):
+            block = rows[start : start + step]
+            code = np.broadcast_to(leaves << k, (len(block), n_leaves)).copy()
+            for j in range(k):
+                x = block[:, tree["feature"][:, j]]
+                code |= ((x > tree["low"][:, j]) & (x <= tree["high"][:, j])).astype(np.int64) << j
+            found, distinct = pd.factorize(code.ravel())
+            leaf, inside = distinct >> k, (distinct[:, None] >> bits & 1).astype(float)
+            each = leaf_contributions(inside, tree["share"][leaf], tree["value"][leaf])
+            by_feature = np.zeros((len(distinct), n_features + 1))
+            by_feature[np.arange(len(distinct))[:, None], tree["feature"][leaf]] = each
+            out[start : start + step] += by_feature[found, :n_features].reshape(len(block), n_leaves, n_features).sum(axis=1)
+    return out
 
 
 SHAP_SCHEMA = T.StructType(
@@ -266,46 +145,25 @@ SHAP_SCHEMA = T.StructType(
 )
 
 
-def shapley_contributions(
-    encoded: DataFrame, names: list[str], trees: list[dict], base: float, key: str = "customer_id", batch: int = 512
-) -> DataFrame:
+def shapley_contributions(encoded: DataFrame, names: list[str], trees: list[dict], base: float, key: str = "customer_id") -> DataFrame:
     """Long table (key, feature, value, contribution, base_value) for every row of ``encoded``.
 
     ``encoded`` holds the key and the encoded features named in ``names``.
-    For forests up to ``MAX_TABLE_DEPTH`` deep, per-leaf pattern tables are
-    precomputed once on the driver (their size follows the model, not the
-    data); deeper forests use the polynomial form row batch by row batch.
-    The arrays travel inside the function's closure, once per task.
     """
     names = list(names)
-    n_features = len(names)
-    stacked = stack_trees(trees)
-    table = pattern_tables(stacked) if stacked["d"] <= MAX_TABLE_DEPTH else None
-    onehot = slot_features(stacked, n_features) if table is not None else None
-
-    def contributions(xb):
-        if table is not None:
-            return shap_tabled(xb, stacked, table, n_features, onehot)
-        return shap_batch(xb, trees, n_features)
 
     def explain(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = pdf[names].to_numpy(dtype=float)
-            for start in range(0, len(pdf), batch):
-                xb = X[start : start + batch]
-                phi = contributions(xb)
-                ids = pdf[key].to_numpy()[start : start + batch]
-                yield pd.DataFrame(
-                    {
-                        "customer_id": np.repeat(ids, n_features),
-                        "feature": np.tile(np.array(names, dtype=object), len(ids)),
-                        "value": xb.reshape(-1),
-                        "contribution": phi.reshape(-1),
-                        "base_value": np.full(len(ids) * n_features, base),
-                    }
-                )
+        for rows in batches:
+            values = rows[names].to_numpy(dtype=float)
+            yield pd.DataFrame(
+                {
+                    "customer_id": np.repeat(rows[key].to_numpy(), len(names)),
+                    "feature": np.tile(np.array(names, dtype=object), len(rows)),
+                    "value": values.reshape(-1),
+                    "contribution": shap_values(values, trees, len(names)).reshape(-1),
+                    "base_value": np.full(values.size, base),
+                }
+            )
 
     _ship_by_value()
     return encoded.select(key, *names).mapInPandas(explain, SHAP_SCHEMA)

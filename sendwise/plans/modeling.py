@@ -191,8 +191,7 @@ def shapley_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact TreeSHAP contributions of the trained forest for every scored customer."""
     out = trained_models(spark, tables_dir)
     model, names = _forest_and_state(spark, out)
-    forest_path = explain.forest_stage_path(f"{out}/models/random_forest")
-    nodes = explain.read_forest_nodes(spark, forest_path)
+    nodes = explain.read_forest_nodes(spark, explain.forest_path(model, f"{out}/models/random_forest"))
     n_trees = model.stages[-1].getNumTrees
     trees, base = explain.tree_arrays(nodes, n_trees)
     cust = cs.complete_rows(tables.campaign_curated(spark, tables_dir), cs.NUMERIC_FEATURES)

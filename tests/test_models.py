@@ -122,11 +122,12 @@ def _expected(nodes_by_id, x, known, nid=0):
     return (cl * _expected(nodes_by_id, x, known, int(r.left)) + cr * _expected(nodes_by_id, x, known, int(r.right))) / (cl + cr)
 
 
-def test_shap_equals_brute_force_on_small_tree(spark, small_dir, scratch_dir):
+@pytest.mark.parametrize("depth", [4, 14])
+def test_shap_equals_brute_force(spark, small_dir, scratch_dir, depth):
     rows = cs.complete_rows(cs.sent_only(tables.campaign_curated(spark, small_dir)))
     state = fit_preprocessor(rows)
     enc = state.transformer().transform(rows)
-    rf = RandomForestClassifier(labelCol="opened", numTrees=1, maxDepth=4, seed=7, featureSubsetStrategy="all",
+    rf = RandomForestClassifier(labelCol="opened", numTrees=1, maxDepth=depth, seed=7, featureSubsetStrategy="all",
                                 subsamplingRate=1.0, bootstrap=False)
     model = rf.fit(enc)
     model.write().overwrite().save(f"{scratch_dir}/tree")
@@ -134,10 +135,7 @@ def test_shap_equals_brute_force_on_small_tree(spark, small_dir, scratch_dir):
     trees, base = explain.tree_arrays(nodes, 1)
     names = [c[len("_f_"):] for c in state.transformer().stages[-1].getInputCols()]
     X = np.array([[float(r[f"_f_{n}"]) for n in names] for r in enc.limit(5).collect()])
-    phi = explain.shap_batch(X, trees, len(names))
-    stacked = explain.stack_trees(trees)
-    tabled = explain.shap_tabled(X, stacked, explain.pattern_tables(stacked), len(names))
-    assert np.abs(tabled - phi).max() < 1e-12
+    phi = explain.shap_values(X, trees, len(names))
     by_id = {int(r.id): r for r in nodes.itertuples(index=False)}
     d = len(names)
     for i, x in enumerate(X):
