@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.sendwise.work.dir"
 # Raise this when a stream's or log's stored layout changes, so that it starts anew.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -108,3 +108,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose writing has finished."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getParent().getName() for found in fs.globStatus(done) or []]

@@ -1,61 +1,56 @@
 """Current score per (customer, model), maintained by merging streamed score rows.
 
-The current-scores table is partitioned by a hash bucket of the key.  Each
-micro-batch reduces its rows to the latest per key, reads only the buckets it
-touches, keeps the later of stored and incoming row per key, cuts the lineage
-with a reliable checkpoint, and replaces those buckets.  An older row never
-overwrites a newer one, and replaying a batch changes nothing, so the result
-does not depend on batch boundaries or restarts.
+Each micro-batch is reduced to the latest row per key and written under its
+batch id.  Every few batches all rows so far are merged into a new table.  The
+current scores are the newest complete table merged with the batches after it.
+Nothing that is read is ever overwritten, so a stop at any point loses no score,
+and a replayed batch replaces itself.  An older row never wins over a newer one,
+so the result does not depend on batch boundaries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sendwise.session import complete_folders
 from sendwise.sources.scores import SCORE_SCHEMA, latest_scores
-from sendwise.streaming.common import distinct_values, existing, file_stream, partition_filter, run_until_caught_up
-
-BUCKET = "key_bucket"
-COLUMNS = ("customer_id", "model_name", "score", "scored_at")
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("customer_id", "model_name"), F.lit(buckets)).cast("int")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = 64) -> None:
-    """Merge one batch of score rows into the bucketed current-scores table."""
-    incoming = latest_scores(batch).withColumn(BUCKET, _bucket(buckets)).persist()
-    touched = distinct_values(incoming, BUCKET)
-    if not touched:
-        incoming.unpersist()
-        return
-    merged = incoming
-    if existing(spark, target):
-        stored = spark.read.parquet(target).filter(partition_filter(BUCKET, touched)).select(*COLUMNS, BUCKET)
-        merged = latest_scores(stored.unionByName(incoming).drop(BUCKET)).withColumn(BUCKET, _bucket(buckets))
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.select(*COLUMNS, BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
+from sendwise.streaming.common import file_stream, run_until_caught_up
+
+MERGE_EVERY = 16
+
+
+def current_scores(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
+    """The current scores stored below ``target``, after batch ``upto`` or after all."""
+    merged, batches = (
+        {int(name): f"{target}/{kind}/{name}" for name in complete_folders(spark, f"{target}/{kind}")} for kind in ("merged", "batches")
     )
-    incoming.unpersist()
+    start = max((n for n in merged if upto is None or n < upto), default=-1)
+    paths = [path for n, path in sorted(batches.items()) if n > start and (upto is None or n <= upto)]
+    paths += [merged[start]] if start in merged else []
+    if not paths:
+        return spark.createDataFrame([], SCORE_SCHEMA)
+    return latest_scores(spark.read.schema(SCORE_SCHEMA).parquet(*paths))
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int, merge_every: int = MERGE_EVERY) -> None:
+    """Store one batch of score rows; batch ids count up from 0."""
+    latest_scores(batch).write.mode("overwrite").parquet(f"{target}/batches/{batch_id}")
+    if (batch_id + 1) % merge_every == 0:
+        current_scores(spark, target, batch_id).write.mode("overwrite").parquet(f"{target}/merged/{batch_id}")
 
 
 def upsert_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> DataFrame:
-    """Run the merge stream until caught up; return the current-scores table."""
-    stream = file_stream(spark, source, SCORE_SCHEMA, max_files_per_trigger)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, target)
+    """Run the merge stream until caught up; return the current scores.
 
-    run_until_caught_up(stream, process, checkpoint)
-    if not existing(spark, target):
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    return spark.read.parquet(target).select(*COLUMNS)
+    ``target`` and ``checkpoint`` belong together: a new checkpoint needs a new target.
+    """
+    stream = file_stream(spark, source, SCORE_SCHEMA, max_files_per_trigger)
+    run_until_caught_up(stream, lambda batch, batch_id: merge_batch(spark, batch, target, batch_id, merge_every), checkpoint)
+    return current_scores(spark, target)

@@ -103,11 +103,24 @@ def test_current_scores_upsert_equals_latest(spark, small_dir, scratch_dir):
     src = f"{scratch_dir}/src"
     paths = _split_into_files(spark, raw, "scored_at", f"{scratch_dir}/prep", 3)
     _publish(paths, src)
-    got = score_stream.upsert_stream(spark, src, f"{scratch_dir}/t", f"{scratch_dir}/ck", max_files_per_trigger=1)
+    target = f"{scratch_dir}/t"
+    got = score_stream.upsert_stream(spark, src, target, f"{scratch_dir}/ck", max_files_per_trigger=1, merge_every=2)
     want = sc.latest_scores(raw)
     _same(got, want)
-    score_stream.merge_batch(spark, raw, f"{scratch_dir}/t")
-    _same(spark.read.parquet(f"{scratch_dir}/t").select(*score_stream.COLUMNS), want)
+    score_stream.merge_batch(spark, raw, target, 3, merge_every=2)
+    _same(score_stream.current_scores(spark, target), want)
+
+
+def test_interrupted_merge_loses_no_score(spark, small_dir, scratch_dir):
+    raw, target = tables.scores_raw(spark, small_dir), f"{scratch_dir}/t"
+    first, second = raw.where("customer_id % 2 = 0"), raw.where("customer_id % 2 = 1")
+    score_stream.merge_batch(spark, first, target, 0, merge_every=1)
+    score_stream.merge_batch(spark, second, target, 1, merge_every=1)
+    for unfinished in ("batches/1", "merged/1"):
+        os.rename(f"{target}/{unfinished}/_SUCCESS", f"{target}/{unfinished}/_unfinished")
+    _same(score_stream.current_scores(spark, target), sc.latest_scores(first))
+    score_stream.merge_batch(spark, second, target, 1, merge_every=1)
+    _same(score_stream.current_scores(spark, target), sc.latest_scores(raw))
 
 
 def _payloads(spark):
