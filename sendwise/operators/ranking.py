@@ -11,8 +11,8 @@ here keep the work spread out:
 * ``grouped_running_totals`` does the same for per-group running sums, for
   tables whose groups are few (for example one group per model).
 * ``smallest_k_thresholds`` finds, per stratum, the k-th smallest row of a
-  uniform key by counting rows per bucket of ``u`` and narrowing to the one
-  bucket that holds the cut-off; only that bucket is ever sorted.  A selection
+  uniform key by counting rows per bucket of ``u``; only the bucket that holds
+  the cut-off is ever sorted.  A selection
   is then a plain comparison with the threshold, evaluated where the data is.
 """
 
@@ -119,7 +119,6 @@ def smallest_k_thresholds(
     key: str,
     quotas: dict[Hashable, int] | Callable[[dict[Hashable, int]], dict[Hashable, int]],
     buckets: int = 4096,
-    exact_limit: int = 1_000_000,
 ) -> tuple[dict[Hashable, Threshold], dict[Hashable, int]]:
     """Per stratum ``_s``, the threshold (u, key) of the k-th smallest row by (``_u``, key).
 
@@ -128,97 +127,35 @@ def smallest_k_thresholds(
     of the per-stratum row counts (counted in the first pass, so a quota that
     depends on n costs no extra job).  Returns (thresholds, counts).
 
-    Each pass counts rows per (stratum, bucket) of u inside the interval that
-    still holds the cut-off; map-side combining keeps the shuffle at one row
-    per bucket and partition.  When the cut-off bucket is small enough, only
-    its rows are ordered to find the exact threshold row.
+    The first pass counts rows per (stratum, bucket of u); map-side combining
+    keeps the shuffle at one row per bucket and partition.  The second orders
+    only the bucket with the cut-off, which holds about one row in ``buckets``.
     """
-    state: dict[Hashable, dict] = {}
-    counts_by_s: dict[Hashable, int] = {}
-    level_scale = float(buckets)
-    first = (
-        base.groupBy("_s", F.floor(F.col("_u") * level_scale).alias("_b")).count().collect()
-    )
-    per_s: dict[Hashable, dict[int, int]] = {}
-    for r in first:
-        per_s.setdefault(r["_s"], {})[int(r["_b"])] = r["count"]
-    counts_by_s = {s: sum(d.values()) for s, d in per_s.items()}
-    wanted = quotas(counts_by_s) if callable(quotas) else dict(quotas)
-
+    bucket = F.floor(F.col("_u") * F.lit(float(buckets)))
+    sizes: dict[Hashable, dict[int, int]] = {}
+    for r in base.groupBy("_s", bucket.alias("_b")).count().collect():
+        sizes.setdefault(r["_s"], {})[r["_b"]] = r["count"]
+    counts = {s: sum(by_bucket.values()) for s, by_bucket in sizes.items()}
     thresholds: dict[Hashable, Threshold] = {}
-    open_strata: dict[Hashable, dict] = {}
-    for s, k in wanted.items():
-        n_s = counts_by_s.get(s, 0)
-        if k <= 0 or n_s == 0:
+    cuts = []
+    for s, k in (quotas(counts) if callable(quotas) else quotas).items():
+        if k <= 0 or s not in counts:
             thresholds[s] = None
-        elif k >= n_s:
+        elif k >= counts[s]:
             thresholds[s] = "all"
         else:
-            open_strata[s] = {"need": k, "hist": per_s[s], "prefix": []}
-
-    scale = level_scale
-    while open_strata:
-        resolved_here = {}
-        refine = {}
-        for s, st in open_strata.items():
-            need = st["need"]
-            acc = 0
-            for b in sorted(st["hist"]):
-                c = st["hist"][b]
-                if acc + c >= need:
-                    st["prefix"] = st["prefix"] + [b]
-                    st["need"] = need - acc
-                    if c <= exact_limit or scale >= 2.0**52:
-                        resolved_here[s] = st
-                    else:
-                        refine[s] = st
+            for b in sorted(sizes[s]):
+                if k <= sizes[s][b]:
                     break
-                acc += c
-        if resolved_here:
-            thresholds.update(_exact_in_bucket(base, key, resolved_here, level_scale))
-        if not refine:
-            break
-        scale *= level_scale
-        cond = None
-        for s, st in refine.items():
-            term = (F.col("_s") == F.lit(s)) & _bucket_match(st["prefix"], level_scale)
-            cond = term if cond is None else cond | term
-        nxt = base.filter(cond).groupBy("_s", F.floor(F.col("_u") * scale).alias("_b")).count().collect()
-        for st in refine.values():
-            st["hist"] = {}
-        for r in nxt:
-            refine[r["_s"]]["hist"][int(r["_b"]) % int(level_scale)] = r["count"]
-        open_strata = refine
-    return thresholds, counts_by_s
-
-
-def _bucket_match(prefix: list[int], level_scale: float) -> Column:
-    """Rows whose u falls in the nested bucket path ``prefix``."""
-    scale = 1.0
-    value = 0
-    for b in prefix:
-        scale *= level_scale
-        value = value * int(level_scale) + b
-    return F.floor(F.col("_u") * F.lit(scale)) == F.lit(value)
-
-
-def _exact_in_bucket(base: DataFrame, key: str, strata: dict[Hashable, dict], level_scale: float) -> dict:
-    cond = None
-    needs = {}
-    for s, st in strata.items():
-        term = (F.col("_s") == F.lit(s)) & _bucket_match(st["prefix"], level_scale)
-        cond = term if cond is None else cond | term
-        needs[s] = st["need"]
-    need_col = F.create_map(*[x for s, n in needs.items() for x in (F.lit(s), F.lit(n))])
-    w = Window.partitionBy("_s").orderBy("_u", key)
-    picked = (
-        base.filter(cond)
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == F.element_at(need_col, F.col("_s")))
-        .select("_s", "_u", key)
-        .collect()
-    )
-    return {r["_s"]: (r["_u"], r[key]) for r in picked}
+                k -= sizes[s][b]
+            cuts.append((s, b, k))
+    if cuts:
+        place = F.row_number().over(Window.partitionBy("_s").orderBy("_u", key))
+        wanted = [F.struct(F.lit(s), F.lit(b).cast("bigint")) for s, b, _ in cuts]
+        k_of = F.create_map(*[F.lit(x) for s, _, k in cuts for x in (s, k)])
+        last = base.where(F.struct("_s", bucket).isin(wanted)).withColumn("_place", place).where(F.col("_place") == k_of[F.col("_s")])
+        thresholds |= {r["_s"]: (r["_u"], r[key]) for r in last.select("_s", "_u", key).collect()}
+    return thresholds, counts
 
 
 def selected(u: Column, key: Column, stratum: Column, thresholds: dict[Hashable, Threshold]) -> Column:

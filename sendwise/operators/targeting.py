@@ -152,33 +152,22 @@ def backtest_periods(
     keyed uniform; a model period selects the top floor(p*n) and is the same
     in every run, so it is computed once.
     """
-    spark = ranked.sparkSession
     rand_size = round_half_even_size(p, n)
     model_size = floor_size(p, n)
     draws = {r * periods + t: f"backtest:{r}:{t}" for r in range(runs) for t in range(random_periods)}
-    thresholds, base = random_selection(ranked.select(key, label), draws, rand_size, key, seed)
-    labelled = ranked.select(key, F.coalesce(F.col(label), F.lit(0)).alias("_y"))
-    arr = F.array(*[F.struct(F.lit(d).alias("_s"), keyed_uniform(key, F.lit(draws[d]), seed).alias("_u")) for d in draws])
-    long = labelled.select(key, "_y", F.explode(arr).alias("_d")).select("_d._s", "_d._u", key, "_y")
-    hit = selected(F.col("_u"), F.col(key), F.col("_s"), thresholds)
-    random_opens = (
-        long.filter(hit).groupBy("_s").agg(F.sum("_y").alias("opens"), F.count(F.lit(1)).alias("selected"))
-    )
-    model_opens = ranked.agg(
-        F.sum(F.when(F.col("rank") <= model_size, F.coalesce(F.col(label), F.lit(0))).otherwise(0)).alias("o")
-    ).collect()[0]["o"] or 0
-    grid = spark.createDataFrame(
-        [(r, t, r * periods + t) for r in range(runs) for t in range(periods)], "run int, period int, _s int"
-    )
-    out = grid.join(random_opens, "_s", "left")
-    is_random = F.col("period") < random_periods
-    return out.select(
-        "run",
-        "period",
-        F.when(is_random, "random").otherwise("model").alias("strategy"),
-        F.when(is_random, F.coalesce(F.col("selected"), F.lit(0))).otherwise(F.lit(model_size)).cast("bigint").alias("selected"),
-        F.when(is_random, F.coalesce(F.col("opens"), F.lit(0))).otherwise(F.lit(model_opens)).cast("bigint").alias("opens"),
-    )
+    thresholds, _ = random_selection(ranked.select(key), draws, rand_size, key, seed)
+    chosen = {
+        f"draw_{d}": selected(keyed_uniform(key, F.lit(salt), seed), F.col(key), F.lit(d), {d: thresholds[d]})
+        for d, salt in draws.items()
+    }
+    chosen["model"] = F.col("rank") <= model_size
+    opens = ranked.agg(*[F.coalesce(F.sum(F.when(hit, F.col(label))), F.lit(0)).alias(name) for name, hit in chosen.items()]).first()
+    rows = [
+        (r, t, "random", rand_size, opens[f"draw_{r * periods + t}"]) if t < random_periods else (r, t, "model", model_size, opens["model"])
+        for r in range(runs)
+        for t in range(periods)
+    ]
+    return ranked.sparkSession.createDataFrame(rows, "run int, period int, strategy string, selected bigint, opens bigint")
 
 
 def backtest_lift(periods: DataFrame) -> DataFrame:

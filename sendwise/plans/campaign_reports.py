@@ -41,7 +41,7 @@ def open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_label(spark: SparkSession, tables_dir: str, preset: str = "main") -> DataFrame:
     """Rule-based open points and probability of every customer."""
-    return preprocess.rule_points(tables.campaign(spark, tables_dir), preset).select(
+    return preprocess.rule_points(tables.campaign(spark, tables_dir, ("customer_id", *cs.FEATURES)), preset).select(
         "customer_id", "open_points", "open_prob"
     )
 
@@ -60,14 +60,14 @@ def class_box_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric features standardised with statistics of contacted customers."""
-    cust = tables.campaign(spark, tables_dir)
+    cust = tables.campaign(spark, tables_dir, ("customer_id", cs.SENT, *cs.NUMERIC_FEATURES))
     state = preprocess.fit_preprocessor(cs.sent_only(cust), categorical=())
     return state.apply(cust.select("customer_id", *cs.NUMERIC_FEATURES)).select("customer_id", *cs.NUMERIC_FEATURES)
 
 
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channel and type indicators, first category dropped, unknown values all zero."""
-    return preprocess.one_hot(tables.campaign(spark, tables_dir))
+    return preprocess.one_hot(tables.campaign(spark, tables_dir, ("customer_id", *cs.CATEGORICAL_FEATURES)))
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def segment_open_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     Categories are normalised first, so case and spacing variants fall in one
     segment; unknown values keep their own segment and null is a segment too.
     """
-    cust = cs.normalise_categories(cs.sent_only(tables.campaign(spark, tables_dir)))
+    cust = cs.normalise_categories(cs.sent_only(tables.campaign(spark, tables_dir, ("customer_id", *cs.CATEGORICAL_FEATURES, cs.SENT, cs.LABEL))))
     return cust.groupBy("campaign_channel", "campaign_type").agg(
         F.count(F.lit(1)).alias("contacts"),
         F.count("opened").alias("labelled"),

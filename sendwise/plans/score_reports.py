@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendwise.operators import metrics, targeting
@@ -61,11 +61,11 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of all models on exactly the customers every model has scored."""
     rows = tables.labelled_contacted_scores(spark, tables_dir)
-    n_models = tables.current_scores(spark, tables_dir).select("model_name").distinct().count()
+    all_models = tables.scores_raw(spark, tables_dir).select("model_name").distinct()
+    n_models = all_models.count()
     common = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_m")).filter(F.col("_m") == n_models)
     on_common = rows.join(common.select("customer_id"), "customer_id")
     aucs = metrics.roc_auc(on_common)
-    all_models = tables.current_scores(spark, tables_dir).select("model_name").distinct()
     n_common = common.count()
     out = all_models.join(aucs, "model_name", "left").select(
         "model_name", F.lit(n_common).cast("bigint").alias("rows"), "roc_auc"
@@ -88,9 +88,10 @@ def top_fraction(spark: SparkSession, tables_dir: str, model: str = FOREST, p: f
 
 def audience_preview(spark: SparkSession, tables_dir: str, model: str = FOREST, p: float = 0.3) -> DataFrame:
     """The first twenty audience members with score and features."""
-    ranked, n = _ranked_population(spark, tables_dir, model)
-    k = min(20, targeting.floor_size(p, n))
-    head = ranked.filter(F.col("rank") <= k).select("customer_id", "rank", "score")
+    scored = tables.scored_population(spark, tables_dir, model)
+    best = scored.orderBy(F.col("score").desc(), "customer_id").limit(min(20, targeting.floor_size(p, scored.count())))
+    place = F.row_number().over(Window.orderBy(F.col("score").desc(), "customer_id"))
+    head = best.select("customer_id", place.alias("rank"), "score")
     cust = tables.campaign(
         spark,
         tables_dir,

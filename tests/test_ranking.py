@@ -33,11 +33,11 @@ def test_running_totals_per_group(spark):
         assert [r.position for r in mine] == list(range(1, 501))
 
 
-def test_refined_selection_equals_brute_force(spark):
+def test_selection_equals_brute_force(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "k").withColumn("_u", keyed_uniform("k", "t"))
     base = df.withColumn("_s", (F.col("k") % 2).cast("int")).select("_s", "_u", "k")
     quotas = {0: 777, 1: 1234}
-    thresholds, counts = smallest_k_thresholds(base, "k", quotas, buckets=4, exact_limit=10)
+    thresholds, counts = smallest_k_thresholds(base, "k", quotas, buckets=4)
     flagged = base.withColumn("hit", selected(F.col("_u"), F.col("k"), F.col("_s"), thresholds))
     got = {(r._s, r.k) for r in flagged.filter("hit").collect()}
     rows = base.collect()
