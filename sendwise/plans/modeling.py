@@ -33,7 +33,7 @@ def _out(spark: SparkSession, tables_dir: str) -> str:
     return dataset_work_dir(spark, tables_dir)
 
 
-def _auc(scored: DataFrame, score: str = "score", label: str = cs.LABEL) -> float | None:
+def auc_of(scored: DataFrame, score: str = "score", label: str = cs.LABEL) -> float | None:
     rows = metrics.roc_auc(scored.select(F.lit("m").alias("model_name"), F.col(score).alias("score"), label)).collect()
     return rows[0]["roc_auc"] if rows else None
 
@@ -129,7 +129,7 @@ def train_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     for name, clf, params in specs:
         model = fit_pair(train, clf, state)
         path = save_pipeline(model, f"{out}/models/{name}")
-        auc = _auc(models.score(model, test, keep=("customer_id", cs.LABEL)))
+        auc = auc_of(models.score(model, test, keep=("customer_id", cs.LABEL)))
         results.append((name, n_train, n_test, auc, path))
         rec = run_log.make_run_record(
             spark, EXPERIMENT, uuid.uuid4().hex, f"{name}_train", name, json.dumps(params, sort_keys=True), auc, path
@@ -345,7 +345,7 @@ def model_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     records = None
     for name, model in fitted.items():
-        auc = _auc(models.score(model, test, keep=("customer_id", cs.LABEL)))
+        auc = auc_of(models.score(model, test, keep=("customer_id", cs.LABEL)))
         rows.append((name, n_test, auc))
         rec = run_log.make_run_record(spark, EXPERIMENT, uuid.uuid4().hex, f"{name}_benchmark", name, "{}", auc, None)
         records = rec if records is None else records.unionByName(rec)
