@@ -157,16 +157,24 @@ def mix_sources(
 
 
 def mixed_texts(docs: DataFrame, weights: list[float]) -> DataFrame:
-    """The documents of the mix: each with the words taken from it, once for every time round.
+    """The texts of the mix: each unbroken passage that it takes from a document, once for every time round.
 
-    Columns stay as they are, with ``n_chars`` counted anew.  Documents from
-    which nothing is taken are left out; words keep the white space after them.
+    Passages that were apart stay apart, as rows of their own.  Columns stay as
+    they are, with ``n_chars`` counted anew.  Documents from which nothing is
+    taken are left out; words keep the white space after them.
     """
     spans = mix_sources(docs, weights)[1]
-    taken = spans.groupBy("doc_id", "time_round").agg(F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("spans"))
+    earlier = Window.partitionBy("doc_id", "time_round").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    left_out = F.col("start") - F.coalesce(F.sum("n_words").over(earlier), F.lit(0))
+    passages = spans.withColumn("left_out", left_out).groupBy("doc_id", "time_round", "left_out")
+    passages = passages.agg(F.min("start").alias("start"), F.sum("n_words").alias("n_words"))
+    taken = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
     pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    text = F.array_join(F.flatten(F.transform("spans", lambda s: F.slice(pieces, (s["start"] + 1).cast("int"), s["n_words"].cast("int")))), "")
-    return docs.join(taken, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    cut = lambda words: F.transform(
+        "passages", lambda p: F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["n_words"].cast("int")), "")
+    )
+    texts = docs.join(taken, "doc_id").withColumn("text", F.explode(F.transform(F.array(pieces), cut)[0]))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

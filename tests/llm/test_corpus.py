@@ -116,6 +116,18 @@ def test_mix_takes_its_targets(docs):
     assert mixed_texts(docs, [1, 2, 3]).columns == docs.columns
 
 
+def test_mixed_texts_join_no_distant_words(spark):
+    rows = [(i, " ".join(f"{i}-{n}" for n in range(2000)), "en", "ab"[i % 2], 0) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    mixed, words = mixed_texts(docs, [1, 5]).collect(), 0
+    for r in mixed:
+        own = r.text.split()
+        first = int(own[0].split("-")[1])
+        assert own == [f"{r.doc_id}-{n}" for n in range(first, first + len(own))] and r.n_chars == len(r.text)
+        words += len(own)
+    assert len(mixed) > 10 and words == pytest.approx(20_000, abs=128)
+
+
 def test_targets_stop_at_three_times_the_size():
     assert targets({"a": 10, "b": 1, None: 89}, [1, 2, 3]) == pytest.approx({"a": 24.25, "b": 3, None: 72.75})
     assert targets({}, [1]) == {}
