@@ -72,7 +72,8 @@ def find_secrets(
     corpus: what many have copied is an example.  Spans are structs with
     ``start`` and ``end`` in code points, ``kind`` and ``widely_copied``.
 
-    Null texts count as empty; a null owner is an owner.  Ids must be unique.
+    Null texts count as empty; a null owner is an owner.  Every row has a result
+    of its own, also if its id is null or repeats.
     """
     sure, maybe = find_candidates(F.col(text_col))
     scanned = docs.select(
@@ -87,18 +88,19 @@ def find_secrets(
         F.concat("sure", apart),
         lambda s: F.struct(s["start"], s["kind_no"], s["end"], s["kind"], F.sha2(s["value"], 256).alias("secret")),
     )
-    scanned = saved(scanned.select("doc_id", "owner", "repository", hashed.alias("found")), "candidates")
-    each = scanned.select("doc_id", "owner", "repository", F.inline("found"))
+    scanned = scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository", hashed.alias("found"))
+    scanned = saved(scanned, "candidates")
+    each = scanned.select("row", "owner", "repository", F.inline("found"))
     used = each.select("secret", "owner", "repository").distinct()
     used = used.groupBy("secret").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     copied = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_owners)
     judged = each.join(saved(used.select("secret", copied.alias("widely_copied")), "secrets"), "secret")
     judged = judged.where((F.col("kind") != "lone") | ~F.col("widely_copied"))
-    spans = judged.groupBy("doc_id").agg(
+    spans = judged.groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "kind_no", "end", "kind", "widely_copied"))).alias("spans")
     )
     empty = F.array().cast("array<struct<start:int,kind_no:int,end:int,kind:string,widely_copied:boolean>>")
-    found = scanned.select("doc_id").join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", empty))
+    found = scanned.select("row", "doc_id").join(spans, "row", "left").withColumn("spans", F.coalesce("spans", empty))
     return found.select("doc_id", F.filter("spans", lambda s: s["kind"] != "lone").alias("base"), "spans")
 
 

@@ -103,6 +103,13 @@ def test_secrets_and_masks(spark):
     assert masked[10] == rows[2][1] and masked[20] is None and masked[22] == "<secret> " * 300
 
 
+def test_secrets_of_rows_without_an_own_id(spark):
+    rows = [(None, "password=hunter2hunter2", "a"), (None, "none", "a"), (7, "see secret=abcdefgh", "b"), (7, "token=ijklmnop", "b")]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    places = sorted((r.doc_id or 0, [(s.start, s.end) for s in r.spans]) for r in found)
+    assert places == [(0, []), (0, [(0, 23)]), (7, [(0, 14)]), (7, [(4, 19)])]
+
+
 def test_mix_takes_its_targets(docs):
     sizes, spans = mix_sources(docs, [1, 2, 3], block_words=8)
     sized = {r.doc_id: r for r in sizes.collect()}
