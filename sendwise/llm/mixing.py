@@ -156,24 +156,25 @@ def mix_sources(
     return sizes, spans
 
 
-def mixed_texts(docs: DataFrame, weights: list[float]) -> DataFrame:
+def mixed_texts(docs: DataFrame, weights: list[float], id_col: str = "doc_id") -> DataFrame:
     """The texts of the mix: each unbroken passage that it takes from a document, once for every time round.
 
     Passages that were apart stay apart, as rows of their own.  Columns stay as
     they are, with ``n_chars`` counted anew.  Documents from which nothing is
-    taken are left out; words keep the white space after them.
+    taken are left out; words keep the white space after them.  ``id_col`` must
+    be unique and not null.
     """
-    spans = mix_sources(docs, weights)[1]
+    spans = mix_sources(docs, weights, id_col)[1]
     earlier = Window.partitionBy("doc_id", "time_round").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     left_out = F.col("start") - F.coalesce(F.sum("n_words").over(earlier), F.lit(0))
     passages = spans.withColumn("left_out", left_out).groupBy("doc_id", "time_round", "left_out")
     passages = passages.agg(F.min("start").alias("start"), F.sum("n_words").alias("n_words"))
-    taken = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
+    taken = passages.groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
     pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     cut = lambda words: F.transform(
         "passages", lambda p: F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["n_words"].cast("int")), "")
     )
-    texts = docs.join(taken, "doc_id").withColumn("text", F.explode(F.transform(F.array(pieces), cut)[0]))
+    texts = docs.join(taken, id_col).withColumn("text", F.explode(F.transform(F.array(pieces), cut)[0]))
     return texts.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

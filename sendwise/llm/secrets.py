@@ -116,11 +116,11 @@ def mask_spans(text: Column, spans: Column, mask: str = "<secret>") -> Column:
     return F.aggregate(spans, begin, step, rest)
 
 
-def without_secrets(docs: DataFrame) -> DataFrame:
-    """All documents with their secrets masked and ``n_chars`` counted anew; ids that repeat are scanned together."""
-    spans = find_secrets(docs).where(F.size("spans") > 0).select("doc_id", "spans")
+def without_secrets(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """All documents with their secrets masked and ``n_chars`` counted anew; ``id_col`` must be unique and not null."""
+    spans = find_secrets(docs, id_col).where(F.size("spans") > 0).select(F.col("doc_id").alias(id_col), "spans")
     return (
-        docs.join(spans, "doc_id", "left")
+        docs.join(spans, id_col, "left")
         .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("spans"))))
         .withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
         .select(docs.columns)

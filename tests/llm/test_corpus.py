@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sendwise.llm.common import shared_folder
+from sendwise.llm.common import saved, shared_folder
 from sendwise.llm.fingerprints import edited_fingerprints
 from sendwise.llm.languages import document_languages
 from sendwise.llm.mixing import WORD, mix_sources, mixed_texts, permuted, targets
@@ -172,5 +172,17 @@ def test_operators_take_empty_tables(spark, docs):
     assert read_archives(write_archives(pages, shared_folder(spark, "archives"))).count() == 0
 
 
+def test_stages_tell_rows_apart_without_ids(spark):
+    said = [f"{word} is the first of the words in this text, " * 5 for word in ("Garden", "River", "Mountain")]
+    texts = [f"{said[0]} password=hunter2hunter2", f"{said[1]} no more", f"{said[2]} secret=abcdefgh", *["one copy of the same few words"] * 3]
+    rows = [(i, t, "en", "a", len(t)) for i, t in zip([None, None, 7, 7, 7, None], texts, strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for stage in (corpus_pipeline.languages, corpus_pipeline.deduplication, corpus_pipeline.secrets):
+        docs = saved(stage(spark, docs, ""), "stage")
+    masked = [f"{said[0]} <secret>", texts[1], f"{said[2]} <secret>", texts[3]]
+    assert sorted(r.text for r in docs.collect()) == sorted(masked)
+    assert sum(len(r.text.split()) for r in mixed_texts(docs, [1], corpus_pipeline.ROW_KEY).collect()) == sum(len(t.split()) for t in masked)
+
+
 def test_pipeline_on_odd_rows(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
