@@ -33,14 +33,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+PART_BYTES = 4 << 20
+
+
+def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each part is small or a single row, so that a task holds few results at a time."""
+    if batch.num_rows > 1 and batch.nbytes > PART_BYTES:
+        half = batch.num_rows // 2
+        yield from in_parts(batch.slice(0, half))
+        yield from in_parts(batch.slice(half))
+    elif batch.num_rows:
+        yield batch
+
+
 def by_batch(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> Callable[[Iterator], Iterator]:
-    """A ``mapInArrow`` function: ``make`` runs once per task and returns what maps each batch."""
+    """A ``mapInArrow`` function: ``make`` runs once per task and returns what maps each part of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = make()
         for batch in batches:
-            if batch.num_rows:
-                yield each(batch)
+            yield from map(each, in_parts(batch))
 
     return run
 
