@@ -8,6 +8,7 @@ languages separates those that are closely related.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm.common import by_batch, documents, saved
+from sendwise.llm.common import by_batch, documents, free_name, saved
 
 FAMILIES = {
     "germanic": ("en", "de", "nl", "sv", "da", "no", "is"),
@@ -127,15 +128,19 @@ def identify_languages(docs: DataFrame, model: dict, text_col: str = "text") ->
     of these two names are replaced.
     """
     docs = docs.drop("lang_pred", "lang_score")
-    at = docs.columns.index(text_col)
-
-    def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [predict_language(model, t) for t in batch.column(at).to_pylist()]
-        names, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
-        return pa.RecordBatch.from_arrays([*batch.columns, names, scores], [*batch.schema.names, "lang_pred", "lang_score"])
-
-    schema = docs.withColumns({"lang_pred": F.lit("").cast("string"), "lang_score": F.lit(0.0)}).schema
-    return docs.mapInArrow(by_batch(lambda: each), schema)
+    found = F.struct(F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score"))
+    schema = docs.select(found.alias("found")).schema["found"].dataType
+
+    # Only the texts go to Python; the other columns wait in the JVM.
+    @F.arrow_udf(schema)
+    def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            rows = [predict_language(model, t.as_py()) for t in batch]
+            names, scores = pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64())
+            yield pa.StructArray.from_arrays([names, scores], ["lang_pred", "lang_score"])
+
+    name = free_name(docs, "found")
+    return docs.select("*", identify(text_col).alias(name)).select(*docs.columns, f"{name}.*")
 
 
 def with_folds(docs: DataFrame) -> DataFrame:

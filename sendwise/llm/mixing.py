@@ -33,15 +33,15 @@ def targets(sizes: dict[str | None, int], weights: list[float], most: float = MA
     """
     order = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [s for s in sizes if s is None]
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    out, free, left = {}, set(order), float(sum(sizes.values()))
+    out, free, left = {}, order, float(sum(sizes.values()))
     while free:
         total = sum(weight[s] for s in free)
-        full = {s for s in free if left * weight[s] / total > most * sizes[s]}
+        full = [s for s in free if left * weight[s] / total > most * sizes[s]]
         for s in full or free:
             out[s] = most * float(sizes[s]) if full else left * weight[s] / total
         left -= sum(out[s] for s in full)
-        free = free - full if full else set()
-    return out
+        free = [s for s in free if s not in out] if full else []
+    return {s: out[s] for s in order}
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -56,7 +56,7 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     while todo.any():
         a, b = out[todo] >> half[todo], out[todo] & low[todo]
         for turn in range(4):
-            a, b = b, a ^ (mix(b + key[todo] + np.uint64(turn) * np.uint64(0x9E3779B97F4A7C15)) & low[todo])
+            a, b = b, a ^ (mix(b + key[todo] + np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64)) & low[todo])
         out[todo] = (a << half[todo]) | b
         todo = out >= size.astype(np.uint64)
     return out.astype(np.int64)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sendwise.llm.common import documents, in_parts, saved
+from sendwise.llm.common import documents, free_name, in_parts, saved
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.9
@@ -211,7 +211,7 @@ def replace_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def without_personal_data(docs: DataFrame, **settings) -> DataFrame:
     """All rows with personal data in ``text`` replaced; takes the settings of ``find_personal_data``."""
-    key, places = (f"{name}_{'_'.join(docs.columns)}" for name in ("row", "spans"))
+    key, places = free_name(docs, "row"), free_name(docs, "spans")
     keyed = saved(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
     found = find_personal_data(keyed, row_col=key, **settings).where(F.size("spans") > 0)
     found = found.select(F.col("row").alias(key), F.col("spans").alias(places))

@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -18,7 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from sendwise.llm.common import saved, shared_folder
 from sendwise.llm.fingerprints import edited_fingerprints
-from sendwise.llm.languages import document_languages
+from sendwise.llm.languages import document_languages, fit_languages, identify_languages
 from sendwise.llm.mixing import WORD, mix_sources, mixed_texts, permuted, targets
 from sendwise.llm.packing import pack_documents, pack_histogram
 from sendwise.llm.secrets import find_secrets, without_secrets
@@ -140,6 +142,12 @@ def test_targets_stop_at_three_times_the_size():
     assert targets({}, [1]) == {}
 
 
+def test_targets_agree_between_processes():
+    said = "from sendwise.llm.mixing import targets; print(targets({chr(97 + i): i * i + 1 for i in range(20)} | {None: 7}, [1, 2, 3]))"
+    runs = {subprocess.check_output([sys.executable, "-c", said], env=os.environ | {"PYTHONHASHSEED": str(seed)}) for seed in range(3)}
+    assert len(runs) == 1
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_permutation_reaches_every_index(size):
     got = permuted(np.arange(size), np.full(size, size), np.full(size, 9, np.uint64))
@@ -163,6 +171,16 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert found.join(known, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_languages_of_odd_texts(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "12 34!", None), (5, "", "de")] * 3
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, lang string, found string")
+    model = fit_languages(docs)
+    got = identify_languages(docs, model)
+    assert got.columns == [*docs.columns, "lang_pred", "lang_score"]
+    assert {(r.doc_id, r.lang_pred) for r in got.collect()} == {(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und")}
+    assert identify_languages(docs.limit(0), fit_languages(docs.limit(0))).count() == 0
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     assert pack_documents(none).count() == edited_fingerprints(none).count() == find_secrets(none).count() == 0
