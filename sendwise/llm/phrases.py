@@ -27,12 +27,13 @@ from sendwise.llm.near_duplicates import mix
 
 MIN_COUNT = 100
 MAX_WORDS = 5
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 3_000_000
 MAP_BITS = 27
 UNKNOWN_LANGUAGE = "und"
 _BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
 _BLOCK_BITS = 32_768
+_STEP = 1 << 17
 
 
 def phrase_words(text: bytes) -> list[bytes]:
@@ -76,10 +77,13 @@ def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _runs(ids: np.ndarray, hashes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each length the hashes of all runs of so many words; runs over a break are not told apart here."""
     words = hashes[ids]
-    run = words
+    run = words.copy()
     yield 1, run
     for size in range(2, longest + 1):
-        run = mix(run[:-1] * np.uint64(0x100000001B3) + words[size - 1 :])
+        run = run[:-1]
+        for at in range(0, len(run), _STEP):
+            part = slice(at, at + _STEP)
+            run[part] = mix(run[part] * np.uint64(0x100000001B3) + words[size - 1 :][part])
         yield size, run
 
 
@@ -97,23 +101,23 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield {k: c[i] for k, c in columns.items()}, ids, np.frombuffer(columns["hashes"][i].as_py(), np.uint64)
 
 
-def _mined(frequent: Broadcast, longest: int, map_bits: int):
-    """The phrases that reach a shard's own support, as blocks of one bit map for each task."""
+def _mined(longest: int, map_bits: int):
+    """The words and phrases that reach a shard's own support, as blocks of one bit map for each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << (map_bits - 3), np.uint8)
         for row, ids, hashes in _each_shard(batches):
-            support = row["support"].as_py()
+            support, alive = row["support"].as_py(), ids != 0
             for size, run in _runs(ids, hashes, longest):
-                if size == 1:
-                    alive = _has(frequent.value, run) & (ids != 0)
-                    continue
-                at = np.flatnonzero(alive[:-1] & alive[1:])
-                names, which, counts = np.unique(run[at], return_inverse=True, return_counts=True)
-                alive = np.zeros(len(run), bool)
-                alive[at] = counts[which] >= support
-                place = names[counts >= support] & np.uint64((1 << map_bits) - 1)
-                np.bitwise_or.at(found, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+                if size > 1:
+                    alive = alive[:-1] & alive[1:]
+                # An eighth of the hashes at a time takes an eighth of the memory.
+                for part in range(8):
+                    at = np.flatnonzero(alive & (run >> np.uint64(61) == part))
+                    names, which, counts = np.unique(run[at], return_inverse=True, return_counts=True)
+                    alive[at] = counts[which] >= support
+                    place = names[counts >= support] & np.uint64((1 << map_bits) - 1)
+                    np.bitwise_or.at(found, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
         blocks = found.reshape(-1, min(len(found), _BLOCK_BITS // 8))
         used = np.flatnonzero(blocks.any(axis=1))
         for at in range(0, len(used), 256):
@@ -124,8 +128,8 @@ def _mined(frequent: Broadcast, longest: int, map_bits: int):
     return run
 
 
-def _counted(size: int, shorter: Broadcast | None, candidates: Broadcast | None):
-    """How often each shard has the phrases of one length that may be frequent."""
+def _counted(size: int, candidates: Broadcast, shorter: Broadcast | None):
+    """How often each shard has the candidates of one length whose shorter parts are frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, ids, hashes in _each_shard(batches):
@@ -137,8 +141,7 @@ def _counted(size: int, shorter: Broadcast | None, candidates: Broadcast | None)
                     known = _has(shorter.value, run)
                     at &= known[:-1] & known[1:]
             found = run[at]
-            if candidates is not None:
-                found = found[_has(candidates.value, found)]
+            found = found[_has(candidates.value, found)]
             names, counts = np.unique(found, return_counts=True)
             shard = pa.array(np.full(len(names), row["shard"].as_py()))
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts), shard], ["hash", "n", "shard"])
@@ -206,8 +209,8 @@ def count_phrases(
     languages = saved(shards.groupBy("lang").agg(F.sum("n_words").alias("n")), "languages")
     ids = shards.select("shard", "ids", "hashes")
 
-    def frequent(size: int, shorter: Broadcast | None = None, candidates: Broadcast | None = None) -> DataFrame:
-        counts = ids.mapInArrow(_counted(size, shorter, candidates), "hash bigint, n bigint, shard bigint")
+    def frequent(size: int, shorter: Broadcast | None) -> DataFrame:
+        counts = ids.mapInArrow(_counted(size, candidates, shorter), "hash bigint, n bigint, shard bigint")
         found = counts.groupBy("hash").agg(F.sum("n").alias("n"), F.min_by("shard", F.xxhash64("hash", "shard")).alias("shard"))
         return saved(found.where(F.col("n") >= min_count), "frequent")
 
@@ -217,20 +220,18 @@ def count_phrases(
         blocks = found.groupBy((F.bitmap_bucket_number(place) - 1).alias("block"))
         return _bit_map(spark, blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")), map_bits)
 
-    levels = [frequent(1)]
-    shorter = as_map(levels[0])
     share = F.ceil(F.lit(min_count) * F.col("n_words") / F.greatest("n", F.lit(1))).cast("bigint")
     supported = shards.join(languages, "lang").select("ids", "hashes", F.greatest(share, F.lit(1)).alias("support"))
-    mined = supported.mapInArrow(_mined(shorter, longest, map_bits), "block bigint, bits binary")
+    mined = supported.mapInArrow(_mined(longest, map_bits), "block bigint, bits binary")
     candidates = _bit_map(spark, mined.groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits")), map_bits)
-    for size in range(2, longest + 1):
-        levels.append(frequent(size, shorter, candidates))
-        shorter = as_map(levels[-1])
+    levels = []
+    for size in range(1, longest + 1):
+        levels.append(frequent(size, as_map(levels[-1]) if levels else None))
 
     found = levels[0]
     for level in levels[1:]:
         found = found.union(level)
-    wanted = found.groupBy("shard").agg(F.collect_list("hash").alias("wanted"))
+    wanted = saved(found.groupBy("shard").agg(F.collect_list("hash").alias("wanted")), "wanted")
     asked = shards.join(wanted, "shard").select("lang", "ids", "hashes", "names", "wanted")
     spelled = asked.mapInArrow(_spelled(longest), "lang string, hash bigint, size int, phrase string")
     return saved(spelled.join(found, "hash").select("lang", "size", "phrase", "n"), "phrases"), languages
