@@ -2,8 +2,9 @@
 
 The corpus is cut into shards.  A phrase that is frequent overall is frequent in
 at least one shard by that shard's share of the words, so each shard is mined
-completely at this lowered support, and the union of what the shards find is
-then counted exactly, length by length, in all of them.
+completely at this lowered support.  Elsewhere a phrase stays below the support
+of the shard, which bounds how often it can occur in all; what the shards find and
+this bound admits is then counted exactly, length by length, in all of them.
 
 Between the passes the sets of candidates and of frequent phrases travel as bit
 maps of a fixed size.  A wrong hit there costs a count more, never a result.
@@ -28,7 +29,7 @@ from sendwise.llm.near_duplicates import mix
 MIN_COUNT = 100
 MAX_WORDS = 5
 SHARD_WORDS = 3_000_000
-MAP_BITS = 27
+MAP_BITS = 26
 UNKNOWN_LANGUAGE = "und"
 _BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
@@ -101,13 +102,12 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield {k: c[i] for k, c in columns.items()}, ids, np.frombuffer(columns["hashes"][i].as_py(), np.uint64)
 
 
-def _mined(longest: int, map_bits: int):
-    """The words and phrases that reach a shard's own support, as blocks of one bit map for each task."""
+def _mined(longest: int):
+    """The words and phrases that reach a shard's own support, and by how much of what is missing overall they do."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(1 << (map_bits - 3), np.uint8)
         for row, ids, hashes in _each_shard(batches):
-            support, alive = row["support"].as_py(), ids != 0
+            support, missing, alive = row["support"].as_py(), row["missing"].as_py(), ids != 0
             for size, run in _runs(ids, hashes, longest):
                 if size > 1:
                     alive = alive[:-1] & alive[1:]
@@ -116,14 +116,9 @@ def _mined(longest: int, map_bits: int):
                     at = np.flatnonzero(alive & (run >> np.uint64(61) == part))
                     names, which, counts = np.unique(run[at], return_inverse=True, return_counts=True)
                     alive[at] = counts[which] >= support
-                    place = names[counts >= support] & np.uint64((1 << map_bits) - 1)
-                    np.bitwise_or.at(found, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-        blocks = found.reshape(-1, min(len(found), _BLOCK_BITS // 8))
-        used = np.flatnonzero(blocks.any(axis=1))
-        for at in range(0, len(used), 256):
-            part = used[at : at + 256]
-            bits = pa.array([b.tobytes() for b in blocks[part]], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), bits], ["block", "bits"])
+                    reached = counts >= support
+                    over = (counts[reached] - support + 1) / missing
+                    yield pa.RecordBatch.from_arrays([pa.array(names[reached].view(np.int64)), pa.array(over)], ["hash", "over"])
 
     return run
 
@@ -207,6 +202,10 @@ def count_phrases(
     schema = "lang string, n_words bigint, ids binary, hashes binary, names array<binary>"
     shards = saved(texts.mapInArrow(_shards, schema).withColumn("shard", F.monotonically_increasing_id()), "shards")
     languages = saved(shards.groupBy("lang").agg(F.sum("n_words").alias("n")), "languages")
+    share = F.greatest(F.ceil(F.lit(min_count) * F.col("n_words") / F.greatest("n", F.lit(1))).cast("bigint"), F.lit(1))
+    # A phrase that no shard finds occurs at most one time less in each than its support there.
+    missing = shards.select("lang", "n_words").join(languages, "lang").groupBy("lang").agg((min_count - F.sum(share - 1)).alias("missing"))
+    supported = shards.join(languages.join(missing, "lang"), "lang").select("ids", "hashes", share.alias("support"), "missing")
     ids = shards.select("shard", "ids", "hashes")
 
     def frequent(size: int, shorter: Broadcast | None) -> DataFrame:
@@ -220,13 +219,14 @@ def count_phrases(
         blocks = found.groupBy((F.bitmap_bucket_number(place) - 1).alias("block"))
         return _bit_map(spark, blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")), map_bits)
 
-    share = F.ceil(F.lit(min_count) * F.col("n_words") / F.greatest("n", F.lit(1))).cast("bigint")
-    supported = shards.join(languages, "lang").select("ids", "hashes", F.greatest(share, F.lit(1)).alias("support"))
-    mined = supported.mapInArrow(_mined(longest, map_bits), "block bigint, bits binary")
-    candidates = _bit_map(spark, mined.groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits")), map_bits)
+    reached = supported.mapInArrow(_mined(longest), "hash bigint, over double").groupBy("hash").agg(F.sum("over").alias("over"))
+    candidates = as_map(reached.where("over > 0.999999"))
     levels = []
     for size in range(1, longest + 1):
-        levels.append(frequent(size, as_map(levels[-1]) if levels else None))
+        shorter = as_map(levels[-1]) if levels else None
+        levels.append(frequent(size, shorter))
+        if shorter:
+            shorter.unpersist()
 
     found = levels[0]
     for level in levels[1:]:
