@@ -109,10 +109,9 @@ def pipeline(classifier, categories=None) -> Pipeline:
 
 def positive_probability(predictions: DataFrame, out: str = "score", numeric=NUMERIC_FEATURES) -> DataFrame:
     """P(label = 1) from a probability vector; null when a numeric feature is null."""
-    complete = None
+    complete = F.lit(True)
     for c in numeric:
-        term = F.col(c).isNotNull()
-        complete = term if complete is None else complete & term
+        complete &= F.col(c).isNotNull()
     prob = vector_to_array(F.col("probability"))[1]
     return predictions.withColumn(out, F.when(complete, prob))
 

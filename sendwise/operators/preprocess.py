@@ -31,6 +31,21 @@ FEATURES_COL = "features"
 _TRIM_SQL = "lower(regexp_replace({c}, '^\\\\s+|\\\\s+$', ''))"
 
 
+# More learned values than this are free text, not categories.
+MAX_CATEGORIES = 1000
+
+
+def _slit(text: str) -> str:
+    """A SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _column(name: str) -> str:
+    """A column name for an encoded feature; dots and backticks of learned categories would be read as syntax."""
+    return "_f_" + name.replace(".", "\u00b7").replace("`", "\u02cb")
+
+
 def _dlit(x: float) -> str:
     """A SQL double literal that parses back to exactly ``x``."""
     return f"CAST('{float(x)!r}' AS DOUBLE)"
@@ -45,6 +60,8 @@ class PreprocessorState:
     categories: dict[str, tuple[str, ...]] = field(default_factory=lambda: dict(KNOWN_CATEGORIES))
     numeric: tuple[str, ...] = NUMERIC_FEATURES
     categorical: tuple[str, ...] = CATEGORICAL_FEATURES
+    # Numeric columns in which a missing value counts as the learned mean.
+    filled: tuple[str, ...] = ()
 
     def indicator_names(self) -> list[str]:
         return [f"{c}_{v}" for c in self.categorical for v in self.categories[c][1:]]
@@ -69,10 +86,12 @@ class PreprocessorState:
                 exprs[c] = "CAST(NULL AS DOUBLE)"
             else:
                 exprs[c] = f"((CAST(`{c}` AS DOUBLE) - {_dlit(mean)}) / {_dlit(self.scales[c])})"
+            if c in self.filled:
+                exprs[c] = f"COALESCE({exprs[c]}, {_dlit(0.0)})"
         for c in self.categorical:
             norm = _TRIM_SQL.format(c=f"`{c}`")
             for v in self.categories[c][1:]:
-                exprs[f"{c}_{v}"] = f"CASE WHEN {norm} = '{v}' THEN 1 ELSE 0 END"
+                exprs[f"{c}_{v}"] = f"CASE WHEN {norm} = {_slit(v)} THEN 1 ELSE 0 END"
         return exprs
 
     def apply(self, df: DataFrame, prefix: str = "") -> DataFrame:
@@ -85,10 +104,10 @@ class PreprocessorState:
         Nulls pass through the assembler as NaN so rows are never dropped;
         scoring turns the probability of such rows into null.
         """
-        cols = ", ".join(f"{v} AS `_f_{k}`" for k, v in self.expressions().items())
+        cols = ", ".join(f"{v} AS `{_column(k)}`" for k, v in self.expressions().items())
         sql = SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
         assembler = VectorAssembler(
-            inputCols=[f"_f_{k}" for k in self.output_names()], outputCol=features_col, handleInvalid="keep"
+            inputCols=[_column(k) for k in self.output_names()], outputCol=features_col, handleInvalid="keep"
         )
         return PipelineModel(stages=[sql, assembler])
 
@@ -97,14 +116,16 @@ def fit_preprocessor(
     df: DataFrame,
     numeric=NUMERIC_FEATURES,
     categorical=CATEGORICAL_FEATURES,
-    categories: dict[str, tuple[str, ...]] | None = None,
+    categories: dict[str, tuple[str, ...]] | str | None = None,
+    filled=(),
 ) -> PreprocessorState:
     """Learn means and population deviations (0 -> 1) on ``df``; fix category lists.
 
     With ``categories=None`` the known lists are used; pass ``"learn"`` to take
-    the sorted distinct normalised values of ``df`` instead.
+    the sorted distinct normalised values of ``df`` instead.  A missing value of
+    a ``filled`` column counts as its mean.
     """
-    aggs = []
+    aggs = [F.count("*")]
     for c in numeric:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
     row = df.agg(*aggs).collect()[0]
@@ -114,12 +135,25 @@ def fit_preprocessor(
         learned = {}
         for c in categorical:
             norm = F.expr(_TRIM_SQL.format(c=f"`{c}`"))
-            values = df.select(norm.alias("v")).filter(F.col("v").isNotNull() & (F.col("v") != "")).distinct()
-            learned[c] = tuple(sorted(r["v"] for r in values.collect()))
+            values = df.select(norm.alias("v")).filter(F.col("v").isNotNull() & (F.col("v") != "")).distinct().take(MAX_CATEGORIES + 1)
+            if len(values) > MAX_CATEGORIES:
+                raise ValueError(f"{c} has more than {MAX_CATEGORIES} values; it is no category column")
+            learned[c] = tuple(sorted(r["v"] for r in values))
         cats = learned
     else:
         cats = dict(categories or KNOWN_CATEGORIES)
-    return PreprocessorState(means, scales, cats, tuple(numeric), tuple(categorical))
+    return PreprocessorState(means, scales, cats, tuple(numeric), tuple(categorical), tuple(filled))
+
+
+def require_seen(df: DataFrame, categories: dict[str, tuple[str, ...]]) -> None:
+    """Raise ``ValueError`` naming category values of ``df`` that are not in the learned lists."""
+    unseen = []
+    for c, known in categories.items():
+        norm = F.expr(_TRIM_SQL.format(c=f"`{c}`"))
+        other = df.select(norm.alias("v")).where((F.col("v") != "") & ~F.col("v").isin(*known)).distinct().take(MAX_CATEGORIES)
+        unseen += [f"{c} {r['v']!r}" for r in sorted(other)]
+    if unseen:
+        raise ValueError(f"categories not seen in training: {', '.join(unseen)}")
 
 
 class ScaleEncode(Estimator):

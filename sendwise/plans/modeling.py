@@ -21,7 +21,7 @@ from sendwise.operators.preprocess import PreprocessorState, fit_preprocessor
 from sendwise.plans import tables
 from sendwise.session import dataset_work_dir, lasting_work_dir, path_exists, table_path
 from sendwise.sources import campaign as cs
-from sendwise.sources.files import read_csv, write_csv
+from sendwise.sources.files import csv_header, read_csv, write_csv
 from sendwise.sources import runs as run_log
 
 EXPERIMENT = "audience_targeting"
@@ -87,8 +87,7 @@ def read_holdout_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a holdout written by ``write_holdout_csv`` with its header."""
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no holdout at {path}; run the training job first")
-    header = spark.read.option("header", True).csv(path).columns
-    cs.require_columns(header)
+    cs.require_columns(csv_header(spark, path))
     return read_csv(spark, path, cs.CAMPAIGN_SCHEMA)
 
 

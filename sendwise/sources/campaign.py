@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sendwise.functions.text import normalise_category
+from sendwise.sources.files import csv_header, read_csv
 
 KEY = "customer_id"
 NUMERIC_FEATURES = ("age", "income", "tenure", "last_purchase_days", "avg_order_value")
@@ -81,9 +82,8 @@ def read_campaign(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     table lacking a required column fails before any data is read.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        require_columns(header)
-        return spark.read.schema(CAMPAIGN_SCHEMA).option("header", True).csv(path)
+        require_columns(csv_header(spark, path))
+        return read_csv(spark, path, CAMPAIGN_SCHEMA)
     require_columns(spark.read.format(fmt).load(path).columns)
     return spark.read.format(fmt).schema(CAMPAIGN_SCHEMA).load(path)
 
@@ -131,10 +131,9 @@ def sent_only(df: DataFrame) -> DataFrame:
 
 def complete_rows(df: DataFrame, columns=FEATURES + (LABEL,)) -> DataFrame:
     """Rows with no null among ``columns``."""
-    cond = None
+    cond = F.lit(True)
     for c in columns:
-        term = F.col(c).isNotNull()
-        cond = term if cond is None else cond & term
+        cond &= F.col(c).isNotNull()
     return df.filter(cond)
 
 
