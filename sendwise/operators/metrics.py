@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendwise.operators.ranking import grouped_running_totals
+from sendwise.operators.selection import values_at_ranks
 
 
 def score_counts(df: DataFrame, group: str = "model_name", score: str = "score", label: str = "opened") -> DataFrame:
@@ -220,31 +221,30 @@ def _long_features(df: DataFrame, features, label: str) -> DataFrame:
 def class_box_stats(df: DataFrame, features=("last_purchase_days", "income"), label: str = "opened") -> DataFrame:
     """Quartiles, whiskers and outlier counts of features by label class.
 
-    Quartiles interpolate linearly between order statistics (``percentile``,
-    whose state is a value -> count map, so memory follows distinct values,
-    not rows).  Whiskers are the most extreme values within 1.5 IQR, found in
-    a second aggregate with the per-group fences broadcast back.
+    Quartiles interpolate linearly between order statistics, which are found by
+    counting, so that memory grows neither with rows nor with distinct values.
+    Whiskers are the most extreme values within 1.5 IQR, found in a second
+    aggregate with the per-group fences broadcast back.
     """
     long = _long_features(df, features, label)
-    quart = long.groupBy("feature", label).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(
-        "feature", label, "rows",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-    )
-    fences = quart.select(
-        "feature", label,
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
+    place = lambda q, n: divmod(q * (n - 1), 4)
+    near = lambda n: [k for q in (1, 2, 3) for k in (place(q, n)[0] + 1, min(place(q, n)[0] + 2, n))]
+    rows = []
+    for key, (n, values) in values_at_ranks(long.select(F.struct("feature", label).alias("key"), "value"), near).items():
+        q1, median, q3 = (
+            values[k + 1] + (values[min(k + 2, n)] - values[k + 1]) * rest / 4 for k, rest in (place(q, n) for q in (1, 2, 3))
+        )
+        rows.append((key["feature"], key[label], n, q1, median, q3, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
+    label_type = df.schema[label].dataType.simpleString()
+    schema = f"feature string, `{label}` {label_type}, rows bigint, q1 double, median double, q3 double, _lo double, _hi double"
+    fences = df.sparkSession.createDataFrame(rows, schema)
     inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
-    whiskers = long.join(F.broadcast(fences), ["feature", label]).groupBy("feature", label).agg(
+    whiskers = long.join(F.broadcast(fences.select("feature", label, "_lo", "_hi")), ["feature", label]).groupBy("feature", label).agg(
         F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
         F.sum(F.when(inside, 0).otherwise(1)).cast("bigint").alias("outliers"),
     )
-    return quart.join(whiskers, ["feature", label]).select(
+    return fences.join(whiskers, ["feature", label]).select(
         "feature", F.col(label).cast("int").alias(label), F.col("rows").cast("bigint"), "q1", "median", "q3",
         "whisker_low", "whisker_high", "outliers",
     )
