@@ -190,6 +190,26 @@ def rank_by_auc(aucs: DataFrame, group: str = "model_name") -> DataFrame:
     return aucs.withColumn("rank", F.rank().over(w).cast("int"))
 
 
+def auc_with_error(df: DataFrame, group: str, score: str = "score", label: str = "opened") -> DataFrame:
+    """AUC of each group with its standard error: ``group, positives, negatives, roc_auc, standard_error``.
+
+    A row's placement is the share of the other class that it beats, ties half.
+    The AUC is the mean placement, and its variance follows from the sample variances
+    of the placements of both classes (DeLong), so no pair is ever formed.
+    Groups need two rows of each class and are few.
+    """
+    table = roc_table(df, group, score, label).persist()
+    totals = table.groupBy(group).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    beaten = (F.col("negatives") - F.col("cum_neg") + F.col("neg") / 2) / F.col("negatives")
+    beating = (F.col("cum_pos") - F.col("pos") / 2) / F.col("positives")
+    placed = table.join(totals.where("positives > 1 and negatives > 1"), group)
+    placed = placed.select(group, "pos", "neg", "positives", "negatives", beaten.alias("won"), beating.alias("lost"))
+    auc = placed.groupBy(group).agg((F.sum(F.col("pos") * F.col("won")) / F.any_value("positives")).alias("roc_auc"))
+    spread = lambda n, place: F.sum(F.col(n) * (F.col(place) - F.col("roc_auc")) ** 2)
+    variance = spread("pos", "won") / (F.col("positives") - 1) / F.col("positives") + spread("neg", "lost") / (F.col("negatives") - 1) / F.col("negatives")
+    return placed.join(auc, group).groupBy(group, "positives", "negatives", "roc_auc").agg(F.sqrt(variance).alias("standard_error"))
+
+
 def open_rate(df: DataFrame) -> DataFrame:
     """Customers, labelled customers, opens and open rate: all, and sent = 1."""
     sent = F.col("sent") == 1

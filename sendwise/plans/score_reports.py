@@ -240,6 +240,28 @@ def score_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) -> D
     )
 
 
+def auc_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly AUC of each model against the opens of campaign messages, and an alert where it has fallen.
+
+    A message counts with the customer's latest score at the time of sending.
+    Each month is compared with the model's first one by a one-sided test at the
+    five percent level.
+    """
+    sent = tables.messages(spark, tables_dir).select("send_id", "customer_id", "sent_at", "opened")
+    before = sent.join(tables.scores_raw(spark, tables_dir), "customer_id").where("scored_at <= sent_at")
+    scored = before.groupBy("send_id", "model_name", "sent_at", "opened").agg(F.max_by("score", "scored_at").alias("score"))
+    kind = F.struct("model_name", F.date_format("sent_at", "yyyy-MM").alias("month"))
+    measured = metrics.auc_with_error(scored.where("score is not null").select(kind.alias("group"), "score", "opened"), "group")
+    first = Window.partitionBy("group.model_name").orderBy("group.month")
+    at_first = lambda name: F.first(name).over(first)
+    apart = F.sqrt(at_first("standard_error") ** 2 + F.col("standard_error") ** 2)
+    later = (F.row_number().over(first) > 1) & (apart > 0)
+    return measured.select(
+        "group.model_name", "group.month", (F.col("positives") + F.col("negatives")).alias("messages"), F.col("positives").alias("opens"),
+        "roc_auc", "standard_error", F.when(later, (at_first("roc_auc") - F.col("roc_auc")) / apart).alias("z"),
+    ).withColumn("alert", F.coalesce(F.col("z") > 1.645, F.lit(False)))
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
 # their own names; the tests compare the Spark results with them.
 
@@ -472,3 +494,25 @@ o AS (SELECT *, count(*) OVER (PARTITION BY arm) AS m,
              row_number() OVER (PARTITION BY arm ORDER BY CASE WHEN arm = 'model' THEN -score
                                 ELSE {_DRAW_U.replace('salt', "'test-send'")} END, customer_id) AS place FROM a)
 SELECT customer_id, arm, score, place <= floor(0.3::DOUBLE * m) AS send FROM o"""
+
+AUC_ALERTS_SQL = """WITH r AS (
+  SELECT s.send_id, s.customer_id, s.sent_at, CAST(coalesce(bool_or(o.opened_at >= s.sent_at), false) AS INT) AS opened
+  FROM campaign_sends s LEFT JOIN campaign_opens o USING (send_id) GROUP BY ALL),
+m AS (SELECT p.model_name, strftime(r.sent_at, '%Y-%m') AS month, r.send_id, r.opened, p.score
+      FROM r JOIN propensity_scores p ON p.customer_id = r.customer_id AND p.scored_at <= r.sent_at
+      QUALIFY row_number() OVER (PARTITION BY r.send_id, p.model_name ORDER BY p.scored_at DESC) = 1),
+s AS (SELECT * FROM m WHERE score IS NOT NULL),
+pairs AS (SELECT a.model_name, a.month, a.send_id AS x, b.send_id AS y,
+            CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END AS won
+          FROM s a JOIN s b ON a.model_name = b.model_name AND a.month = b.month AND a.opened = 1 AND b.opened = 0),
+px AS (SELECT model_name, month, var_samp(v) AS v, count(*) AS p FROM
+         (SELECT model_name, month, x, avg(won) AS v FROM pairs GROUP BY ALL) GROUP BY ALL),
+py AS (SELECT model_name, month, var_samp(v) AS w, count(*) AS n FROM
+         (SELECT model_name, month, y, avg(won) AS v FROM pairs GROUP BY ALL) GROUP BY ALL),
+e AS (SELECT model_name, month, p + n AS messages, p AS opens, roc_auc, sqrt(v / p + w / n) AS standard_error
+      FROM (SELECT model_name, month, avg(won) AS roc_auc FROM pairs GROUP BY ALL)
+      JOIN px USING (model_name, month) JOIN py USING (model_name, month) WHERE p >= 2 AND n >= 2),
+z AS (SELECT *, CASE WHEN row_number() OVER f > 1 THEN (first(roc_auc) OVER f - roc_auc)
+                  / nullif(sqrt(first(standard_error) OVER f ** 2 + standard_error ** 2), 0) END AS z
+      FROM e WINDOW f AS (PARTITION BY model_name ORDER BY month))
+SELECT *, coalesce(z > 1.645, false) AS alert FROM z"""

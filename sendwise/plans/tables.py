@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sendwise.session import table_path
 from sendwise.sources.campaign import CAMPAIGN_SCHEMA, curate_campaign, distinct_customers
+from sendwise.sources.messages import with_opened
 from sendwise.sources.requests import read_requests
 from sendwise.sources.scores import current_model_scores, latest_scores, read_scores
 from sendwise.sources.transactions import distinct_transactions, read_transactions
@@ -73,3 +74,9 @@ def scored_population(
         cust = cust.filter(F.col("opened").isNotNull())
     cur = current_model_scores(scores_raw(spark, tables_dir), model).filter(F.col("score").isNotNull())
     return cur.join(cust, "customer_id")
+
+
+def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign messages with ``opened``, 1 when an open that counts was reported."""
+    read = lambda name: spark.read.parquet(table_path(tables_dir, name))
+    return with_opened(read("campaign_sends"), read("campaign_opens").select("send_id", "opened_at"))

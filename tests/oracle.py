@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("campaign_customers", "card_transactions", "propensity_scores", "score_requests", "model_runs", "experiments")
+TABLES = ("campaign_customers", "card_transactions", "propensity_scores", "score_requests", "model_runs", "experiments", "campaign_sends", "campaign_opens")
 
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
