@@ -9,6 +9,7 @@ a pattern by their rank among the pieces of their length.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sendwise.llm.common import documents, saved
+from sendwise.llm.common import documents, in_parts, saved
 from sendwise.llm.tokens import byte_level_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
@@ -74,19 +75,18 @@ def cut_pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, size
     def run(batches):
         encode, ranks, part = byte_level_encoder(tokenizer), defaultdict(int), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for at in range(0, len(texts), 200):
-                rows = []
-                for key, ids in zip(batch.column(0)[at : at + 200].to_pylist(), encode(texts[at : at + 200]), strict=True):
-                    ids += end
-                    total = len(ids) // 4
-                    for start in range(0, total, size):
-                        length = min(size, total - start)
-                        rows.append((key, start, length, total, ids[4 * start : 4 * (start + length)], part, ranks[length]))
-                        ranks[length] += 1
-                columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "length", "doc_tokens", "ids", "part", "rank"])
+        for batch in chain.from_iterable(map(in_parts, batches)):
+            keys, texts = (c.to_pylist() for c in batch.columns)
+            rows = []
+            for key, ids in zip(keys, encode(texts), strict=True):
+                ids += end
+                total = len(ids) // 4
+                for start in range(0, total, size):
+                    length = min(size, total - start)
+                    rows.append((key, start, length, total, ids[4 * start : 4 * (start + length)], part, ranks[length]))
+                    ranks[length] += 1
+            columns = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "length", "doc_tokens", "ids", "part", "rank"])
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, part bigint, rank bigint"
     return docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(run, schema)

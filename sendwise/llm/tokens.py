@@ -16,15 +16,17 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sendwise.llm.common import documents, saved, shared_folder
+from sendwise.llm.common import documents, in_parts, saved, shared_folder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 2
@@ -34,7 +36,7 @@ _PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _tokenizers: dict[str, tuple[Tokenizer, tuple[str, ...]]] = {}
-_words: dict[tuple[str, str], dict[str, bytes]] = {}
+_words: dict[str, _Words] = {}
 
 Encoder = Callable[[list[str | None]], list[bytes]]
 
@@ -53,18 +55,53 @@ def _load(path: str) -> tuple[Tokenizer, tuple[str, ...]]:
     return _tokenizers[path]
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _remember(words: dict[str, bytes], tokenizer: Tokenizer, cut: list[list[str]], before: str = "") -> None:
-    """Encode those of the words that are not known yet; a full memory is emptied first."""
-    wanted = set().union(*cut)
-    new = list(wanted - words.keys())
-    if len(words) + len(new) > CACHED_WORDS:
-        words.clear()
-        new = list(wanted)
-    words.update(zip(new, _ids(tokenizer, [before + w for w in new]), strict=True))
+class _Words:
+    """The ids of all words met so far, side by side in one array; a full memory is emptied first."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        found = _ids(self.tokenizer, words)
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+
+    def encode(self, distinct: list[str], which: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """Ids of texts that consist of the words ``distinct[which]``, cut at ``bounds``; each word is looked up once."""
+        new = [w for w in distinct if w not in self.places]
+        if len(self.places) + len(new) > CACHED_WORDS:
+            self._clear()
+            new = distinct
+        if new:
+            self._learn(new)
+        places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[which]
+        first, size = self.ends[places], self.ends[places + 1] - self.ends[places]
+        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(size)])
+        data = self.ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[bounds]).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+def _numbered(words: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The distinct words, and the number of each word among them."""
+    coded = words.dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+
+def _apart(texts: list[str | None], columnar: np.ndarray, fast: Callable, slow: Callable) -> list[bytes]:
+    """Encode the texts that ``columnar`` marks together, and the others one by one."""
+    out = dict(zip(np.flatnonzero(columnar).tolist(), fast([t for t, c in zip(texts, columnar, strict=True) if c]), strict=True))
+    return [out[i] if i in out else slow(t) for i, t in enumerate(texts)]
 
 
 def byte_level_encoder(path: str) -> Encoder:
@@ -75,19 +112,34 @@ def byte_level_encoder(path: str) -> Encoder:
     and then looked up.  The ids are those of the whole text.
     """
     tokenizer, special = _load(path)
-    words = _words.setdefault((path, " "), {})
+    words = _words.setdefault(path, _Words(tokenizer))
+
+    def one(text: str | None) -> bytes:
+        if text is None or any(s in text for s in special):
+            return array("I", _ids(tokenizer, [text or ""])[0]).tobytes()
+        first, *rest = _BETWEEN_WORDS.split(text)
+        distinct, which = _numbered(pa.array([first, *(" " + w for w in rest)]))
+        return words.encode(distinct, which, np.array([0, len(which)]))[0]
+
+    def many(texts: list[str]) -> list[bytes]:
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        bounds = cut.offsets.to_numpy()
+        distinct, which = _numbered(cut.flatten())
+        # A text that begins or ends a word with white space, or has two spaces, is cut with more care.
+        loose = np.fromiter((not w or w[0].isspace() or w[-1].isspace() for w in distinct), bool, len(distinct))
+        plain = ~np.logical_or.reduceat(loose[which], bounds[:-1]) if texts else np.zeros(0, bool)
+        starts = np.zeros(len(which), bool)
+        starts[bounds[:-1]] = True
+        # First words have no space before them and are words of their own.
+        which = which + len(distinct) * starts
+        used, which = np.unique(which, return_inverse=True)
+        named = [distinct[i - len(distinct)] if i >= len(distinct) else " " + distinct[i] for i in used.tolist()]
+        found = words.encode(named, which, bounds)
+        return [ids if fine else one(t) for ids, fine, t in zip(found, plain.tolist(), texts, strict=True)]
 
     def encode(texts: list[str | None]) -> list[bytes]:
-        whole = [t is None or any(s in t for s in special) for t in texts]
-        cut = [[t or ""] if w else t.split(" ") for w, t in zip(whole, texts, strict=True)]
-        new = set().union(*[c[1:] for c in cut]) - words.keys()
-        loose = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        for i, c in enumerate(cut):
-            if len(c) > 1 and (not c[0] or c[0][-1].isspace() or (loose and not loose.isdisjoint(c))):
-                cut[i] = _BETWEEN_WORDS.split(texts[i])
-        _remember(words, tokenizer, [c[1:] for c in cut], " ")
-        first = _ids(tokenizer, [c[0] for c in cut])
-        return [f + b"".join(map(words.__getitem__, c[1:])) for f, c in zip(first, cut, strict=True)]
+        whole = np.array([t is None or any(s in t for s in special) for t in texts], bool)
+        return _apart(texts, ~whole, many, one)
 
     return encode
 
@@ -98,16 +150,18 @@ def word_encoder(path: str) -> Encoder:
     Each word is encoded once and then looked up; the ids are those of the whole text.
     """
     tokenizer, special = _load(path)
-    words = _words.setdefault((path, ""), {})
+    words = _words.setdefault(path, _Words(tokenizer))
+
+    def one(text: str | None) -> bytes:
+        return array("I", _ids(tokenizer, [text or ""])[0]).tobytes()
+
+    def many(texts: list[str]) -> list[bytes]:
+        cut = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+        return words.encode(*_numbered(cut.flatten()), cut.offsets.to_numpy())
 
     def encode(texts: list[str | None]) -> list[bytes]:
-        whole = [t is not None and (any(s in t for s in special) or bool(_SEPARATORS.search(t))) for t in texts]
-        cut = [[] if w or t is None else t.split() for w, t in zip(whole, texts, strict=True)]
-        _remember(words, tokenizer, cut)
-        return [
-            _ids(tokenizer, [t])[0] if w else b"".join(map(words.__getitem__, c))
-            for w, t, c in zip(whole, texts, cut, strict=True)
-        ]
+        whole = np.array([t is None or any(s in t for s in special) or bool(_SEPARATORS.search(t)) for t in texts], bool)
+        return _apart(texts, ~whole, many, one)
 
     return encode
 
@@ -184,13 +238,12 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, out, first = word_encoder(tokenizer), None, None
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            keys, texts = (c.to_pylist() for c in batch.columns)
-            for at in range(0, len(keys), 200):
-                for key, ids in zip(keys[at : at + 200], encode(texts[at : at + 200]), strict=True):
-                    if out is None:
-                        out, first = _SequenceFile(folder, size, _id_type(tokenizer, end_id)), key
-                    out.add(key, np.frombuffer(ids + end, "<u4"))
+        for part in chain.from_iterable(map(in_parts, batches)):
+            keys, texts = (c.to_pylist() for c in part.columns)
+            for key, ids in zip(keys, encode(texts), strict=True):
+                if out is None:
+                    out, first = _SequenceFile(folder, size, _id_type(tokenizer, end_id)), key
+                out.add(key, np.frombuffer(ids + end, "<u4"))
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [out.path], "first_id": [first], "n_tokens": [out.total]})
