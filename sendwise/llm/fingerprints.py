@@ -2,8 +2,9 @@
 
 Only terms within a band of inverse document frequency count, since very
 common terms say little and very rare ones change with every edit.  Several
-random subsets of that lexicon each give one hash of a text's sorted distinct
-terms, so an edit changes only the hashes of the subsets that hold its terms.
+random subsets of that lexicon each give one hash of a text's distinct terms, so
+an edit changes only the hashes of the subsets that hold its terms.  Subsets of
+several fixed densities suit short and long texts alike.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from sendwise.llm.common import documents
 from sendwise.llm.near_duplicates import mix
 
 SUBSETS = 64
+# A subset of density k has each term of the lexicon with a chance of 2**-k.
+DENSITIES = (0, 2, 4, 6, 8, 10)
 IDF_BAND = (math.log(20), math.log(2000))
 _HELD_TERMS = 300_000
 _SALTS = mix(np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -34,8 +37,17 @@ def terms(text: str | None) -> set[str]:
     return set((text or "").lower().split())
 
 
+def hashed(words: set[str]) -> np.ndarray:
+    """The sorted 64-bit hashes of terms."""
+    return np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+
+
 def document_frequencies(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """In how many documents each term occurs: ``term, n``."""
+    """In how many documents each term occurs: ``term, n``, with terms as 64-bit hashes."""
+
+    def counted(found: Counter[str]) -> pa.RecordBatch:
+        terms = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+        return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(found.values(), pa.int64())], ["term", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
@@ -43,16 +55,16 @@ def document_frequencies(docs: DataFrame, text_col: str = "text") -> DataFrame:
             for text in batch.column(0).to_pylist():
                 found.update(terms(text))
                 if len(found) > _HELD_TERMS:
-                    yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["term", "n"])
+                    yield counted(found)
                     found.clear()
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["term", "n"])
+            yield counted(found)
 
-    return docs.select(text_col).mapInArrow(count, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def fit_lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = IDF_BAND) -> frozenset[str]:
-    """The terms whose inverse document frequency over all documents lies in ``band``.
+def fit_lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = IDF_BAND) -> np.ndarray:
+    """The terms whose inverse document frequency over all documents lies in ``band``, as sorted hashes.
 
     A term of the band is in at least ``exp(-band[1])`` of the documents, so
     the lexicon has at most ``exp(band[1])`` times as many terms as a document
@@ -61,44 +73,43 @@ def fit_lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, floa
     total = docs.count()
     low, high = total * math.exp(-band[1]), total * math.exp(-band[0])
     found = document_frequencies(docs, text_col).where((F.col("n") >= low) & (F.col("n") <= high))
-    return frozenset(found.select("term").toArrow().column("term").to_pylist())
+    return np.sort(found.select("term").toArrow().column("term").to_numpy().view(np.uint64))
 
 
-def fingerprint(text: str | None, lexicon: frozenset[str]) -> str:
+def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
     """The fingerprint of one text.
 
-    It holds a 16-bit hash for each subset at two subset sizes, chosen so that
-    a subset has about one of the text's terms; zero stands for no term.  A
-    text without a term of the lexicon gets one hash of all its terms.
+    It holds an 8-bit hash for each subset of each density; zero stands for no
+    term.  A text without a term of the lexicon gets one hash of all its terms.
     """
-    words = terms(text)
-    telling = sorted(words & lexicon)
-    if not telling:
-        return "all:" + xxhash.xxh3_64_hexdigest(" ".join(sorted(words)))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, telling), np.uint64, len(telling))
-    drawn = mix(hashes[:, None] + _SALTS[None, :])
-    values = drawn >> np.uint64(32)
-    level = int(math.log2(len(telling)))
-    parts = []
-    for size in (level, level + 1):
-        member = (drawn & np.uint64((1 << size) - 1)) == 0
-        total = np.where(member, values, np.uint64(0)).sum(axis=0, dtype=np.uint64)
-        short = np.where(member.any(axis=0), total % np.uint64(65535) + np.uint64(1), np.uint64(0))
-        parts.append(f"{size}:{short.astype('>u2').tobytes().hex()}")
-    return ",".join(parts)
+    words = hashed(terms(text))
+    telling = words[lexicon[np.minimum(np.searchsorted(lexicon, words), len(lexicon) - 1)] == words] if len(lexicon) else words[:0]
+    if not len(telling):
+        return "all:" + xxhash.xxh3_64_hexdigest(words.tobytes())
+    drawn = mix(telling[:, None] + _SALTS[None, :]).ravel()
+    at, parts = np.arange(len(drawn)), []
+    for density in DENSITIES:
+        at = at[drawn[at] & np.uint64((1 << density) - 1) == 0]
+        # Sums of 32-bit values are exact in doubles.
+        total = np.bincount(at % SUBSETS, (drawn[at] >> np.uint64(32)).astype(float), SUBSETS)
+        parts.append(np.where(np.bincount(at % SUBSETS, minlength=SUBSETS) > 0, total % 255 + 1, 0).astype(np.uint8))
+    return np.concatenate(parts).tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
-    """The share of equal hashes among the subsets in which either text has terms, from 0 to 1."""
+    """The share of equal hashes among the subsets in which either text has terms, from 0 to 1.
+
+    Of the densities at which half of the subsets have terms of both texts, the lowest counts.
+    """
     if a == b:
         return 1.0
-    x, y = (dict(p.split(":") for p in f.split(",")) for f in (a, b))
-    shared = [size for size in x if size in y and size != "all"]
-    if not shared:
+    if a.startswith("all:") or b.startswith("all:"):
         return 0.0
-    u, v = (np.frombuffer(bytes.fromhex(f[max(shared, key=int)]), ">u2") for f in (x, y))
+    x, y = (np.frombuffer(bytes.fromhex(f), np.uint8).reshape(len(DENSITIES), SUBSETS) for f in (a, b))
+    filled = ((x != 0) & (y != 0)).sum(axis=1) * 2 >= SUBSETS
+    u, v = x[np.flatnonzero(filled)[-1]], y[np.flatnonzero(filled)[-1]]
     some = (u != 0) | (v != 0)
-    return float(((u == v) & some).sum() / max(some.sum(), 1))
+    return float(((u == v) & some).sum() / some.sum())
 
 
 def with_next(docs: DataFrame, id_col: str, parts: int) -> DataFrame:

@@ -5,6 +5,7 @@ All texts, passwords and keys here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sendwise.llm.common import saved, shared_folder
+from sendwise.llm.common import documents, saved, shared_folder
 from sendwise.llm.fingerprints import edited_fingerprints
 from sendwise.llm.languages import document_languages, fit_languages, identify_languages
 from sendwise.llm.mixing import WORD, mix_sources, mixed_texts, permuted, targets
@@ -88,6 +89,21 @@ def test_edited_texts_and_equal_fingerprints(docs):
         assert marks.setdefault(text, rows[i].fingerprint) == rows[i].fingerprint
 
 
+def test_edits_against_a_plain_version(spark, mid_dir):
+    rows = edited_fingerprints(documents(spark, mid_dir)).collect()
+    texts = {r.doc_id: r.text or "" for r in documents(spark, mid_dir).collect()}
+    order = sorted(texts, reverse=True)
+    after = dict(zip(order, order[1:] + order[:1], strict=True))
+    lost = 0
+    for r in rows:
+        text, following = texts[r.doc_id], texts[after[r.doc_id]]
+        cut = len(text) // 3
+        assert r.edited_sha256 == hashlib.sha256((text[: len(text) - cut] + following[:cut]).encode()).hexdigest()
+        assert 0 <= r.near_next <= 1 and (r.near_next == 1 or text != following)
+        lost += r.near_edited <= r.near_next and text != following
+    assert len(rows) == len(texts) and lost <= 0.03 * len(rows)
+
+
 def test_secrets_and_masks(spark):
     lone, shared = "Zx81kPq0LmN7vB3tYw5R", "Ab12cD34eF56gH78iJ90"
     rows = [(1, f'é password = "hunter2hunter2" and {lone} end', "en", "a", 0), (2, "token: short AKIA" + "B" * 16, "en", "b", 0)]
