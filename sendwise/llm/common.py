@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from sendwise.session import ensure_checkpoint_dir, table_path
 
@@ -42,6 +44,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 PART_BYTES = 4 << 20
+MAP_BITS = 26
+_BLOCK_BITS = 32_768
 
 
 def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -65,6 +69,37 @@ def by_batch(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) ->
     return run
 
 
+def bit_map(rows: DataFrame, hashes: Column, map_bits: int = MAP_BITS) -> Broadcast:
+    """A bit map of 64-bit hashes by their lowest ``map_bits`` bits, of one size for any number of rows.
+
+    Tasks use it to leave out what cannot match.  It never misses a hash, but may
+    have others by chance, more of them the fuller it is.
+    """
+    # The functions count positions from 1, so that bit 0 of block 0 belongs to position 1.
+    place = hashes.bitwiseAND(F.lit((1 << map_bits) - 1)) + 1
+    blocks = rows.groupBy((F.bitmap_bucket_number(place) - 1).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros((max(1, (1 << map_bits) // _BLOCK_BITS), min(1 << map_bits, _BLOCK_BITS) // 8), np.uint8)
+    for row in blocks.toLocalIterator():
+        out[row["block"]] = np.frombuffer(row["bits"], np.uint8)[: out.shape[1]]
+    return rows.sparkSession.sparkContext.broadcast(out.ravel())
+
+
+def in_bit_map(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the unsigned 64-bit values a bit map has."""
+    place = values & np.uint64(len(bits) * 8 - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+
+
+def possible_matches(df: DataFrame, hashes: Column, bits: Broadcast) -> DataFrame:
+    """The rows whose hash a bit map has; only the hashes go to Python."""
+
+    @F.arrow_udf(BooleanType())
+    def known(values: pa.Array) -> pa.Array:
+        return pa.array(in_bit_map(bits.value, values.to_numpy().view(np.uint64)))
+
+    return df.where(known(hashes))
+
+
 def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """The smallest index that links a-b reach from each of n indices."""
     root = np.arange(n)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendwise.llm.common import by_batch, components, documents, saved, smallest_linked
+from sendwise.llm.common import bit_map, by_batch, components, documents, possible_matches, saved, smallest_linked
 
 BANDS, ROWS = 32, 6
 CELL_ROWS = 512
@@ -134,9 +134,8 @@ def _sketch_batches(weighted: bool):
     return lambda: each
 
 
-def _alike(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs(a, b)`` whose shingle sets have the similarity or more."""
-    sets = sketches.select("id", "shingles")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -217,10 +216,13 @@ def near_duplicates(
         .select("band", F.col("c.id").alias("centre"), F.col("c.size").alias("centre_size"), "n")
     )
     members = saved(banded.join(saved(centres, "centres"), "band"), "members")
+    # Most documents share no bucket, so their sets stay out of the joins.
+    shared = bit_map(members, F.xxhash64("id"))
+    sets = saved(possible_matches(sketches, F.xxhash64("id"), shared).select("id", "shingles"), "sets")
     close = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
     tried = members.where((F.col("id") != F.col("centre")) & close(F.col("size"), F.col("centre_size")))
     links = saved(
-        _alike(tried.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), sketches, similarity),
+        _alike(tried.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), sets, similarity),
         "links",
     )
     reached = saved(components(links), "reached")
@@ -239,7 +241,7 @@ def near_duplicates(
         labelled.join(split, "band", "left_semi")
         .withColumn("cell", F.pmod(F.xxhash64("id"), cells).cast("int"))
         .select("band", "id", "part", "cell", F.explode(F.sequence(F.lit(0), cells - 1)).alias("other"))
-        .join(sketches.select("id", "shingles"), "id")
+        .join(sets, "id")
         .select("band", F.least("cell", "other").alias("first"), F.greatest("cell", "other").alias("second"), "id", "part", "shingles")
     )
     more = saved(celled.groupBy("band", "first", "second").applyInArrow(_compare(similarity), "a bigint, b bigint"), "more")

@@ -23,17 +23,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sendwise.llm.common import documents, saved
+from sendwise.llm.common import MAP_BITS, bit_map, documents, in_bit_map, saved
 from sendwise.llm.near_duplicates import mix
 
 MIN_COUNT = 100
 MAX_WORDS = 5
 SHARD_WORDS = 3_000_000
-MAP_BITS = 26
 UNKNOWN_LANGUAGE = "und"
 _BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
-_BLOCK_BITS = 32_768
 _STEP = 1 << 17
 
 
@@ -70,11 +68,6 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield record(lang, *shard)
 
 
-def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(len(bits) * 8 - 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
-
-
 def _runs(ids: np.ndarray, hashes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each length the hashes of all runs of so many words; runs over a break are not told apart here."""
     words = hashes[ids]
@@ -133,10 +126,10 @@ def _counted(size: int, candidates: Broadcast, shorter: Broadcast | None):
             at = _inside(ids, size)
             for length, run in _runs(ids, hashes, size):
                 if length == size - 1:
-                    known = _has(shorter.value, run)
+                    known = in_bit_map(shorter.value, run)
                     at &= known[:-1] & known[1:]
             found = run[at]
-            found = found[_has(candidates.value, found)]
+            found = found[in_bit_map(candidates.value, found)]
             names, counts = np.unique(found, return_counts=True)
             shard = pa.array(np.full(len(names), row["shard"].as_py()))
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts), shard], ["hash", "n", "shard"])
@@ -170,14 +163,6 @@ def _spelled(longest: int):
     return run
 
 
-def _bit_map(spark: SparkSession, blocks: DataFrame, map_bits: int) -> Broadcast:
-    """Join blocks ``block, bits`` to one bit map of ``2 ** map_bits`` bits that every task can read."""
-    out = np.zeros((max(1, (1 << map_bits) // _BLOCK_BITS), min(1 << map_bits, _BLOCK_BITS) // 8), np.uint8)
-    for row in blocks.toLocalIterator():
-        out[row["block"]] = np.frombuffer(row["bits"], np.uint8)[: out.shape[1]]
-    return spark.sparkContext.broadcast(out.ravel())
-
-
 def count_phrases(
     docs: DataFrame,
     min_count: int = MIN_COUNT,
@@ -213,17 +198,11 @@ def count_phrases(
         found = counts.groupBy("hash").agg(F.sum("n").alias("n"), F.min_by("shard", F.xxhash64("hash", "shard")).alias("shard"))
         return saved(found.where(F.col("n") >= min_count), "frequent")
 
-    def as_map(found: DataFrame) -> Broadcast:
-        # The functions count positions from 1, so that bit 0 of block 0 belongs to position 1.
-        place = F.col("hash").bitwiseAND(F.lit((1 << map_bits) - 1)) + 1
-        blocks = found.groupBy((F.bitmap_bucket_number(place) - 1).alias("block"))
-        return _bit_map(spark, blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")), map_bits)
-
     reached = supported.mapInArrow(_mined(longest), "hash bigint, over double").groupBy("hash").agg(F.sum("over").alias("over"))
-    candidates = as_map(reached.where("over > 0.999999"))
+    candidates = bit_map(reached.where("over > 0.999999"), F.col("hash"), map_bits)
     levels = []
     for size in range(1, longest + 1):
-        shorter = as_map(levels[-1]) if levels else None
+        shorter = bit_map(levels[-1], F.col("hash"), map_bits) if levels else None
         levels.append(frequent(size, shorter))
         if shorter:
             shorter.unpersist()
