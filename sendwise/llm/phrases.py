@@ -28,7 +28,7 @@ from sendwise.llm.near_duplicates import mix
 
 MIN_COUNT = 100
 MAX_WORDS = 5
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 _BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
@@ -190,7 +190,9 @@ def count_phrases(
     share = F.greatest(F.ceil(F.lit(min_count) * F.col("n_words") / F.greatest("n", F.lit(1))).cast("bigint"), F.lit(1))
     # A phrase that no shard finds occurs at most one time less in each than its support there.
     missing = shards.select("lang", "n_words").join(languages, "lang").groupBy("lang").agg((min_count - F.sum(share - 1)).alias("missing"))
-    supported = shards.join(languages.join(missing, "lang"), "lang").select("ids", "hashes", share.alias("support"), "missing")
+    # As a saved table it is known to be small, so the shards stay where they are.
+    bounds = saved(languages.join(missing, "lang"), "bounds")
+    supported = shards.join(bounds, "lang").select("ids", "hashes", share.alias("support"), "missing")
     ids = shards.select("shard", "ids", "hashes")
 
     def frequent(size: int, shorter: Broadcast | None) -> DataFrame:

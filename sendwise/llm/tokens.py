@@ -30,7 +30,7 @@ from sendwise.llm.common import documents, in_parts, saved, shared_folder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _BATCH_ROWS = 64
 _PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("length", pa.int32())]))
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -68,13 +68,18 @@ class _Words:
 
     def _clear(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(CACHED_WORDS + 1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
         found = _ids(self.tokenizer, words)
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        first, last = len(self.places), len(self.places) + len(words)
+        self.places.update(zip(words, range(first, last), strict=True))
+        if last >= len(self.ends):
+            self.ends = np.resize(self.ends, 2 * last)
+        self.ends[first + 1 : last + 1] = self.ends[first] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        if self.ends[last] > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * self.ends[last])
+        self.ids[self.ends[first] : self.ends[last]] = np.fromiter(chain.from_iterable(found), np.uint32)
 
     def encode(self, distinct: list[str], which: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """Ids of texts that consist of the words ``distinct[which]``, cut at ``bounds``; each word is looked up once."""
@@ -98,10 +103,10 @@ def _numbered(words: pa.Array) -> tuple[list[str], np.ndarray]:
     return coded.dictionary.to_pylist(), coded.indices.to_numpy()
 
 
-def _apart(texts: list[str | None], columnar: np.ndarray, fast: Callable, slow: Callable) -> list[bytes]:
-    """Encode the texts that ``columnar`` marks together, and the others one by one."""
-    out = dict(zip(np.flatnonzero(columnar).tolist(), fast([t for t, c in zip(texts, columnar, strict=True) if c]), strict=True))
-    return [out[i] if i in out else slow(t) for i, t in enumerate(texts)]
+def _apart(texts: list[str | None], marked: np.ndarray, encode: Encoder, encode_others: Encoder) -> list[bytes]:
+    """Encode the texts that are ``marked`` in one way and the others in another."""
+    found, others = (iter(f([t for t, m in zip(texts, marked, strict=True) if m == own])) for f, own in ((encode, True), (encode_others, False)))
+    return [next(found) if m else next(others) for m in marked]
 
 
 def byte_level_encoder(path: str) -> Encoder:
@@ -115,11 +120,13 @@ def byte_level_encoder(path: str) -> Encoder:
     words = _words.setdefault(path, _Words(tokenizer))
 
     def one(text: str | None) -> bytes:
-        if text is None or any(s in text for s in special):
-            return array("I", _ids(tokenizer, [text or ""])[0]).tobytes()
-        first, *rest = _BETWEEN_WORDS.split(text)
-        distinct, which = _numbered(pa.array([first, *(" " + w for w in rest)]))
-        return words.encode(distinct, which, np.array([0, len(which)]))[0]
+        return array("I", _ids(tokenizer, [text or ""])[0]).tobytes()
+
+    def spaced(texts: list[str]) -> list[bytes]:
+        """Texts with other white space than single spaces between words."""
+        cut = [_BETWEEN_WORDS.split(t) for t in texts]
+        named = [w for first, *rest in cut for w in (first, *(" " + r for r in rest))]
+        return words.encode(*_numbered(pa.array(named, pa.string())), np.cumsum([0, *map(len, cut)]))
 
     def many(texts: list[str]) -> list[bytes]:
         cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
@@ -128,18 +135,19 @@ def byte_level_encoder(path: str) -> Encoder:
         # A text that begins or ends a word with white space, or has two spaces, is cut with more care.
         loose = np.fromiter((not w or w[0].isspace() or w[-1].isspace() for w in distinct), bool, len(distinct))
         plain = ~np.logical_or.reduceat(loose[which], bounds[:-1]) if texts else np.zeros(0, bool)
+        if not plain.all():
+            return _apart(texts, plain, many, spaced)
         starts = np.zeros(len(which), bool)
         starts[bounds[:-1]] = True
         # First words have no space before them and are words of their own.
         which = which + len(distinct) * starts
         used, which = np.unique(which, return_inverse=True)
         named = [distinct[i - len(distinct)] if i >= len(distinct) else " " + distinct[i] for i in used.tolist()]
-        found = words.encode(named, which, bounds)
-        return [ids if fine else one(t) for ids, fine, t in zip(found, plain.tolist(), texts, strict=True)]
+        return words.encode(named, which, bounds)
 
     def encode(texts: list[str | None]) -> list[bytes]:
         whole = np.array([t is None or any(s in t for s in special) for t in texts], bool)
-        return _apart(texts, ~whole, many, one)
+        return _apart(texts, ~whole, many, lambda others: list(map(one, others)))
 
     return encode
 
@@ -161,7 +169,7 @@ def word_encoder(path: str) -> Encoder:
 
     def encode(texts: list[str | None]) -> list[bytes]:
         whole = np.array([t is None or any(s in t for s in special) or bool(_SEPARATORS.search(t)) for t in texts], bool)
-        return _apart(texts, ~whole, many, one)
+        return _apart(texts, ~whole, many, lambda others: list(map(one, others)))
 
     return encode
 
