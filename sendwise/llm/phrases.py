@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -116,49 +117,46 @@ def _mined(longest: int):
     return run
 
 
-def _counted(size: int, candidates: Broadcast, shorter: Broadcast | None):
-    """How often each shard has the candidates of one length whose shorter parts are frequent."""
+def _counted_words(candidates: Broadcast):
+    """How often each shard has the candidates among its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, ids, hashes in _each_shard(batches):
+            counts = np.bincount(ids, minlength=len(hashes))
+            known = np.flatnonzero(in_bit_map(candidates.value, hashes))
+            known = known[known > 0]
+            words = row["names"].values.take(pa.array(known)).to_pylist()
+            said = pa.array([w.decode("utf-8", "replace") for w in words], pa.string())
+            lang = pa.array([row["lang"].as_py()] * len(known), pa.string())
+            columns = [pa.array(hashes[known].view(np.int64)), pa.array(counts[known]), lang, said]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "n", "lang", "phrase"])
+
+    return run
+
+
+def _counted(size: int, candidates: Broadcast, shorter: Broadcast):
+    """How often each shard has the candidates of one length whose shorter parts are frequent.
+
+    Each comes with the hashes of its ``head``, all words but the last, and of its ``last`` word.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids, hashes in _each_shard(batches):
             if len(ids) <= size:
                 continue
             at = _inside(ids, size)
             for length, run in _runs(ids, hashes, size):
                 if length == size - 1:
                     known = in_bit_map(shorter.value, run)
-                    at &= known[:-1] & known[1:]
+                    at = np.flatnonzero(at & known[:-1] & known[1:])
+                    heads = run[at]
             found = run[at]
-            found = found[in_bit_map(candidates.value, found)]
-            names, counts = np.unique(found, return_counts=True)
-            shard = pa.array(np.full(len(names), row["shard"].as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts), shard], ["hash", "n", "shard"])
-
-    return run
-
-
-def _spelled(longest: int):
-    """The words of the phrases that a shard is asked for."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, ids, hashes in _each_shard(batches):
-            wanted = np.sort(np.array(row["wanted"].as_py(), np.int64).view(np.uint64))
-            out = []
-            for size, run in _runs(ids, hashes, longest):
-                if len(run) < 2:
-                    break
-                inside = np.flatnonzero(_inside(ids, size))
-                place = np.minimum(np.searchsorted(wanted, run[inside]), len(wanted) - 1)
-                names, first = np.unique(run[inside[wanted[place] == run[inside]]], return_index=True)
-                starts = inside[wanted[place] == run[inside]][first]
-                words = row["names"].values.take(pa.array(ids[starts[:, None] + np.arange(size)].ravel())).to_pylist()
-                said = [b" ".join(words[i : i + size]).decode("utf-8", "replace") for i in range(0, len(words), size)]
-                out += zip(names.view(np.int64).tolist(), [size] * len(said), said, strict=True)
-            lang = row["lang"].as_py()
-            columns = list(zip(*out, strict=True)) or [(), (), ()]
-            types = (pa.int64(), pa.int32(), pa.string())
-            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(out), pa.string()), *arrays], ["lang", "hash", "size", "phrase"])
+            names, first, counts = np.unique(found, return_index=True, return_counts=True)
+            kept = in_bit_map(candidates.value, names)
+            first = first[kept]
+            columns = [names[kept], heads[first], hashes[ids[at[first] + size - 1]]]
+            arrays = [pa.array(c.view(np.int64)) for c in columns]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts[kept])], ["hash", "head", "last", "n"])
 
     return run
 
@@ -185,7 +183,7 @@ def count_phrases(
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"),
     )
     schema = "lang string, n_words bigint, ids binary, hashes binary, names array<binary>"
-    shards = saved(texts.mapInArrow(_shards, schema).withColumn("shard", F.monotonically_increasing_id()), "shards")
+    shards = saved(texts.mapInArrow(_shards, schema), "shards")
     languages = saved(shards.groupBy("lang").agg(F.sum("n_words").alias("n")), "languages")
     share = F.greatest(F.ceil(F.lit(min_count) * F.col("n_words") / F.greatest("n", F.lit(1))).cast("bigint"), F.lit(1))
     # A phrase that no shard finds occurs at most one time less in each than its support there.
@@ -193,29 +191,24 @@ def count_phrases(
     # As a saved table it is known to be small, so the shards stay where they are.
     bounds = saved(languages.join(missing, "lang"), "bounds")
     supported = shards.join(bounds, "lang").select("ids", "hashes", share.alias("support"), "missing")
-    ids = shards.select("shard", "ids", "hashes")
-
-    def frequent(size: int, shorter: Broadcast | None) -> DataFrame:
-        counts = ids.mapInArrow(_counted(size, candidates, shorter), "hash bigint, n bigint, shard bigint")
-        found = counts.groupBy("hash").agg(F.sum("n").alias("n"), F.min_by("shard", F.xxhash64("hash", "shard")).alias("shard"))
-        return saved(found.where(F.col("n") >= min_count), "frequent")
-
     reached = supported.mapInArrow(_mined(longest), "hash bigint, over double").groupBy("hash").agg(F.sum("over").alias("over"))
     candidates = bit_map(reached.where("over > 0.999999"), F.col("hash"), map_bits)
-    levels = []
-    for size in range(1, longest + 1):
-        shorter = bit_map(levels[-1], F.col("hash"), map_bits) if levels else None
-        levels.append(frequent(size, shorter))
-        if shorter:
-            shorter.unpersist()
-
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.union(level)
-    wanted = saved(found.groupBy("shard").agg(F.collect_list("hash").alias("wanted")), "wanted")
-    asked = shards.join(wanted, "shard").select("lang", "ids", "hashes", "names", "wanted")
-    spelled = asked.mapInArrow(_spelled(longest), "lang string, hash bigint, size int, phrase string")
-    return saved(spelled.join(found, "hash").select("lang", "size", "phrase", "n"), "phrases"), languages
+    words = shards.select("lang", "ids", "hashes", "names").mapInArrow(_counted_words(candidates), "hash bigint, n bigint, lang string, phrase string")
+    words = words.groupBy("hash").agg(F.sum("n").alias("n"), F.any_value("lang").alias("lang"), F.any_value("phrase").alias("phrase"))
+    words = saved(words.where(F.col("n") >= min_count).select("hash", "n", "lang", F.lit(1).alias("size"), "phrase"), "frequent")
+    levels, ids = [words], shards.select("ids", "hashes")
+    last = words.select(F.col("hash").alias("last"), F.col("phrase").alias("last_word"))
+    for size in range(2, longest + 1):
+        shorter = bit_map(levels[-1], F.col("hash"), map_bits)
+        counts = ids.mapInArrow(_counted(size, candidates, shorter), "hash bigint, head bigint, last bigint, n bigint")
+        found = counts.groupBy("hash").agg(F.sum("n").alias("n"), F.any_value("head").alias("head"), F.any_value("last").alias("last"))
+        heads = levels[-1].select(F.col("hash").alias("head"), "lang", F.col("phrase").alias("first_words"))
+        spelled = found.where(F.col("n") >= min_count).join(heads, "head").join(last, "last")
+        phrase = F.concat_ws(" ", "first_words", "last_word").alias("phrase")
+        levels.append(saved(spelled.select("hash", "n", "lang", F.lit(size).alias("size"), phrase), "frequent"))
+        shorter.unpersist()
+    candidates.unpersist()
+    return reduce(DataFrame.union, levels).select("lang", "size", "phrase", "n"), languages
 
 
 def collocations(phrases: DataFrame, languages: DataFrame) -> DataFrame:

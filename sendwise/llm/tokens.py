@@ -14,7 +14,6 @@ import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -55,8 +54,10 @@ def _load(path: str) -> tuple[Tokenizer, tuple[str, ...]]:
     return _tokenizers[path]
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    # The library's results take a hundred times the memory of the ids, so only a few are held at a time.
+    parts = (texts[at : at + 2000] for at in range(0, len(texts), 2000))
+    return [np.array(e.ids, np.uint32) for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
 
 class _Words:
@@ -79,7 +80,7 @@ class _Words:
         self.ends[first + 1 : last + 1] = self.ends[first] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         if self.ends[last] > len(self.ids):
             self.ids = np.resize(self.ids, 2 * self.ends[last])
-        self.ids[self.ends[first] : self.ends[last]] = np.fromiter(chain.from_iterable(found), np.uint32)
+        self.ids[self.ends[first] : self.ends[last]] = np.concatenate(found)
 
     def encode(self, distinct: list[str], which: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """Ids of texts that consist of the words ``distinct[which]``, cut at ``bounds``; each word is looked up once."""
@@ -120,7 +121,7 @@ def byte_level_encoder(path: str) -> Encoder:
     words = _words.setdefault(path, _Words(tokenizer))
 
     def one(text: str | None) -> bytes:
-        return array("I", _ids(tokenizer, [text or ""])[0]).tobytes()
+        return _ids(tokenizer, [text or ""])[0].tobytes()
 
     def spaced(texts: list[str]) -> list[bytes]:
         """Texts with other white space than single spaces between words."""
@@ -161,7 +162,7 @@ def word_encoder(path: str) -> Encoder:
     words = _words.setdefault(path, _Words(tokenizer))
 
     def one(text: str | None) -> bytes:
-        return array("I", _ids(tokenizer, [text or ""])[0]).tobytes()
+        return _ids(tokenizer, [text or ""])[0].tobytes()
 
     def many(texts: list[str]) -> list[bytes]:
         cut = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
