@@ -56,6 +56,8 @@ def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield from in_parts(batch.slice(half))
     elif batch.num_rows:
         yield batch
+        # Workers live on after a task, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def by_batch(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> Callable[[Iterator], Iterator]:

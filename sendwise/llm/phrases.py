@@ -29,7 +29,7 @@ from sendwise.llm.near_duplicates import mix
 
 MIN_COUNT = 100
 MAX_WORDS = 5
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_500_000
 UNKNOWN_LANGUAGE = "und"
 _BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
@@ -92,8 +92,9 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         columns = {name: batch.column(name) for name in batch.schema.names}
         for i in range(batch.num_rows):
-            ids = np.frombuffer(columns["ids"][i].as_py(), np.uint32)
-            yield {k: c[i] for k, c in columns.items()}, ids, np.frombuffer(columns["hashes"][i].as_py(), np.uint64)
+            ids, hashes = (np.frombuffer(columns[c][i].as_buffer(), t) for c, t in (("ids", np.uint32), ("hashes", np.uint64)))
+            yield {k: c[i] for k, c in columns.items()}, ids, hashes
+            pa.default_memory_pool().release_unused()
 
 
 def _mined(longest: int):
@@ -150,13 +151,12 @@ def _counted(size: int, candidates: Broadcast, shorter: Broadcast):
                     known = in_bit_map(shorter.value, run)
                     at = np.flatnonzero(at & known[:-1] & known[1:])
                     heads = run[at]
-            found = run[at]
-            names, first, counts = np.unique(found, return_index=True, return_counts=True)
-            kept = in_bit_map(candidates.value, names)
-            first = first[kept]
-            columns = [names[kept], heads[first], hashes[ids[at[first] + size - 1]]]
+            kept = in_bit_map(candidates.value, run[at])
+            at, heads = at[kept], heads[kept]
+            names, first, counts = np.unique(run[at], return_index=True, return_counts=True)
+            columns = [names, heads[first], hashes[ids[at[first] + size - 1]]]
             arrays = [pa.array(c.view(np.int64)) for c in columns]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts[kept])], ["hash", "head", "last", "n"])
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts)], ["hash", "head", "last", "n"])
 
     return run
 

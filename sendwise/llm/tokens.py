@@ -9,7 +9,6 @@ sequence belongs to which document.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import uuid
@@ -29,7 +28,7 @@ from sendwise.llm.common import documents, in_parts, saved, shared_folder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 2
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _BATCH_ROWS = 64
 _PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("length", pa.int32())]))
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -49,8 +48,7 @@ def _load(path: str) -> tuple[Tokenizer, tuple[str, ...]]:
     if path not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(path)
-        added = json.loads(tokenizer.to_str())["added_tokens"]
-        _tokenizers[path] = tokenizer, tuple(t["content"] for t in added)
+        _tokenizers[path] = tokenizer, tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
     return _tokenizers[path]
 
 
