@@ -175,7 +175,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return index.select("path", "frame").distinct().mapInArrow(read, schema)
+    # The list of frames is tiny, but what they hold is not; a number of parts keeps Spark from joining them.
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.select("path", "frame").distinct().repartition(parts, "path", "frame").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
