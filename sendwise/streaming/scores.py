@@ -1,42 +1,26 @@
 """Current score per (customer, model), maintained by merging streamed score rows.
 
-Each micro-batch is reduced to the latest row per key and written under its
-batch id.  Every few batches all rows so far are merged into a new table.  The
-current scores are the newest complete table merged with the batches after it.
-Nothing that is read is ever overwritten, so a stop at any point loses no score,
-and a replayed batch replaces itself.  An older row never wins over a newer one,
-so the result does not depend on batch boundaries.
+An older row never wins over a newer one, so the result does not depend on batch
+boundaries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendwise.session import complete_folders
 from sendwise.sources.scores import SCORE_SCHEMA, latest_scores
 from sendwise.streaming.common import file_stream, run_until_caught_up
-
-MERGE_EVERY = 16
+from sendwise.streaming.merged import MERGE_EVERY, store_batch, stored_state
 
 
 def current_scores(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
     """The current scores stored below ``target``, after batch ``upto`` or after all."""
-    merged, batches = (
-        {int(name): f"{target}/{kind}/{name}" for name in complete_folders(spark, f"{target}/{kind}")} for kind in ("merged", "batches")
-    )
-    start = max((n for n in merged if upto is None or n < upto), default=-1)
-    paths = [path for n, path in sorted(batches.items()) if n > start and (upto is None or n <= upto)]
-    paths += [merged[start]] if start in merged else []
-    if not paths:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    return latest_scores(spark.read.schema(SCORE_SCHEMA).parquet(*paths))
+    return stored_state(spark, target, SCORE_SCHEMA, latest_scores, upto)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int, merge_every: int = MERGE_EVERY) -> None:
     """Store one batch of score rows; batch ids count up from 0."""
-    latest_scores(batch).write.mode("overwrite").parquet(f"{target}/batches/{batch_id}")
-    if (batch_id + 1) % merge_every == 0:
-        current_scores(spark, target, batch_id).write.mode("overwrite").parquet(f"{target}/merged/{batch_id}")
+    store_batch(spark, batch, target, batch_id, SCORE_SCHEMA, latest_scores, merge_every)
 
 
 def upsert_stream(
