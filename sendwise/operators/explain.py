@@ -1,4 +1,4 @@
-"""Explanations of a fitted forest: impurity importances and exact TreeSHAP values.
+"""Explanations of fitted trees: impurity importances and exact TreeSHAP values.
 
 TreeSHAP here is path-dependent (no background data).  A leaf is reached when
 every feature on its path lies in one interval.  When only the features in S
@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Pairs of a row and a leaf that are worked on at a time.
@@ -41,6 +42,7 @@ def read_forest_nodes(spark: SparkSession, forest_path: str) -> pd.DataFrame:
     df = spark.read.parquet(data).selectExpr(
         "treeID AS tree",
         "nodeData.id AS id",
+        "nodeData.prediction AS prediction",
         "nodeData.impurityStats AS stats",
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
@@ -57,25 +59,41 @@ def forest_path(model: PipelineModel, pipeline_path: str) -> str:
     return PipelineSharedReadWrite.getStagePath(model.stages[last].uid, last, last + 1, folder)
 
 
-def tree_arrays(nodes: pd.DataFrame, n_trees: int) -> tuple[list[dict], float]:
-    """Per tree, its leaves as padded arrays; and the forest's base value.
+def boosted_leaves(nodes: pd.DataFrame, tree_weights: list[float]) -> pd.DataFrame:
+    """Nodes of boosted trees with ``cover``, the training rows, and ``value``, what a leaf adds to the log-odds.
+
+    The probability is 1 / (1 + exp(-2 m)) for the weighted sum m of the trees'
+    predictions, so a leaf adds twice its weighted prediction.
+    """
+    weights = nodes["tree"].map(dict(enumerate(tree_weights)))
+    return nodes.assign(cover=[float(s[0]) for s in nodes["stats"]], value=2 * weights * nodes["prediction"])
+
+
+def forest_leaves(nodes: pd.DataFrame, n_trees: int) -> pd.DataFrame:
+    """Nodes of a forest with ``cover``, the training rows, and ``value``, what a leaf adds to the probability."""
+    cover = np.array([float(np.sum(s)) for s in nodes["stats"]])
+    ones = np.array([float(s[1]) if len(s) > 1 else 0.0 for s in nodes["stats"]])
+    return nodes.assign(cover=cover, value=np.divide(ones, cover, out=np.zeros(len(nodes)), where=cover > 0) / n_trees)
+
+
+def tree_arrays(nodes: pd.DataFrame) -> tuple[list[dict], float]:
+    """Per tree, its leaves as padded arrays; and the base value of all trees.
 
     For each leaf and each feature on its path: the ``feature``, its interval
     ``low < value <= high`` and the ``share`` of training rows that follow the
-    path at its splits.  ``value`` is the leaf's class-1 share divided by the
-    number of trees, so sums over trees give the forest's probability.  Padding
-    has feature -1, an endless interval and share 1, and so no effect.
+    path at its splits.  Sums of ``value`` over trees give the model's output.
+    Padding has feature -1, an endless interval and share 1, and so no effect.
     """
     trees, base = [], 0.0
     for _, tree in nodes.groupby("tree"):
         by_id = {int(r.id): r for r in tree.itertuples(index=False)}
-        cover = {i: float(np.sum(r.stats)) for i, r in by_id.items()}
+        cover = {i: r.cover for i, r in by_id.items()}
         leaves, stack = [], [(0, {})]
         while stack:
             at, path = stack.pop()
             node = by_id[at]
             if node.left < 0:
-                leaves.append((node.stats[1] / cover[at] / n_trees if cover[at] > 0 and len(node.stats) > 1 else 0.0, path))
+                leaves.append((node.value, path))
                 continue
             feature, split = int(node.feature), float(node.thr[0])
             low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
@@ -169,6 +187,31 @@ def shapley_contributions(encoded: DataFrame, names: list[str], trees: list[dict
     return encoded.select(key, *names).mapInPandas(explain, SHAP_SCHEMA)
 
 
+def ranked_reasons(encoded: DataFrame, source_of: dict[str, str], trees: list[dict], base: float, keep: list[str]) -> DataFrame:
+    """For each row, one row per source column: ``feature, contribution, reason, base_value`` besides ``keep``.
+
+    ``encoded`` holds the encoded features that ``source_of`` maps to their
+    source columns, in the model's order.  ``reason`` counts from 1, the largest
+    contribution first and equal ones by name.
+    """
+    names, columns = list(source_of), sorted(set(source_of.values()))
+    place = np.array([columns.index(source_of[n]) for n in names])
+
+    def explain(batches):
+        for rows in batches:
+            each = shap_values(rows[names].to_numpy(dtype=float), trees, len(names))
+            summed = np.stack([each[:, place == i].sum(axis=1) for i in range(len(columns))], axis=1)
+            yield rows[keep].assign(contributions=list(summed))
+
+    _ship_by_value()
+    schema = T.StructType([*encoded.select(*keep).schema, T.StructField("contributions", T.ArrayType(T.DoubleType()))])
+    told = encoded.select(*keep, *names).mapInPandas(explain, schema)
+    reasons = F.array(*[F.struct((-F.col("contributions")[i]).alias("against"), F.lit(c).alias("feature")) for i, c in enumerate(columns)])
+    return told.select(*keep, F.posexplode(F.array_sort(reasons)).alias("place", "found")).select(
+        *keep, "found.feature", (-F.col("found.against")).alias("contribution"), (F.col("place") + 1).alias("reason"), F.lit(base).alias("base_value")
+    )
+
+
 def _ship_by_value() -> None:
     """Serialise this module's functions by value, so executors need not install the package."""
     import sys

@@ -150,8 +150,8 @@ def trained_models(spark: SparkSession, tables_dir: str) -> str:
     return out
 
 
-def _forest_and_state(spark: SparkSession, out: str) -> tuple[PipelineModel, list[str]]:
-    model = load_pipeline(spark, f"{out}/models/random_forest")
+def _model_and_names(spark: SparkSession, out: str, name: str = "random_forest") -> tuple[PipelineModel, list[str]]:
+    model = load_pipeline(spark, f"{out}/models/{name}")
     assembler = model.stages[0].stages[-1]
     names = [c[len("_f_"):] for c in assembler.getInputCols()]
     return model, names
@@ -168,7 +168,7 @@ def _source_of(names: list[str]) -> dict[str, str]:
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importances of the trained forest's encoded features, largest first."""
     out = trained_models(spark, tables_dir)
-    model, names = _forest_and_state(spark, out)
+    model, names = _model_and_names(spark, out)
     rows = explain.importances(model.stages[-1], names, _source_of(names))
     return spark.createDataFrame(rows, "feature string, source_column string, importance double, rank int")
 
@@ -176,7 +176,7 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def importance_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest importances summed back to the seven raw input columns."""
     out = trained_models(spark, tables_dir)
-    model, names = _forest_and_state(spark, out)
+    model, names = _model_and_names(spark, out)
     per = explain.importances(model.stages[-1], names, _source_of(names))
     totals: dict[str, float] = {}
     for _, src, imp, _ in per:
@@ -189,16 +189,32 @@ def importance_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shapley_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact TreeSHAP contributions of the trained forest for every scored customer."""
     out = trained_models(spark, tables_dir)
-    model, names = _forest_and_state(spark, out)
+    model, names = _model_and_names(spark, out)
     nodes = explain.read_forest_nodes(spark, explain.forest_path(model, f"{out}/models/random_forest"))
-    n_trees = model.stages[-1].getNumTrees
-    trees, base = explain.tree_arrays(nodes, n_trees)
+    trees, base = explain.tree_arrays(explain.forest_leaves(nodes, model.stages[-1].getNumTrees))
     cust = cs.complete_rows(tables.campaign_curated(spark, tables_dir), cs.NUMERIC_FEATURES)
     sql = model.stages[0].stages[0]
     encoded = sql.transform(cust).select("customer_id", *[F.col(f"_f_{n}").cast("double").alias(n) for n in names])
     return explain.shapley_contributions(encoded, names, trees, base)
 
 
+def audience_reasons(spark: SparkSession, tables_dir: str, fraction: float = 0.3, model_dir: str | None = None) -> DataFrame:
+    """For each customer of the boosted trees' audience, what each feature adds to the log-odds of an open."""
+    out = model_dir or trained_models(spark, tables_dir)
+    model, names = _model_and_names(spark, out, "boosted_trees")
+    nodes = explain.read_forest_nodes(spark, explain.forest_path(model, f"{out}/models/boosted_trees"))
+    trees, base = explain.tree_arrays(explain.boosted_leaves(nodes, model.stages[-1].treeWeights))
+    customers = cs.complete_rows(tables.campaign_curated(spark, tables_dir), cs.NUMERIC_FEATURES)
+    encoded = [f"_f_{n}" for n in names]
+    scored = models.positive_probability(model.transform(customers), "open_probability")
+    scored = scored.select("customer_id", "open_probability", *[F.col(c).cast("double").alias(n) for c, n in zip(encoded, names)])
+    ranked = targeting.rank_audience(scored, score="open_probability")
+    audience = targeting.top_fraction(ranked, ranked.count(), fraction)
+    return explain.ranked_reasons(audience, _source_of(names), trees, base, ["customer_id", "open_probability"]).select(
+        "customer_id", "feature", "contribution", "reason", "base_value", "open_probability"
+    )
+
+
 def score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of opening for every customer, from the trained forest."""
     raw = spark.read.parquet(table_path(tables_dir, "campaign_customers"))

@@ -132,7 +132,7 @@ def test_shap_equals_brute_force(spark, small_dir, scratch_dir, depth):
     model = rf.fit(enc)
     model.write().overwrite().save(f"{scratch_dir}/tree")
     nodes = explain.read_forest_nodes(spark, f"{scratch_dir}/tree")
-    trees, base = explain.tree_arrays(nodes, 1)
+    trees, base = explain.tree_arrays(explain.forest_leaves(nodes, 1))
     names = [c[len("_f_"):] for c in state.transformer().stages[-1].getInputCols()]
     X = np.array([[float(r[f"_f_{n}"]) for n in names] for r in enc.limit(5).collect()])
     phi = explain.shap_values(X, trees, len(names))
