@@ -108,11 +108,14 @@ def pipeline(classifier, categories=None) -> Pipeline:
 
 
 def positive_probability(predictions: DataFrame, out: str = "score", numeric=NUMERIC_FEATURES) -> DataFrame:
-    """P(label = 1) from a probability vector; null when a numeric feature is null."""
+    """P(label = 1) from a probability vector; null when a numeric feature is null.
+
+    A model that was trained on label 0 alone knows no other class and gives 0.
+    """
     complete = F.lit(True)
     for c in numeric:
         complete &= F.col(c).isNotNull()
-    prob = vector_to_array(F.col("probability"))[1]
+    prob = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return predictions.withColumn(out, F.when(complete, prob))
 
 
