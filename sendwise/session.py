@@ -67,28 +67,31 @@ def _code_version() -> str:
     return h.hexdigest()
 
 
-def _fingerprint(tables_dir: str) -> str:
+def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
     """A short, stable tag for a directory of input tables and the code reading them.
 
-    It changes when any table file is replaced or the library changes, so
-    artefacts derived from an older copy of the data or code are not reused.
+    It changes when a table changes or the library does, so artefacts derived
+    from an older copy of the data or code are not reused.  A table in one file
+    is known by its size and time, a table in a folder by its files' number and
+    total size, as stores of objects keep no times of folders.
     """
-    h = hashlib.sha1(os.path.abspath(tables_dir).encode())
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    h = hashlib.sha1(fs.makeQualified(folder).toString().encode())
     h.update(_code_version().encode())
-    if os.path.isdir(tables_dir):
-        for name in sorted(os.listdir(tables_dir)):
-            path = os.path.join(tables_dir, name)
-            try:
-                st = os.stat(path)
-            except OSError:
-                continue
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
+    for table in sorted(fs.listStatus(folder) if fs.exists(folder) else [], key=lambda t: t.getPath().getName()):
+        if table.isFile():
+            state = f"{table.getLen()}:{table.getModificationTime()}"
+        else:
+            files = fs.getContentSummary(table.getPath())
+            state = f"{files.getLength()}/{files.getFileCount()}"
+        h.update(f"{table.getPath().getName()}:{state}".encode())
     return h.hexdigest()[:16]
 
 
 def dataset_work_dir(spark: SparkSession, tables_dir: str) -> str:
     """Per-dataset output folder: models, holdouts and reports of one input."""
-    return f"{work_root(spark)}/{_fingerprint(tables_dir)}"
+    return f"{work_root(spark)}/{_fingerprint(spark, tables_dir)}"
 
 
 def lasting_work_dir(spark: SparkSession, tables_dir: str) -> str:
