@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 2
 CACHED_WORDS = 200_000
 _BATCH_ROWS = 64
-_PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("length", pa.int32())]))
+_PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("length", pa.int32()), ("start", pa.int64())]))
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _tokenizers: dict[str, tuple[Tokenizer, tuple[str, ...]]] = {}
@@ -208,11 +208,13 @@ class _SequenceFile:
 
     def add(self, doc_id: int, ids: np.ndarray) -> None:
         self.total += len(ids)
+        start = 0
         while len(ids):
             row, offset = divmod(self._used, self.size)
             part = ids[: self.size - offset]
             self._tokens[self._used : self._used + len(part)] = part
-            self._pieces[row].append((doc_id, offset, len(part)))
+            self._pieces[row].append((doc_id, offset, len(part), start))
+            start += len(part)
             self._used += len(part)
             ids = ids[len(part) :]
             if self._used == len(self._tokens):
@@ -271,6 +273,7 @@ def open_token_file(path: str) -> pa.ipc.RecordBatchFileReader:
 def read_token_files(files: DataFrame) -> DataFrame:
     """Read token files back: ``doc_id, start, n_tokens, ids_crc32`` for each document.
 
+    Documents that share an id, or have none, keep a row each.
     ``start`` counts the ids of all documents before it.  ``files`` has the
     columns ``path`` and ``before`` of ``write_token_files``.
     """
@@ -287,7 +290,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         for piece in pieces:
                             at = row * size + piece["offset"]
                             data = ids[at : at + piece["length"]].astype("<u4", copy=False)
-                            if not rows or rows[-1][0] != piece["doc_id"]:
+                            if piece["start"] == 0:
                                 rows.append([piece["doc_id"], position, 0, 0])
                             rows[-1][2] += piece["length"]
                             rows[-1][3] = zlib.crc32(data, rows[-1][3])

@@ -126,13 +126,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 
     Among pages of equal payload of at least ``min_bytes`` the smallest id is
     stored whole and the others are revisits of it.  A null page has an empty
-    payload.  Returns the index ``page_id, path, frame, offset``; only files of
+    payload.  Rows that share an id keep a record each, and other columns are
+    left out.  Returns the index ``page_id, path, frame, offset``; only files of
     finished tasks are in it.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     digests = saved(pages.where(F.octet_length(html) >= min_bytes).select(F.col("page_id").alias("id"), F.sha2(html, 256).alias("digest")), "digests")
     shared = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(saved(shared, "payloads"), "digest").where("id <> refers_to").select(F.col("id").alias("page_id"), "refers_to")
+    revisits = digests.join(saved(shared, "payloads"), "digest").where("id <> refers_to").select(F.col("id").alias("page_id"), "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = None
@@ -146,7 +147,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
         if out is not None:
             out.close()
 
-    rows = pages.select("page_id", "url", html.alias("payload")).join(revisits, "page_id", "left")
+    rows = pages.select("page_id", "url", html.alias("payload"), F.sha2(html, 256).alias("digest")).join(revisits, ["page_id", "digest"], "left")
+    rows = rows.select("page_id", "url", "payload", "refers_to")
     return saved(rows.mapInArrow(write, "page_id bigint, path string, frame bigint, offset bigint"), "archive-index")
 
 

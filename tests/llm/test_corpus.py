@@ -181,6 +181,19 @@ def test_archives_round_trip(spark):
     assert Bundle(place.path).record(place.frame, place.offset)[1].endswith(b"same")
 
 
+def test_rows_that_share_an_id_stay_apart(spark):
+    rows = [(1, "u", "same"), (1, "u", "same"), (2, "u", "same"), (2, "u", "same"), (2, "u", "other")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = read_archives(write_archives(pages, shared_folder(spark, "archives"))).collect()
+    got = sorted((r.page_id, r.record_type, r.refers_to or 0) for r in found)
+    assert got == [(1, "response", 0), (1, "response", 0), (2, "response", 0), (2, "revisit", 1), (2, "revisit", 1)]
+    files = write_token_files(pages, shared_folder(spark, "tokens"), tokenizer_file("word_bpe_49k.json"), "page_id", "html")
+    ids = sorted(len(encoded(html, "word_bpe_49k.json", 2)) for _, _, html in rows)
+    read = read_token_files(files).collect()
+    assert sorted(r.doc_id for r in read) == [1, 1, 2, 2, 2] and sorted(r.n_tokens for r in read) == ids
+    assert sorted(r.start for r in read)[0] == 0 and len({r.start for r in read}) == 5
+
+
 def test_languages_of_held_out_documents(spark, mid_dir):
     found = document_languages(spark, mid_dir).where("held_out")
     known = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).where("lang is not null").select("doc_id", "lang")
