@@ -1,9 +1,10 @@
 """Mixing sources to target weights, as spans of documents.
 
-The words of each source are packed into blocks of one length.  Each output
-shard draws how many blocks it takes from every source; the slots so filled go
-through a pseudorandom permutation of the source's blocks, a new one each time
-round, and are joined with the blocks by index.
+The words of each source are packed into blocks of one length.  Each time round,
+a pseudorandom permutation gives every block of a source its slot in the mix, and
+the source fills as many slots as its target asks for.  Another permutation deals
+the slots of all sources to the output shards.  A block finds its slots by itself,
+so nothing but the table of sources is held in one place.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def targets(sizes: dict[str | None, int], weights: list[float], most: float = MA
     return {s: out[s] for s in order}
 
 
-def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """A pseudorandom permutation of ``0 .. size - 1`` for every key.
+def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray, back: bool = False) -> np.ndarray:
+    """A pseudorandom permutation of ``0 .. size - 1`` for every key, or with ``back`` its inverse.
 
     Four Feistel rounds permute the next even power of two; an index that lands
     beyond ``size`` goes through them again.
@@ -55,26 +56,17 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     out, todo = index.astype(np.uint64), np.ones(len(index), bool)
     while todo.any():
         a, b = out[todo] >> half[todo], out[todo] & low[todo]
-        for turn in range(4):
+        if back:
+            a, b = b, a
+        for turn in reversed(range(4)) if back else range(4):
             a, b = b, a ^ (mix(b + key[todo] + np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64)) & low[todo])
+        if back:
+            a, b = b, a
         out[todo] = (a << half[todo]) | b
         todo = out >= size.astype(np.uint64)
     return out.astype(np.int64)
 
 
-def _draw_shards(blocks: np.ndarray, shard_blocks: int, seed: int) -> np.ndarray:
-    """How many blocks each shard takes from each source.
-
-    Every shard is a multinomial draw by what the sources still have to give,
-    so their totals come out exactly; the last shard takes the rest.
-    """
-    rng, left, rows = np.random.default_rng(seed), blocks.copy(), []
-    while (total := left.sum()) > shard_blocks:
-        rows.append(np.minimum(rng.multinomial(shard_blocks, left / total), left))
-        left = left - rows[-1]
-    return np.array([*rows, left])
-
-
 def place_in_sources(docs: DataFrame) -> DataFrame:
     """Add ``first``, the words of a source before each document, to rows ``doc_id, source, size``.
 
@@ -123,35 +115,39 @@ def mix_sources(
     names = list(goal)
     has = np.array([-(-size_of[s] // block_words) for s in names], np.int64)
     takes = np.array([round(goal[s] * n / size_of[s]) if n else 0 for s, n in zip(names, has, strict=True)], np.int64)
-    drawn = _draw_shards(takes, SHARD_BLOCKS, seed) if names else np.zeros((0, 0), np.int64)
-    first = np.cumsum(drawn, axis=0) - drawn
-    plan = [(s, i, int(first[s, i]), int(n), int(has[i])) for s in range(len(drawn)) for i, n in enumerate(drawn[s]) if n]
+    total, earlier = int(takes.sum()), np.cumsum(takes) - takes
     numbers = spark.createDataFrame(
-        [(s, i, size_of[s], goal[s]) for i, s in enumerate(names)], "source string, number int, source_size bigint, target double"
+        [(s, i, size_of[s], goal[s], int(has[i]), int(takes[i]), int(earlier[i])) for i, s in enumerate(names)],
+        "source string, number int, source_size bigint, target double, blocks bigint, takes bigint, earlier bigint",
     )
 
     @F.pandas_udf("bigint")
-    def permute(number: pd.Series, time_round: pd.Series, index: pd.Series, size: pd.Series) -> pd.Series:
+    def slot_of(number: pd.Series, time_round: pd.Series, block: pd.Series, blocks: pd.Series) -> pd.Series:
         keys = mix(number.to_numpy().astype(np.uint64) * np.uint64(1 << 20) + time_round.to_numpy().astype(np.uint64) + np.uint64(seed))
-        return pd.Series(permuted(index.to_numpy(), size.to_numpy(), keys))
-
-    slots = (
-        spark.createDataFrame(plan, "shard int, number int, first bigint, n bigint, blocks bigint")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        .select("shard", "number", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot"))
-        .withColumn("time_round", F.floor(F.col("slot") / F.col("blocks")))
-        .withColumn("block", permute("number", "time_round", F.col("slot") % F.col("blocks"), "blocks"))
-    )
+        return time_round * blocks + permuted(block.to_numpy(), blocks.to_numpy(), keys, back=True)
+
+    @F.pandas_udf("int")
+    def shard_of(slot: pd.Series) -> pd.Series:
+        place = permuted(slot.to_numpy(), np.full(len(slot), total), np.full(len(slot), seed, np.uint64))
+        return pd.Series(place // SHARD_BLOCKS)
+
     known = F.broadcast(numbers)
     placed = place_in_sources(sized.where("size > 0"))
-    placed = placed.join(known, placed["source"].eqNullSafe(known["source"])).select("doc_id", "number", "size", "first")
+    placed = placed.join(known.where("takes > 0"), placed["source"].eqNullSafe(known["source"]))
+    placed = placed.select("doc_id", "number", "size", "first", "blocks", "takes", "earlier")
     last = F.floor((F.col("first") + F.col("size") - 1) / block_words)
     parts = (
         placed.select("*", F.explode(F.sequence(F.floor(F.col("first") / block_words), last)).alias("block"))
         .withColumn("start", F.greatest(F.col("block") * block_words - F.col("first"), F.lit(0)))
         .withColumn("n_words", F.least((F.col("block") + 1) * block_words - F.col("first"), F.col("size")) - F.col("start"))
     )
-    spans = parts.join(slots, ["number", "block"]).select("doc_id", "shard", "slot", "time_round", "start", "n_words")
+    spans = (
+        parts.withColumn("time_round", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("takes") - 1) / F.col("blocks")))))
+        .withColumn("slot", slot_of("number", "time_round", "block", "blocks"))
+        .where("slot < takes")
+        .withColumn("shard", shard_of(F.col("earlier") + F.col("slot")))
+        .select("doc_id", "shard", "slot", "time_round", "start", "n_words")
+    )
     sizes = sized.join(known, sized["source"].eqNullSafe(known["source"])).select("doc_id", "size", "source_size", "target")
     return sizes, spans
 

@@ -168,6 +168,18 @@ def test_targets_agree_between_processes():
 def test_permutation_reaches_every_index(size):
     got = permuted(np.arange(size), np.full(size, size), np.full(size, 9, np.uint64))
     assert sorted(got) == list(range(size))
+    assert list(permuted(got, np.full(size, size), np.full(size, 9, np.uint64), back=True)) == list(range(size))
+
+
+def test_mix_joins_no_table_of_blocks(spark):
+    rows = [(i, "w " * 500, "ab"[i % 2]) for i in range(200)]
+    spans = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), [1, 3], block_words=4)[1].persist()
+    # The only other tables are those of sources and of sums before groups of documents.
+    assert spans._jdf.queryExecution().optimizedPlan().toString().count("Join") == 2
+    slots = spans.select("slot", "shard", F.col("doc_id") % 2).distinct().collect()
+    assert len(slots) == 25_000
+    assert [sum(r.shard == s for r in slots) for s in (0, 1)] == [16_384, 8_616]
+    spans.unpersist()
 
 
 def test_archives_round_trip(spark):
