@@ -218,3 +218,13 @@ def test_binned_auc_of_close_and_frequent_scores(spark):
     binned = {r.model_name: r.roc_auc for r in metrics.roc_auc_binned(scores).collect()}
     assert exact["close"] == 1 and binned == pytest.approx(exact, abs=0.001)
     assert metrics.roc_auc_binned(scores.limit(0)).count() == 0
+
+
+def test_statistics_are_copied_only_where_payments_are(spark):
+    rows = [(i, i, float(i)) for i in range(50)] + [(100 + i, 7, 1.0) for i in range(1000)] + [(5000, None, 1.0)]
+    payments = spark.createDataFrame(rows, "tx_id bigint, user_id bigint, amount double")
+    stats = features.user_amount_stats(payments)
+    salts = {r.user_id: r["_salts"].bit_count() for r in stats.collect()}
+    assert salts.pop(7) == features.HOLDER_SALTS and set(salts.values()) == {1}
+    scored = features.amount_z_score(payments).collect()
+    assert len(scored) == len(rows) and sum(r.amount_z_score is not None for r in scored) == 1001
