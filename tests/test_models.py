@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from sendwise.operators import explain, metrics, models
@@ -87,19 +87,19 @@ def test_score_requires_feature_columns(spark, mid_dir, trained):
         models.score(model, tables.campaign(spark, mid_dir).drop("income"))
 
 
-def test_fits_start_few_tasks(spark):
+def test_boosting_starts_few_tasks(spark):
     assert [models.fit_partitions(n, 12) for n in (0, 60_000, 4_000_000, 50_000_000)] == [1, 2, 12, 50]
     rows = [(i, 20 + i % 50, 1000 * i, i % 30, i % 300, i % 90, "email", "loyalty", i % 2) for i in range(400)]
     names = "customer_id bigint, age bigint, income bigint, tenure bigint, last_purchase_days bigint, avg_order_value bigint"
     train = spark.createDataFrame(rows, f"{names}, campaign_channel string, campaign_type string, opened int").repartition(40)
     seen = []
 
-    class Watched(RandomForestClassifier):
+    class Watched(GBTClassifier):
         def _fit(self, dataset):
             seen.append((dataset.rdd.getNumPartitions(), dataset.count()))
             return super()._fit(dataset)
 
-    modeling.fit_pair(train, Watched(labelCol=cs.LABEL, numTrees=2))
+    modeling.fit_pair(train, Watched(labelCol=cs.LABEL, maxIter=2))
     assert seen == [(1, 400)]
 
 
