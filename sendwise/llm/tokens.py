@@ -9,10 +9,12 @@ sequence belongs to which document.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -33,6 +35,15 @@ _BATCH_ROWS = 64
 _PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("length", pa.int32()), ("start", pa.int64())]))
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Within these letters, digits and signs, patterns and lower case mean the same to Python as to the library.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_PLAIN = re.compile(rf"[ \n!-~{_LATIN}]*")
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s0-9{_LATIN}]+")
+_BYTE_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
+# Byte-level vocabularies write these bytes as characters from 256 on, and all others as themselves.
+_HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+_CACHED_PIECES = 50_000
 _tokenizers: dict[str, tuple[Tokenizer, tuple[str, ...]]] = {}
 _words: dict[str, _Words] = {}
 
@@ -58,27 +69,71 @@ def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
     return [np.array(e.ids, np.uint32) for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
 
+def _byte_characters(piece: str) -> str:
+    """A plain piece as byte-level vocabularies write it."""
+    if piece.isascii():
+        return piece.replace(" ", "\u0120").replace("\n", "\u010a")
+    return piece.encode().decode("latin-1").translate(_HIDDEN_BYTES)
+
+
+def _plain_cut(tokenizer: Tokenizer) -> Callable[[str], list[str]] | None:
+    """How a tokenizer cuts plain words into the pieces that its model encodes; None if it is of another kind."""
+    state = lambda part: json.loads(part.__getstate__()) if part else None
+    bytes_only = lambda regex: {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": regex}
+    split = {"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True}
+    lower = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+    kind = state(tokenizer.normalizer), state(tokenizer.pre_tokenizer)
+    if kind == (None, bytes_only(True)):
+        return _BYTE_PIECES.findall
+    if kind == ({"type": "Sequence", "normalizers": lower}, {"type": "Sequence", "pretokenizers": [split, bytes_only(False)]}):
+        return lambda word: _WORD_PIECES.findall(word.lower())
+    return None
+
+
 class _Words:
     """The ids of all words met so far, side by side in one array; a full memory is emptied first."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self._cut = _plain_cut(tokenizer)
         self._clear()
 
     def _clear(self) -> None:
         self.places: dict[str, int] = {}
         self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(CACHED_WORDS + 1, np.int64)
 
+    def _found(self, words: list[str]) -> tuple[array, list[int]]:
+        """Ids of all words, and where each word's end.
+
+        A call of the library costs several times what its model needs for a word,
+        so plain words are cut here and only their pieces go to the model.
+        """
+        plain = [self._cut is not None and _PLAIN.fullmatch(w) is not None for w in words]
+        others = iter(_ids(self.tokenizer, [w for w, p in zip(words, plain, strict=True) if not p]))
+        encode, pieces, ids, ends = self.tokenizer.model.tokenize, {}, array("I"), []
+        for word, is_plain in zip(words, plain, strict=True):
+            for piece in self._cut(word) if is_plain else ():
+                known = pieces.get(piece)
+                if known is None:
+                    if len(pieces) == _CACHED_PIECES:
+                        pieces.clear()
+                    known = pieces[piece] = [t.id for t in encode(_byte_characters(piece))]
+                ids.extend(known)
+            if not is_plain:
+                ids.frombytes(next(others).tobytes())
+            ends.append(len(ids))
+        return ids, ends
+
     def _learn(self, words: list[str]) -> None:
-        found = _ids(self.tokenizer, words)
+        found, ends = self._found(words)
         first, last = len(self.places), len(self.places) + len(words)
         self.places.update(zip(words, range(first, last), strict=True))
         if last >= len(self.ends):
             self.ends = np.resize(self.ends, 2 * last)
-        self.ends[first + 1 : last + 1] = self.ends[first] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.ends[first + 1 : last + 1] = self.ends[first] + np.array(ends)
         if self.ends[last] > len(self.ids):
             self.ids = np.resize(self.ids, 2 * self.ends[last])
-        self.ids[self.ends[first] : self.ends[last]] = np.concatenate(found)
+        self.ids[self.ends[first] : self.ends[last]] = found
 
     def encode(self, distinct: list[str], which: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """Ids of texts that consist of the words ``distinct[which]``, cut at ``bounds``; each word is looked up once."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from sendwise.llm import tokens
 from sendwise.llm.common import documents, saved, shared_folder
 from sendwise.llm.fingerprints import edited_fingerprints
 from sendwise.llm.languages import document_languages, fit_languages, identify_languages
@@ -58,6 +59,16 @@ def test_packed_pieces_hold_all_tokens(docs):
     assert max(ends.values()) <= 1024
 
 
+def test_plain_words_need_only_the_model(monkeypatch):
+    texts = ["It's here, isn't it?\nÉté 1999!", "two  spaces -- 'tis $5.00 ", "ÀÿßØ×÷ it'S ''ll", "\u4e2d\u6587 \u0130x e\u0301"]
+    whole, asked = tokens._ids, []
+    monkeypatch.setattr(tokens, "_ids", lambda tokenizer, words: asked.extend(words) or whole(tokenizer, words))
+    for name, encoder in (("byte_bpe_50k.json", tokens.byte_level_encoder), ("word_bpe_49k.json", tokens.word_encoder)):
+        for text, ids in zip(texts, encoder(tokenizer_file(name))(texts), strict=True):
+            assert ids == encoded(text, name, 0)[:-1].tobytes()
+    assert not [w for w in asked if w.isascii()]
+
+
 def test_patterns_hold_the_histogram():
     counts = {7: 1000, 5: 3, 3: 10**9, 1: 2}
     found = dict.fromkeys(counts, 0)
