@@ -183,3 +183,7 @@ def test_grid_search_fits_every_setting_on_every_fold(spark, small_dir):
             model = modeling.fit_pair(train.where(F.col("fold") != fold).repartition(1), models.candidate_forest(grid[setting]))
             aucs.append(_auc(models.score(model, train.where(F.col("fold") == fold), keep=("customer_id", "opened"))))
         assert results[setting]["mean_cv_auc"] == pytest.approx(sum(aucs) / 2, abs=0.03)
+
+
+def test_boosting_keeps_no_copy_of_node_ids():
+    assert not models.boosted_trees().getCacheNodeIds()
