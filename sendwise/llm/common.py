@@ -43,11 +43,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 MAP_BITS = 26
 _BLOCK_BITS = 32_768
 
 
+def release_memory() -> None:
+    """Return freed memory to the system: workers live on after a task, and Arrow and the C library would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Halve a batch until each part is small or a single row, so that a task holds few results at a time."""
     if batch.num_rows > 1 and batch.nbytes > PART_BYTES:
@@ -56,8 +62,7 @@ def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield from in_parts(batch.slice(half))
     elif batch.num_rows:
         yield batch
-        # Workers live on after a task, and Arrow would keep what it has freed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def by_batch(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> Callable[[Iterator], Iterator]:

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sendwise.llm.common import MAP_BITS, bit_map, documents, in_bit_map, saved
+from sendwise.llm.common import MAP_BITS, bit_map, documents, in_bit_map, release_memory, saved
 from sendwise.llm.near_duplicates import mix
 
 MIN_COUNT = 100
@@ -94,7 +94,7 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for i in range(batch.num_rows):
             ids, hashes = (np.frombuffer(columns[c][i].as_buffer(), t) for c, t in (("ids", np.uint32), ("hashes", np.uint64)))
             yield {k: c[i] for k, c in columns.items()}, ids, hashes
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
 
 def _mined(longest: int):

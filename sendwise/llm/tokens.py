@@ -14,9 +14,8 @@ import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +38,15 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 _PLAIN = re.compile(rf"[ \n!-~{_LATIN}]*")
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s0-9{_LATIN}]+")
-_BYTE_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
+# Many plain words are cut at once; this character, which none of them has, stands before each.
+_MARK = "\0"
+_WORD_PIECES = re.compile(rf"\0|'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s\x000-9{_LATIN}]+")
+_BYTE_PIECES = re.compile(rf"\0|'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s\x000-9{_LATIN}]+|\s+(?![^\s\0])|\s+")
 # Byte-level vocabularies write these bytes as characters from 256 on, and all others as themselves.
 _HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-_CACHED_PIECES = 50_000
+_BYTE_CHARACTERS = "".join(chr(_HIDDEN_BYTES.get(b, b)) for b in range(256))
+_WORDS_AT_ONCE = 20_000
 _tokenizers: dict[str, tuple[Tokenizer, tuple[str, ...]]] = {}
-_words: dict[str, _Words] = {}
 
 Encoder = Callable[[list[str | None]], list[bytes]]
 
@@ -69,15 +70,19 @@ def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
     return [np.array(e.ids, np.uint32) for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
 
-def _byte_characters(piece: str) -> str:
-    """A plain piece as byte-level vocabularies write it."""
-    if piece.isascii():
-        return piece.replace(" ", "\u0120").replace("\n", "\u010a")
-    return piece.encode().decode("latin-1").translate(_HIDDEN_BYTES)
+def _byte_characters(pieces: list[str]) -> list[str]:
+    """Plain pieces as byte-level vocabularies write them."""
+    return _MARK.join(pieces).encode().decode("latin-1").translate(_BYTE_CHARACTERS).split(_BYTE_CHARACTERS[0])
+
+
+def _stretches(ids: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` that begin at ``first``, one after the other."""
+    ends = np.cumsum(size)
+    return ids[np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def _plain_cut(tokenizer: Tokenizer) -> Callable[[str], list[str]] | None:
-    """How a tokenizer cuts plain words into the pieces that its model encodes; None if it is of another kind."""
+    """How a tokenizer cuts marked plain words into the pieces that its model encodes; None if it is of another kind."""
     state = lambda part: json.loads(part.__getstate__()) if part else None
     bytes_only = lambda regex: {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": regex}
     split = {"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True}
@@ -86,12 +91,15 @@ def _plain_cut(tokenizer: Tokenizer) -> Callable[[str], list[str]] | None:
     if kind == (None, bytes_only(True)):
         return _BYTE_PIECES.findall
     if kind == ({"type": "Sequence", "normalizers": lower}, {"type": "Sequence", "pretokenizers": [split, bytes_only(False)]}):
-        return lambda word: _WORD_PIECES.findall(word.lower())
+        return lambda words: _WORD_PIECES.findall(words.lower())
     return None
 
 
 class _Words:
-    """The ids of all words met so far, side by side in one array; a full memory is emptied first."""
+    """The ids of words met before, side by side in one array; a full memory is emptied first.
+
+    Each encoder has its own, which ends with its task, as workers live on and would keep it.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
@@ -100,53 +108,65 @@ class _Words:
 
     def _clear(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(CACHED_WORDS + 1, np.int64)
+        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
-    def _found(self, words: list[str]) -> tuple[array, list[int]]:
-        """Ids of all words, and where each word's end.
+    def _plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain words side by side, and how many each word has.
 
         A call of the library costs several times what its model needs for a word,
-        so plain words are cut here and only their pieces go to the model.
+        so plain words are cut here and only their distinct pieces go to the model.
         """
-        plain = [self._cut is not None and _PLAIN.fullmatch(w) is not None for w in words]
-        others = iter(_ids(self.tokenizer, [w for w, p in zip(words, plain, strict=True) if not p]))
-        encode, pieces, ids, ends = self.tokenizer.model.tokenize, {}, array("I"), []
-        for word, is_plain in zip(words, plain, strict=True):
-            for piece in self._cut(word) if is_plain else ():
-                known = pieces.get(piece)
-                if known is None:
-                    if len(pieces) == _CACHED_PIECES:
-                        pieces.clear()
-                    known = pieces[piece] = [t.id for t in encode(_byte_characters(piece))]
-                ids.extend(known)
-            if not is_plain:
-                ids.frombytes(next(others).tobytes())
-            ends.append(len(ids))
-        return ids, ends
-
-    def _learn(self, words: list[str]) -> None:
-        found, ends = self._found(words)
-        first, last = len(self.places), len(self.places) + len(words)
-        self.places.update(zip(words, range(first, last), strict=True))
-        if last >= len(self.ends):
-            self.ends = np.resize(self.ends, 2 * last)
-        self.ends[first + 1 : last + 1] = self.ends[first] + np.array(ends)
-        if self.ends[last] > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * self.ends[last])
-        self.ids[self.ends[first] : self.ends[last]] = found
+        pieces, which = _numbered(pa.array(self._cut(_MARK + _MARK.join(words)), pa.string()))
+        encode = self.tokenizer.model.tokenize
+        found = [[], *([t.id for t in encode(p)] for p in _byte_characters(pieces[1:]))]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
+        first, size = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        return _stretches(ids, first, size), np.add.reduceat(size, np.flatnonzero(which == 0))
+
+    def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = _ids(self.tokenizer, words)
+        return np.concatenate(found), np.array(list(map(len, found)))
+
+    def _add(self, words: list[str], first: int) -> np.ndarray:
+        """Store the ids of words from place ``first`` on, and return each word's place."""
+        plain = np.fromiter((self._cut is not None and _PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
+        places = np.zeros(len(words), np.int64)
+        for own, ids_of in ((plain, self._plain_ids), (~plain, self._other_ids)):
+            own = np.flatnonzero(own)
+            for at in range(0, len(own), _WORDS_AT_ONCE):
+                part = own[at : at + _WORDS_AT_ONCE]
+                ids, sizes = ids_of([words[i] for i in part.tolist()])
+                last = first + len(part)
+                if last >= len(self.ends):
+                    self.ends = np.resize(self.ends, 2 * last)
+                self.ends[first + 1 : last + 1] = self.ends[first] + np.cumsum(sizes)
+                if self.ends[last] > len(self.ids):
+                    self.ids = np.resize(self.ids, 2 * self.ends[last])
+                self.ids[self.ends[first] : self.ends[last]] = ids
+                places[part] = np.arange(first, last)
+                first = last
+        return places
 
     def encode(self, distinct: list[str], which: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        """Ids of texts that consist of the words ``distinct[which]``, cut at ``bounds``; each word is looked up once."""
-        new = [w for w in distinct if w not in self.places]
-        if len(self.places) + len(new) > CACHED_WORDS:
+        """Ids of texts that consist of the words ``distinct[which]``, cut at ``bounds``; each word is looked up once.
+
+        Words that occur only once here are seldom met again, so the next call writes over their ids.
+        """
+        if len(self.places) > CACHED_WORDS:
             self._clear()
-            new = distinct
-        if new:
-            self._learn(new)
-        places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[which]
+        places = np.fromiter(map(self.places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        again = np.bincount(which, minlength=len(distinct)) > 1
+        new = np.flatnonzero((places < 0) & again)
+        words = [distinct[i] for i in new.tolist()]
+        places[new] = self._add(words, len(self.places))
+        self.places.update(zip(words, places[new].tolist(), strict=True))
+        new = np.flatnonzero(places < 0)
+        places[new] = self._add([distinct[i] for i in new.tolist()], len(self.places))
+        places = places[which]
         first, size = self.ends[places], self.ends[places + 1] - self.ends[places]
         ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(size)])
-        data = self.ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])].tobytes()
+        data = _stretches(self.ids, first, size).tobytes()
         cuts = (4 * ends[bounds]).tolist()
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
@@ -154,7 +174,7 @@ class _Words:
 def _numbered(words: pa.Array) -> tuple[list[str], np.ndarray]:
     """The distinct words, and the number of each word among them."""
     coded = words.dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
 
 
 def _apart(texts: list[str | None], marked: np.ndarray, encode: Encoder, encode_others: Encoder) -> list[bytes]:
@@ -171,7 +191,7 @@ def byte_level_encoder(path: str) -> Encoder:
     and then looked up.  The ids are those of the whole text.
     """
     tokenizer, special = _load(path)
-    words = _words.setdefault(path, _Words(tokenizer))
+    words = _Words(tokenizer)
 
     def one(text: str | None) -> bytes:
         return _ids(tokenizer, [text or ""])[0].tobytes()
@@ -187,7 +207,7 @@ def byte_level_encoder(path: str) -> Encoder:
         bounds = cut.offsets.to_numpy()
         distinct, which = _numbered(cut.flatten())
         # A text that begins or ends a word with white space, or has two spaces, is cut with more care.
-        loose = np.fromiter((not w or w[0].isspace() or w[-1].isspace() for w in distinct), bool, len(distinct))
+        loose = np.fromiter((not w or w != w.strip() for w in distinct), bool, len(distinct))
         plain = ~np.logical_or.reduceat(loose[which], bounds[:-1]) if texts else np.zeros(0, bool)
         if not plain.all():
             return _apart(texts, plain, many, spaced)
@@ -212,7 +232,7 @@ def word_encoder(path: str) -> Encoder:
     Each word is encoded once and then looked up; the ids are those of the whole text.
     """
     tokenizer, special = _load(path)
-    words = _words.setdefault(path, _Words(tokenizer))
+    words = _Words(tokenizer)
 
     def one(text: str | None) -> bytes:
         return _ids(tokenizer, [text or ""])[0].tobytes()

@@ -69,6 +69,17 @@ def test_plain_words_need_only_the_model(monkeypatch):
     assert not [w for w in asked if w.isascii()]
 
 
+def test_only_repeated_words_stay_in_memory():
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    words = tokens._Words(tokenizer)
+    for distinct in (["again", "once"], ["other", "again", "1st"]):
+        which = np.array([*range(len(distinct)), distinct.index("again")])
+        found = words.encode(distinct, which, np.array([0, len(which)]))
+        ids = tokenizer.encode(" ".join(distinct[i] for i in which), add_special_tokens=False).ids
+        assert np.frombuffer(found[0], "<u4").tolist() == ids
+        assert list(words.places) == ["again"]
+
+
 def test_patterns_hold_the_histogram():
     counts = {7: 1000, 5: 3, 3: 10**9, 1: 2}
     found = dict.fromkeys(counts, 0)
