@@ -215,7 +215,9 @@ def near_duplicates(
         .where("n > 1")
         .select("band", F.col("c.id").alias("centre"), F.col("c.size").alias("centre_size"), "n")
     )
-    members = saved(banded.join(saved(centres, "centres"), "band"), "members")
+    centres = saved(centres, "centres")
+    # Most buckets have one member, so their rows stay out of the join.
+    members = saved(possible_matches(banded, F.col("band"), bit_map(centres, F.col("band"))).join(centres, "band"), "members")
     # Most documents share no bucket, so their sets stay out of the joins.
     shared = bit_map(members, F.xxhash64("id"))
     sets = saved(possible_matches(sketches, F.xxhash64("id"), shared).select("id", "shingles"), "sets")
