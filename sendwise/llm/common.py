@@ -46,6 +46,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 PART_BYTES = 1 << 20
 MAP_BITS = 26
 _BLOCK_BITS = 32_768
+_BLOCK_VALUES = 1 << 17
 
 
 def release_memory() -> None:
@@ -93,8 +94,12 @@ def bit_map(rows: DataFrame, hashes: Column, map_bits: int = MAP_BITS) -> Broadc
 
 def in_bit_map(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit values a bit map has."""
-    place = values & np.uint64(len(bits) * 8 - 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+    found = np.zeros(len(values), bool)
+    # A block at a time, so that the places take no more memory than the values.
+    for at in range(0, len(values), _BLOCK_VALUES):
+        place = values[at : at + _BLOCK_VALUES] & np.uint64(len(bits) * 8 - 1)
+        found[at : at + _BLOCK_VALUES] = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1)
+    return found
 
 
 def possible_matches(df: DataFrame, hashes: Column, bits: Broadcast) -> DataFrame:

@@ -84,7 +84,7 @@ def _runs(ids: np.ndarray, hashes: np.ndarray, longest: int) -> Iterator[tuple[i
 
 def _inside(ids: np.ndarray, size: int) -> np.ndarray:
     """Which runs of ``size`` words contain no break."""
-    after = np.cumsum(ids == 0)
+    after = np.cumsum(ids == 0, dtype=np.int32)
     return (after[size - 1 :] == after[: len(ids) - size + 1]) & (ids[: len(ids) - size + 1] != 0)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from sendwise.llm.common import components
+from sendwise.llm import near_duplicates as operator
+from sendwise.llm.common import components, in_bit_map, possible_matches
 from sendwise.llm.near_duplicates import dart_signature, near_duplicates, shingles
 from sendwise.llm.near_vectors import near_vectors
 
@@ -95,3 +97,31 @@ def test_near_vectors_without_usable_rows(spark):
     frame = spark.createDataFrame([(1, None, 1)], "vec_id bigint, embedding array<float>, label int")
     assert [tuple(r) for r in near_vectors(frame).collect()] == [(1, 0, 1, True)]
     assert near_vectors(frame.limit(0)).collect() == []
+
+
+def test_buckets_of_one_document_stay_out_of_the_join(spark, monkeypatch):
+    draw, left = random.Random(8), []
+
+    def counted(df, hashes, bits):
+        found = possible_matches(df, hashes, bits)
+        if "band" in df.columns:
+            left.append((df.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(operator, "possible_matches", counted)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (20, texts[3] + " end")], "doc_id bigint, text string")
+    assert {r.doc_id for r in near_duplicates(docs).where("not kept").collect()} == {20}
+    (before, after), = left
+    assert before == 21 * operator.BANDS and after <= 2 * operator.BANDS + 2
+
+
+def test_bit_maps_are_read_in_blocks():
+    values = np.arange(1 << 21, dtype=np.uint64)
+    bits = np.full(1 << 10, 0b101, np.uint8)
+    tracemalloc.start()
+    found = in_bit_map(bits, values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == np.isin(values % 8, [0, 2])).all()
+    assert peak < values.nbytes / 2
