@@ -43,7 +43,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-PART_BYTES = 1 << 20
+PART_BYTES = 2 << 20
 MAP_BITS = 26
 _BLOCK_BITS = 32_768
 _BLOCK_VALUES = 1 << 17
