@@ -11,6 +11,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from sendwise.operators import explain, metrics, models
+from sendwise.operators.feature_model import fit_feature_model
 from sendwise.operators.preprocess import fit_preprocessor
 from sendwise.plans import modeling, tables
 from sendwise.sources import campaign as cs
@@ -187,3 +188,30 @@ def test_grid_search_fits_every_setting_on_every_fold(spark, small_dir):
 
 def test_boosting_keeps_no_copy_of_node_ids():
     assert not models.boosted_trees().getCacheNodeIds()
+
+
+def test_forests_fit_on_bounded_partitions(spark, small_dir, monkeypatch):
+    rows = cs.complete_rows(cs.sent_only(tables.campaign_curated(spark, small_dir))).coalesce(1).persist()
+    monkeypatch.setattr(models.bounded_partitions, "__defaults__", (100,))
+    seen = []
+
+    class Watched(RandomForestClassifier):
+        def _fit(self, dataset):
+            sizes = dataset.groupBy(F.spark_partition_id()).count().collect()
+            seen.append((max(r["count"] for r in sizes), sum(r["count"] for r in sizes)))
+            return super()._fit(dataset)
+
+    for fit in (modeling.fit_pair, lambda train, forest: fit_feature_model(train, forest, cs.NUMERIC_FEATURES, cs.CATEGORICAL_FEATURES)):
+        fit(rows, Watched(labelCol=cs.LABEL, numTrees=2, maxDepth=2))
+    assert rows.count() > 200
+    assert [total for _, total in seen] == [rows.count()] * 2
+    assert max(largest for largest, _ in seen) <= 110
+
+
+def test_shallow_forests_store_no_node_ids(spark, small_dir):
+    assert not models.forest().getCacheNodeIds()
+    assert models.forest(max_depth=None).getCacheNodeIds()
+    rows = cs.complete_rows(cs.sent_only(tables.campaign_curated(spark, small_dir))).persist()
+    encoded = fit_preprocessor(rows).transformer().transform(rows).persist()
+    forests = [models.forest(num_trees=5).setCacheNodeIds(stored).fit(encoded) for stored in (False, True)]
+    assert forests[0].toDebugString.split("\n")[1:] == forests[1].toDebugString.split("\n")[1:]
